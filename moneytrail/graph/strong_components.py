@@ -67,7 +67,7 @@ def _shortcut(labels: DataFrame) -> DataFrame:
         target = F.col(f"{name}.vertex").alias("target")
         onward = labels.select(F.col("vertex").alias("target"), name)
         asking = jumped.select("*", target).drop(name)
-        jumped = join_lookup(asking, onward, "target", frequencies_from=labels.select(target))
+        jumped = join_lookup(asking, onward, "target", frequencies_from=labels.select(target)).drop("target")
     return jumped
 
 

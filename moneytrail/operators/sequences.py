@@ -93,10 +93,10 @@ def rank_by_count(rows: DataFrame, key: str, item: str, count: str, scratch: Scr
 def latest_before(probes: DataFrame, events: DataFrame, key: str, block: Column) -> DataFrame:
     """An as-of join: each probe with the ``value`` of its key's last event at a smaller ``position``.
 
-    Of events at one position the largest value counts. ``block`` is a coarser form of ``position``
+    Of events at one position the smallest value counts. ``block`` is a coarser form of ``position``
     with the same order. Probes without an earlier event get a null value.
     """
-    events = events.groupBy(key, "position").agg(F.max("value").alias("value")).withColumn("_block", block)
+    events = events.groupBy(key, "position").agg(F.min("value").alias("value")).withColumn("_block", block)
     probes = probes.withColumns({"_block": block, "_is_probe": F.lit(True)})
     both = probes.unionByName(events, allowMissingColumns=True)
 

@@ -87,7 +87,9 @@ def pass_through_transfers(history: DataFrame, max_hours: int = 24, min_percent:
     """Transfers that send on nearly all of the last payment into their account, soon after it."""
     rows = in_cents(dated(between_accounts(history))).withColumn("position", F.struct("step_no", "id"))
     outgoing = rows.selectExpr("nameOrig AS account", "position", "nameDest AS payee", "cents")
-    incoming = rows.selectExpr("nameDest AS account", "position", "struct(cents, nameOrig, step_no, id) AS value")
+    # Of payments at one position, the largest counts, and then the one from the smallest account.
+    payment = F.struct(-F.col("cents"), "nameOrig", "cents", "step_no", "id")
+    incoming = rows.select(F.col("nameDest").alias("account"), "position", payment.alias("value"))
     block = F.struct("position.step_no", block_of(F.col("position.id")))
     # Copies of a row share a block, so they go through the sort as one row.
     matched = latest_before(outgoing.groupBy(*outgoing.columns).count(), incoming, "account", block)

@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, Row
 
 from moneytrail.functions.cypher import PATH_MERGE, with_parameters
 
-# Tasks carry this module with them, so executors need not have the package installed.
+# Tasks carry this module with them, so executors need not have the package installed. For that
+# to hold, its classes must not call into other modules of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+MERGE_PATHS = with_parameters(PATH_MERGE)
+
 
 class Transaction(Protocol):
     """Statements that take effect together at ``commit``, or not at all."""
@@ -81,13 +84,12 @@ class GraphDatabase:
         if min(self.connections, self.rows_per_transaction, self.attempts) < 1:
             raise ValueError("connections, rows_per_transaction and attempts must be at least 1")
 
-    def merge(self, rows: DataFrame, template: str = PATH_MERGE) -> None:
+    def merge(self, rows: DataFrame, statement: str = MERGE_PATHS) -> None:
         """Merge every distinct row, or fail.
 
         Equal rows meet in one task, so no two connections race to create the same path. A task
         that runs again repeats its merges, which changes nothing.
         """
-        statement = with_parameters(template)
         shares = rows.distinct().repartition(self.connections, *rows.columns)
         shares.foreachPartition(lambda share: self.send(statement, share))
 
