@@ -47,11 +47,23 @@ def shortest_text(amount: Column) -> Column:
     """
     plain = amount.cast("string")
     attempts = [F.format_string(f"%.{decimals}e", amount) for decimals in (14, 15, 16)]
-    fewest = F.coalesce(*[F.when(text.cast("double") == amount, text) for text in attempts], plain)
+    fewest = F.coalesce(_shortest_whole(amount), _first_exact(attempts, amount), plain)
     tidied = F.regexp_replace(fewest, r"(\.\d+?)0*e\+?(-?)0*", "$1E$2")
     return F.when((F.length(plain) > 18) & plain.contains("E"), tidied).otherwise(plain)
 
 
+def _first_exact(texts: list[Column], amount: Column) -> Column:
+    return F.get(F.filter(F.array(*texts), lambda text: text.cast("double") == amount), 0)
+
+
+def _shortest_whole(amount: Column) -> Column:
+    """For doubles from 2**53 to 2**63, round the exact integer; Java's digits are rounded once already."""
+    whole = F.when(F.abs(amount) >= 2.0**53, amount.try_cast("long").cast("decimal(20,0)"))
+    digits = _first_exact([F.bround(whole, -places).cast("string") for places in (4, 3, 2, 1, 0)], amount)
+    exponent = F.length(F.ltrim(digits, F.lit("-"))) - 1
+    return F.concat(F.regexp_replace(digits, r"\A-?\d", "$0."), F.lit("e"), exponent.cast("string"))
+
+
 def fixed_text(amount: Column) -> Column:
     """A finite amount with exactly six decimals, halves away from zero, and no exponent."""
     from_shortest = shortest_text(amount).try_cast(f"decimal(38,{GRAPH_DECIMALS})").cast("string")

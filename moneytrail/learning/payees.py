@@ -30,7 +30,8 @@ def predict_payees(known: DataFrame, count: int = 10) -> DataFrame:
             f"count + 1 + {count} AS places",
             f"stack(2, concat('circle ', circle), 1D, 'everyone', {EVERYONE_WEIGHT}D) AS (peers, weight)",
         )
-        paybacks = reverse(known).withColumn("evidence", F.lit(PAYBACK_BONUS))
+        payers = known.select("src").distinct()
+        paybacks = join_lookup(reverse(known), payers, "src").withColumn("evidence", F.lit(PAYBACK_BONUS))
         evidence = _paid_by_peers(known, scratch.save(memberships), scratch).unionByName(paybacks)
         rank = F.row_number().over(Window.partitionBy("src").orderBy(F.desc("score"), "dst"))
         return materialize(

@@ -34,7 +34,10 @@ def segment_accounts(transfers: DataFrame, model_path: str, segments: int = 8) -
     if measures.isEmpty():
         return measures.withColumns({"segment": F.lit(0), "distance": F.lit(0.0)})
     scaling = _fit_scaling(measures)
-    clustering = KMeans(k=segments, featuresCol="point", predictionCol="segment", maxIter=60, tol=5e-3, seed=1)
+    # Only the row solver copes with fewer distinct points than segments.
+    clustering = KMeans(
+        k=segments, featuresCol="point", predictionCol="segment", solver="row", maxIter=60, tol=5e-3, seed=1
+    )
     model = PipelineModel([scaling, clustering.fit(scaling.transform(measures))])
     model.save(model_path)
 

@@ -98,10 +98,10 @@ def with_receipt_watermark(stream: DataFrame, lateness: timedelta) -> DataFrame:
     takes the lowest of a query's watermarks, so a branch without rows adds one on ``received_time``.
     """
     delay = interval(lateness + timedelta(milliseconds=1))
-    clock = stream.select(F.col("received_time").alias("publish_time")).withWatermark("publish_time", delay)
-    return stream.withWatermark("publish_time", delay).unionByName(
-        clock.where(F.col("publish_time").isNull()), allowMissingColumns=True
-    )
+    # The branch keeps the real columns. With nulls in their place, a later filter or join would let
+    # the optimizer remove it, and its watermark would then hold back the query's for ever.
+    clock = stream.withColumn("publish_time", F.col("received_time")).withWatermark("publish_time", delay)
+    return stream.withWatermark("publish_time", delay).union(clock.where(F.col("publish_time").isNull()))
 
 
 def replay_through(replay: Replay, first: Monitor, *followers: Monitor, batches: int | None = None) -> None:
