@@ -9,9 +9,12 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moneytrail.learning.fraud import train_fraud_model
+from moneytrail.operators.selections import payments
 from moneytrail.plans.catalog import all_jobs
 from moneytrail.session import build_session
 from moneytrail.sinks import repairs
+from moneytrail.sinks.bulk_files import export_bulk_files
 from moneytrail.sinks.graph_database import GraphDatabase
 from moneytrail.sinks.graph_store import GraphStore
 from moneytrail.sinks.quarantine import Quarantine
@@ -20,16 +23,16 @@ from moneytrail.sources.exports import ExportFiles, snapshot_directory
 from moneytrail.sources.messages import FolderSource, KafkaSource, MessageSource
 from moneytrail.storage.scratch import new_folder
 from moneytrail.streaming.accounts import AccountBalances, HeavyPayees, SenderSessions
-from moneytrail.streaming.alerts import CashOutMatches, VelocityAlerts
+from moneytrail.streaming.alerts import CashOutMatches, NewPayees, VelocityAlerts
 from moneytrail.streaming.archive import start_archive
 from moneytrail.streaming.ingest import Ingest, IngestSettings
-from moneytrail.streaming.monitor import Intake
+from moneytrail.streaming.monitor import Intake, Monitor
 from moneytrail.streaming.runner import DEFAULT_TRIGGER
+from moneytrail.streaming.scoring import FraudScoring
 from moneytrail.streaming.windows import AccumulatingPanes, WindowLateness, WindowTotals
 
 Arguments = argparse.Namespace
 
-# The monitors that need nothing but the stream.
 MONITORS = {
     "window-totals": WindowTotals,
     "window-lateness": WindowLateness,
@@ -39,6 +42,8 @@ MONITORS = {
     "heavy-payees": HeavyPayees,
     "velocity": VelocityAlerts,
     "cash-outs": CashOutMatches,
+    "new-payees": NewPayees,
+    "fraud-scores": FraudScoring,
 }
 
 
@@ -62,18 +67,29 @@ def archive(args: Arguments) -> None:
 def watch(args: Arguments) -> None:
     """Run monitors on the stream. Each keeps its tables in a folder of its name."""
     spark = build_session()
+    monitors = [_monitor(spark, name, args) for name in dict.fromkeys(args.monitors)]
     intake = Intake(spark, f"{args.output}/intake")
     head = intake.start(_source(args).stream(spark), args.trigger)
     if args.trigger is None:
         head.awaitTermination()
-    for name in dict.fromkeys(args.monitors):
-        query = MONITORS[name](spark, f"{args.output}/{name}").start(intake.output.follow(), args.trigger)
+    for monitor in monitors:
+        query = monitor.start(intake.output.follow(), args.trigger)
         if args.trigger is None:
             query.awaitTermination()
     if args.trigger is not None:
         spark.streams.awaitAnyTermination()
 
 
+def train(args: Arguments) -> None:
+    """Learn a fraud model from the warehouse, and save it at a new path."""
+    train_fraud_model(payments(_existing_warehouse(build_session(), args).read()), args.model)
+
+
+def export_graph(args: Arguments) -> None:
+    """Write the graph as CSV files for a graph database's offline importer."""
+    export_bulk_files(_existing_graph(build_session(), args).read(), args.output)
+
+
 def replay_rejects(args: Arguments) -> None:
     """Retry quarantined transfers with new lookup files. Stop the ingest first."""
     graph, directory, quarantine = _repair_inputs(build_session(), args)
@@ -97,6 +113,11 @@ def compact(args: Arguments) -> None:
     _existing_warehouse(build_session(), args).compact_by_day()
 
 
+def compact_graph(args: Arguments) -> None:
+    """Rewrite the graph's many small files as few large ones. Stop the ingest first."""
+    _existing_graph(build_session(), args).compact()
+
+
 def jobs(args: Arguments) -> None:
     """List the ready-made jobs."""
     for name, job in all_jobs().items():
@@ -135,9 +156,23 @@ def _ingest_settings(args: Arguments) -> IngestSettings:
         audit_log=args.audit_log,
         trigger=getattr(args, "trigger", None),
         strict=args.strict,
+        redelivery_horizon=getattr(args, "redelivery_horizon", None),
     )
 
 
+def _monitor(spark: SparkSession, name: str, args: Arguments) -> Monitor:
+    kind, folder = MONITORS[name], f"{args.output}/{name}"
+    if kind is NewPayees:
+        if not args.warehouse:
+            raise ValueError(f"{name} needs --warehouse")
+        return NewPayees(spark, folder, _existing_warehouse(spark, args).read())
+    if kind is FraudScoring:
+        if not args.model:
+            raise ValueError(f"{name} needs --model")
+        return FraudScoring(spark, folder, args.model)
+    return kind(spark, folder)
+
+
 def _repair_inputs(spark: SparkSession, args: Arguments) -> tuple[GraphStore, DataFrame, Quarantine]:
     quarantine = Quarantine(spark, args.rejects)
     exports = ExportFiles(args.customers, args.accounts)
@@ -153,6 +188,13 @@ def _existing_warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     return warehouse
 
 
+def _existing_graph(spark: SparkSession, args: Arguments) -> GraphStore:
+    graph = GraphStore(spark, args.graph)
+    if not graph.labels():
+        raise ValueError(f"there is no graph at {args.graph}")
+    return graph
+
+
 def _add_source(parser: argparse.ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--messages", metavar="PATH", help="a folder of Parquet deliveries")
@@ -160,16 +202,29 @@ def _add_source(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--max-bytes-per-trigger", type=int, metavar="N", help="for a message folder")
 
 
-def _add_trigger(parser: argparse.ArgumentParser) -> None:
-    def milliseconds(text: str) -> timedelta:
-        return timedelta(milliseconds=int(text))
+def _milliseconds(text: str) -> timedelta:
+    return timedelta(milliseconds=int(text))
 
+
+def _minutes(text: str) -> timedelta:
+    return timedelta(minutes=int(text))
+
+
+def _add_trigger(parser: argparse.ArgumentParser) -> None:
     trigger = parser.add_mutually_exclusive_group()
-    trigger.add_argument("--trigger-ms", dest="trigger", type=milliseconds, metavar="N", help="default 500")
+    trigger.add_argument("--trigger-ms", dest="trigger", type=_milliseconds, metavar="N", help="default 500")
     trigger.add_argument("--once", dest="trigger", action="store_const", help="stop when the input is used up")
     parser.set_defaults(trigger=DEFAULT_TRIGGER)
 
 
+def _add_ingest_options(parser: argparse.ArgumentParser) -> None:
+    _add_source(parser)
+    for path in ("customers", "accounts", "warehouse", "graph", "account-graph", "audit-log"):
+        parser.add_argument(f"--{path}", metavar="PATH")
+    parser.add_argument("--graph-database", nargs=3, metavar=("ADDRESS", "USER", "PASSWORD_FILE"))
+    parser.add_argument("--strict", action="store_true", help="fail on refused input")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="moneytrail")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -182,26 +237,33 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{path}", required=True, metavar="PATH")
         return sub
 
-    for action in (ingest, backfill):
-        sub = command(action, "checkpoint", "rejects")
-        _add_source(sub)
-        for path in ("customers", "accounts", "warehouse", "graph", "account-graph", "audit-log"):
-            sub.add_argument(f"--{path}", metavar="PATH")
-        sub.add_argument("--graph-database", nargs=3, metavar=("ADDRESS", "USER", "PASSWORD_FILE"))
-        sub.add_argument("--strict", action="store_true", help="fail on refused input")
-        if action is ingest:
-            _add_trigger(sub)
-    for action in (archive, watch):
-        sub = command(action, "output")
-        _add_source(sub)
-        _add_trigger(sub)
-        if action is watch:
-            sub.add_argument("monitors", nargs="+", choices=MONITORS)
+    sub = command(ingest, "checkpoint", "rejects")
+    _add_ingest_options(sub)
+    _add_trigger(sub)
+    sub.add_argument(
+        "--redelivery-minutes", dest="redelivery_horizon", type=_minutes, metavar="N", help="forget older message ids"
+    )
+
+    _add_ingest_options(command(backfill, "checkpoint", "rejects"))
+
+    sub = command(archive, "output")
+    _add_source(sub)
+    _add_trigger(sub)
+
+    sub = command(watch, "output")
+    _add_source(sub)
+    _add_trigger(sub)
+    sub.add_argument("monitors", nargs="+", choices=MONITORS)
+    sub.add_argument("--warehouse", metavar="PATH", help="the known pairs, for new-payees")
+    sub.add_argument("--model", metavar="PATH", help="what train saved, for fraud-scores")
 
+    command(train, "warehouse", "model")
+    command(export_graph, "graph", "output")
     command(replay_rejects, "customers", "accounts", "graph", "rejects")
     command(refresh_graph, "customers", "accounts", "graph", "rejects")
     command(rebuild_graph, "customers", "accounts", "graph", "rejects", "warehouse")
     command(compact, "warehouse")
+    command(compact_graph, "graph")
     command(jobs)
     sub = command(run, "data")
     sub.add_argument("job", choices=all_jobs(), metavar="JOB")

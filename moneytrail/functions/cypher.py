@@ -22,7 +22,7 @@ ACCOUNT_MERGE = (
 )
 
 _PLACEHOLDER = re.compile(r"<(\w+)>")
-_ESCAPES = {"\\": "\\\\", "'": "\\'", "\n": "\\n", "\r": "\\r"}
+_ESCAPES = {"\\": "\\\\", "'": "\\'", "\n": "\\n"}
 
 
 def string_literal(text: Column) -> Column:

@@ -63,7 +63,6 @@ def adjacency(edges: DataFrame, scratch: Scratch) -> Iterator[Adjacency]:
             edges = edges.join(hubs, "src", "left").withColumn("_shard", shard).drop("_shards")
             keys = ["src", "_shard"]
         with cached(edges.repartition(tasks, *keys).sortWithinPartitions(*keys)) as laid_out:
-            laid_out.count()
             yield Adjacency(laid_out, hubs)
 
 

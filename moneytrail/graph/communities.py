@@ -7,12 +7,15 @@ for less, and let a vertex half vote for its own label so that neighbours do not
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moneytrail.graph.adjacency import Adjacency, adjacency, both_ways
 from moneytrail.operators.joins import join_lookup
+from moneytrail.session import side_by_side
 from moneytrail.storage.scratch import Scratch, materialize
 
 STEPS = 10
@@ -28,8 +31,13 @@ def communities(edges: DataFrame) -> DataFrame:
     Both kinds of vote are tried, and the division with the higher modularity is returned.
     """
     with Scratch(edges.sparkSession) as scratch, _voting_graph(edges, scratch) as (graph, degrees):
-        divisions = [_propagate(graph, degrees, votes, scratch) for votes in ("damped_vote", "equal_vote")]
-        labels = max(divisions, key=lambda division: _modularity(graph, division))
+
+        def divide(votes: str) -> tuple[float, DataFrame]:
+            division = _propagate(graph, degrees, votes, scratch)
+            return _modularity(graph, division), division
+
+        divisions = side_by_side(edges.sparkSession, partial(divide, "damped_vote"), partial(divide, "equal_vote"))
+        _, labels = max(divisions, key=itemgetter(0))
         names = labels.groupBy("label").agg(F.min("vertex").alias("community"), F.count("*").alias("community_size"))
         return materialize(join_lookup(labels, names, "label").drop("label"))
 

@@ -1,45 +1,90 @@
 """Core numbers by repeated h-indices.
 
 Starting from its degree, each vertex takes the largest h such that h of its neighbours have a
-value of at least h. The values fall to the core numbers, for all cores at once.
+bound of at least h. The bounds fall to the core numbers, for all cores at once. What takes long
+is one fall setting off the next among vertices with equal bounds. Each pass therefore deals the
+vertices into blocks by bound, and a task follows such cascades inside its blocks to their end.
 See Montresor, De Pellegrini and Miorandi, "Distributed k-core decomposition" (2013).
 """
 
-from pyspark.sql import DataFrame, Window
+import sys
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moneytrail.graph.adjacency import Adjacency, adjacency, both_ways
+from moneytrail.session import shuffle_partitions
 from moneytrail.storage.scratch import Scratch, materialize
 
-STEPS_PER_SAVE = 4
+# Tasks carry the functions that they call, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The vertices of one bound are split by hash so that a block has about this many links at most.
+LINKS_PER_BLOCK = 1_000_000
 
 
-def core_numbers(edges: DataFrame) -> DataFrame:
+def core_numbers(edges: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
     """Every ``vertex`` with its number of ``neighbours`` and its exact ``core_number``, ignoring direction."""
     with Scratch(edges.sparkSession) as scratch:
-        links = scratch.save(both_ways(edges).distinct())
-        degrees, total = scratch.save_and_measure(
-            links.groupBy(F.col("src").alias("vertex")).agg(F.count("*").alias("neighbours")), F.sum("neighbours")
-        )
-        bounds, previous_total = degrees.toDF("vertex", "bound"), None
+        links, total = scratch.save_and_count(both_ways(edges).distinct())
+        degrees = scratch.save(links.groupBy(F.col("src").alias("vertex")).agg(F.count("*").alias("neighbours")))
+        slots = total // links_per_block + 1
+        bounds, previous_total = degrees.toDF("vertex", "bound"), 0
         with adjacency(links, scratch) as graph:
             while total != previous_total:
-                for _ in range(STEPS_PER_SAVE):
-                    bounds = _h_indices(graph, bounds)
                 previous_total = total
-                bounds, total = scratch.save_and_measure(bounds, F.sum("bound"))
+                bounds, total = scratch.save_and_measure(_tighten(graph, bounds, slots), F.sum("bound"))
         cores = bounds.select("vertex", F.col("bound").cast("int").alias("core_number"))
         return materialize(degrees.join(cores, "vertex"))
 
 
-def _h_indices(graph: Adjacency, bounds: DataFrame) -> DataFrame:
-    """One step. A vertex sorts only the distinct values of its neighbours, which are few even for a hub."""
-    at_least = F.sum("count").over(Window.partitionBy("vertex").orderBy(F.desc("bound")))
+def _tighten(graph: Adjacency, bounds: DataFrame, slots: int) -> DataFrame:
+    """One pass. Neighbours in other slots are only counted per bound, which keeps even a hub's rows few."""
+
+    def slot(vertex: str) -> Column:
+        return F.pmod(F.xxhash64(vertex), F.lit(slots))
+
+    peer = F.when(slot("src") == slot("dst"), F.col("src")).alias("peer")
     return (
         graph.send(bounds)
-        .groupBy(F.col("dst").alias("vertex"), "bound")
-        .count()
-        .withColumn("supported", F.least("bound", at_least))
-        .groupBy("vertex")
-        .agg(F.max("supported").alias("bound"))
+        .groupBy(F.col("dst").alias("vertex"), peer, F.col("bound").alias("heard"))
+        .agg(F.count("*").alias("links"))
+        .join(bounds, "vertex")
+        .repartition(max(slots, shuffle_partitions(bounds.sparkSession)), "bound", slot("vertex"))
+        .mapInArrow(_settle, bounds.schema)
     )
+
+
+def _settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lower the bounds of a task's vertices until all are supported, holding other tasks' bounds fixed."""
+    batches = list(batches)
+    if not batches:
+        return
+    rows = pa.Table.from_batches(batches)
+    names = pc.unique(rows["vertex"])
+    vertex, peer = (pc.index_in(rows[name], names).fill_null(-1).to_numpy() for name in ("vertex", "peer"))
+    heard, links = rows["heard"].to_numpy(), rows["links"].to_numpy()
+    bound = np.zeros(len(names), np.int64)
+    bound[vertex] = rows["bound"].to_numpy()
+    while True:
+        heard = np.where(peer >= 0, bound[peer], heard)
+        is_weak = np.bincount(vertex, links * (heard >= bound[vertex])) < bound
+        if not is_weak.any():
+            break
+        of_weak = is_weak[vertex]
+        bound[is_weak] = _h_indices(vertex[of_weak], heard[of_weak], links[of_weak])
+    yield pa.record_batch({"vertex": names, "bound": bound})
+
+
+def _h_indices(vertex: np.ndarray, heard: np.ndarray, links: np.ndarray) -> np.ndarray:
+    """For each vertex in ascending order, the largest h such that h of its links heard at least h."""
+    order = np.lexsort((-heard, vertex))
+    _, starts, sizes = np.unique(vertex[order], return_index=True, return_counts=True)
+    running = np.cumsum(links[order])
+    at_least = running - np.repeat(np.append(0, running)[starts], sizes)
+    return np.maximum.reduceat(np.minimum(heard[order], at_least), starts)

@@ -39,8 +39,9 @@ def predict_payees(known: DataFrame, count: int = 10) -> DataFrame:
             .groupBy("src", "dst")
             .agg(F.sum(F.col("evidence").cast("decimal(18,15)")).cast("double").alias("score"))
             .join(known, ["src", "dst"], "left_anti")
-            .select(F.col("src").alias("account"), rank.alias("candidate_rank"), F.col("dst").alias("candidate"), "score")
+            .withColumn("candidate_rank", rank)
             .where(F.col("candidate_rank") <= count)
+            .selectExpr("src AS account", "candidate_rank", "dst AS candidate", "score")
         )
 
 

@@ -1,18 +1,18 @@
-"""From JSON payload bytes to the twelve typed fields of a transfer."""
+"""From JSON payload bytes to the twelve typed fields of a transfer.
 
-from functools import reduce
-from operator import or_
+A stream plans this step anew for every batch, so the per-field expressions are SQL text, which
+reaches the JVM in one call instead of one per operator.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from moneytrail.schemas import DOUBLE, INT, STRING, TRANSFER
+from moneytrail.schemas import STRING, TRANSFER
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # A cast alone would also take "1d", "0x1p3" and "inf".
 _NUMBER = r"\A\s*(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|-?Infinity)\s*\z"
-# How the JSON parser hands over a number beyond the range of doubles, such as 1e400.
-_OVERFLOWS = {'"Infinity"': float("inf"), '"-Infinity"': float("-inf")}
 
 
 def payload_text(payload: Column) -> Column:
@@ -20,20 +20,6 @@ def payload_text(payload: Column) -> Column:
     return F.make_valid_utf8(payload.cast("string"))
 
 
-def _as_double(token: Column) -> Column:
-    number = F.when(token.isNull() | (token == ""), 0.0).when(token.rlike(_NUMBER), token.try_cast("double"))
-    for text, value in _OVERFLOWS.items():
-        number = number.when(token == text, value)
-    return number
-
-
-_CONVERSIONS = {
-    STRING: lambda token: token,
-    DOUBLE: _as_double,
-    INT: lambda token: _as_double(token).try_cast("int"),
-}
-
-
 def decode(deliveries: DataFrame) -> DataFrame:
     """Add ``reason`` and the transfer's fields to every row with a ``payload``.
 
@@ -42,26 +28,46 @@ def decode(deliveries: DataFrame) -> DataFrame:
     null fields and the first reason that applies: ``malformed_json``, ``unknown_field`` or
     ``bad_value``. Works on streams and batches, and parses each payload once.
     """
-    carried = deliveries.columns
+    carried = [f"`{name}`" for name in deliveries.columns]
     members = F.from_json(payload_text(F.col("payload")), "map<string,string>", _STRICT_JSON)
-    parsed = deliveries.select(*carried, members.alias("_members")).select(
-        *carried,
-        F.reverse(F.map_keys("_members")).alias("_keys"),
-        F.reverse(F.map_values("_members")).alias("_values"),
+    valid_fields = ", ".join(f"if(reason IS NULL, {name}, NULL) AS {name}" for name in TRANSFER.names)
+    return (
+        deliveries.withColumn("_members", members)
+        .selectExpr(*carried, "reverse(map_keys(_members)) AS _keys", "reverse(map_values(_members)) AS _values")
+        .selectExpr(*carried, "_keys", *map(_last_token, TRANSFER.names))
+        .selectExpr(*carried, "_keys", *map(_typed, TRANSFER))
+        .selectExpr("*", _reason())
+        # Filters are not pushed through a generator. Pushed down, they would parse the payload once per field.
+        .selectExpr(*carried, f"inline(array(struct(reason, {valid_fields})))")
     )
-    tokens = parsed.withColumns(
-        {name: F.get("_values", F.array_position("_keys", name).cast("int") - 1) for name in TRANSFER.names}
-    )
-    typed = tokens.withColumns({f.name: _CONVERSIONS[f.dataType](F.col(f.name)) for f in TRANSFER})
-
-    unreadable = reduce(or_, [F.col(f.name).isNull() for f in TRANSFER if f.dataType != STRING])
-    judged = typed.withColumn(
-        "reason",
-        F.when(F.col("_keys").isNull(), "malformed_json")
-        .when(F.size(F.array_except("_keys", F.lit(TRANSFER.names))) > 0, "unknown_field")
-        .when(unreadable, "bad_value"),
-    )
-    is_valid = F.col("reason").isNull()
-    outcome = F.struct("reason", *[F.when(is_valid, F.col(name)).alias(name) for name in TRANSFER.names])
-    # Filters are not pushed through a generator. Pushed down, they would parse the payload once per field.
-    return judged.select(*carried, F.inline(F.array(outcome)))
+
+
+def _last_token(name: str) -> str:
+    return f"get(_values, int(array_position(_keys, '{name}')) - 1) AS {name}"
+
+
+def _typed(field: StructField) -> str:
+    """The token in the field's type; null if it is no such number.
+
+    The JSON parser hands over a number beyond the range of doubles, such as 1e400, as a quoted infinity.
+    """
+    token = field.name
+    if field.dataType == STRING:
+        return token
+    number = f"""CASE
+        WHEN {token} IS NULL OR {token} = '' THEN 0D
+        WHEN {token} RLIKE r'{_NUMBER}' THEN try_cast({token} AS DOUBLE)
+        WHEN {token} = '"Infinity"' THEN double('Infinity')
+        WHEN {token} = '"-Infinity"' THEN double('-Infinity')
+    END"""
+    return f"try_cast({number} AS {field.dataType.simpleString()}) AS {field.name}"
+
+
+def _reason() -> str:
+    known_keys = ", ".join(f"'{name}'" for name in TRANSFER.names)
+    unreadable = " OR ".join(f"{field.name} IS NULL" for field in TRANSFER if field.dataType != STRING)
+    return f"""CASE
+        WHEN _keys IS NULL THEN 'malformed_json'
+        WHEN size(array_except(_keys, array({known_keys}))) > 0 THEN 'unknown_field'
+        WHEN {unreadable} THEN 'bad_value'
+    END AS reason"""

@@ -7,6 +7,7 @@ from moneytrail.operators.decode import decode
 from moneytrail.operators.outcomes import passed
 
 MESSAGE_ID_ATTRIBUTE = "id"
+MESSAGE_KEY = ("message_id",)
 RECEIPT_ORDER = ("received_time", "delivery_id")
 
 

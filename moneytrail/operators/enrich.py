@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moneytrail.functions.amounts import is_finite
-from moneytrail.operators.joins import join_lookup
+from moneytrail.operators.joins import join_lookup, possible_matches
 
 ENDS = ("src", "dst")
 
@@ -32,6 +32,11 @@ def attach_ends(rows: DataFrame, per_account: DataFrame, how: str = "left") -> D
     return rows
 
 
+def entries_for(transfers: DataFrame, directory: DataFrame) -> DataFrame:
+    """Narrow a large directory to the accounts of a micro-batch, so that the batch does not shuffle all of it."""
+    return possible_matches(directory, transfers.selectExpr("stack(2, nameOrig, nameDest) AS account"), ["account"])
+
+
 def enrich(transfers: DataFrame, directory: DataFrame) -> DataFrame:
     """Every transfer with what the account directory knows of its ends, and a ``reason``.
 

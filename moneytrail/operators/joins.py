@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moneytrail.session import shuffle_partitions
@@ -35,28 +35,37 @@ def join_lookup(
     """Join many ``facts`` to a ``lookup`` with few rows per key; ``how`` is inner or a left join.
 
     A lookup of checked size is broadcast. Beyond that, facts with a frequent or null key are
-    spread over all tasks by a hash of their content, and only the lookup rows of those keys are
-    copied. Frequencies are counted on ``frequencies_from`` where that is cheaper to read than
-    ``facts``; they affect the balance and never the result.
+    spread over several tasks by a hash of their content, which gives the same split when a lost
+    task runs again, and only the lookup rows of those keys are copied. Frequencies are counted on
+    ``frequencies_from`` where that is cheaper to read than ``facts``; they affect the balance and
+    never the result.
     """
     on = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), on, how)
 
     tasks = shuffle_partitions(facts.sparkSession)
-    counts = (facts if frequencies_from is None else frequencies_from).groupBy(*on).count()
-    hot = F.broadcast(
-        counts.orderBy(F.desc("count"), *on).limit(HOT_KEYS).select(*on, F.lit(True).alias("_hot"))
-    )
-    is_spread = reduce(or_, [F.col(name).isNull() for name in on], F.col("_hot"))
-    salt = F.when(is_spread, F.pmod(F.xxhash64(*facts.columns), F.lit(tasks)).cast("int")).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(F.col("_hot"), tasks - 1).otherwise(0))
-
-    salted = facts.join(hot, on, "left").withColumn("_salt", salt).drop("_hot")
-    copies = lookup.join(hot, on, "left").withColumn("_salt", F.explode(every_salt)).drop("_hot")
+    hot = F.broadcast(_hot_keys(facts if frequencies_from is None else frequencies_from, on, tasks))
+    salts = F.coalesce("_salts", F.lit(1))
+    has_null_key = reduce(or_, [F.col(name).isNull() for name in on])
+    salt = F.pmod(F.xxhash64(*facts.columns), F.when(has_null_key, tasks).otherwise(salts)).cast("int")
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+
+    salted = facts.join(hot, on, "left").withColumn("_salt", salt).drop("_salts")
+    copies = lookup.join(hot, on, "left").withColumn("_salt", every_salt).drop("_salts")
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def _hot_keys(rows: DataFrame, on: list[str], tasks: int) -> DataFrame:
+    """The most frequent keys, which share out ``tasks`` salts by their counts.
+
+    No salt gets more than one task's share of the rows, and a key that needs only one is not copied.
+    """
+    top = rows.groupBy(*on).agg(F.count("*").alias("_rows")).orderBy(F.desc("_rows"), *on).limit(HOT_KEYS)
+    share = F.col("_rows") / F.sum("_rows").over(Window.partitionBy())
+    return top.select(*on, F.ceil(share * tasks).cast("int").alias("_salts"))
+
+
 def possible_matches(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
     """Narrow a large table to a superset of the rows that equal some row of ``batch`` in ``on``.
 

@@ -24,7 +24,8 @@ WITH members AS (
         delivery_id,
         CASE
             WHEN bool_or(kind IS NULL) THEN 'unknown_field'
-            WHEN bool_or(kind = 'double' AND number IS NULL OR kind = 'integer' AND try_cast(trunc(number) AS INT) IS NULL)
+            WHEN bool_or(kind = 'double' AND number IS NULL
+                OR kind = 'integer' AND try_cast(trunc(number) AS INT) IS NULL)
                 THEN 'bad_value'
         END AS problem,
         map(list(name), list(number)) AS number,

@@ -16,7 +16,6 @@ from moneytrail.operators.lookups import ACCOUNTS, CUSTOMERS, Export
 from moneytrail.operators.paths import expected_paths, to_paths
 from moneytrail.plans.workspace import LINE_SEPARATOR, Workspace, run_ingest
 from moneytrail.schemas import DELIVERY, PATH, STRING, TRANSFER, WAREHOUSE, record
-from moneytrail.session import cached
 from moneytrail.sinks.graph_database import GraphDatabase
 from moneytrail.sinks.journal import Journal
 from moneytrail.sinks.statements import export_account_statements, export_path_statements
@@ -26,7 +25,7 @@ from moneytrail.sources.messages import FolderSource, MessageSource
 from moneytrail.storage import files
 from moneytrail.storage.tables import store
 from moneytrail.streaming.archive import start_archive
-from moneytrail.streaming.ingest import Ingest, IngestSettings
+from moneytrail.streaming.ingest import CheckedBatch, Ingest, IngestSettings
 from moneytrail.streaming.monitor import Intake, replay_through
 from moneytrail.streaming.runner import DEFAULT_TRIGGER, NO_PAUSE, running
 
@@ -66,16 +65,16 @@ class _StoppingIngest(Ingest):
 
     MESSAGE = "drill: stopped between the warehouse and the graph"
 
-    def merge_into_graphs(self, transfers: DataFrame, label: str | None = None) -> None:
+    def merge_into_graphs(self, checked: CheckedBatch, label: str | None = None) -> None:
         if self.graph.labels():
             raise InterruptedError(self.MESSAGE)
-        super().merge_into_graphs(transfers, label)
+        super().merge_into_graphs(checked, label)
 
 
 def transfer_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the ingest between its two writes, restart it twice, and count what its three outputs hold."""
     work = Workspace(spark, data_dir)
-    replay = work.replay()
+    replay = work.replay(min_batches=3)
     settings = _whole_job(work, replay.source)
     try:
         run_ingest(_StoppingIngest(spark, settings), replay)
@@ -154,7 +153,14 @@ def graph_database_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every path to a stand-in database that loses transactions; the paths that were committed."""
     work = Workspace(spark, data_dir)
     address = files.make_folder(spark, work.path("journal"))
-    database = GraphDatabase(address, "drill", password="", connect=Journal(failures=1), first_retry_seconds=0.01)
+    database = GraphDatabase(
+        address,
+        user="drill",
+        password="",
+        connect=Journal(failures=1),
+        connections=spark.sparkContext.defaultParallelism,
+        first_retry_seconds=0.01,
+    )
     database.merge(to_paths(enrich(accepted_transfers(work.data.deliveries()), work.data.directory())))
     committed = spark.read.schema(PATH).parquet(work.path("journal"))
     return committed.groupBy(*PATH.names).agg(F.count("*").alias("times_committed"))
@@ -171,9 +177,8 @@ def reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lookup line and message that the ingest refuses, with stage, reason and raw content."""
     work = Workspace(spark, data_dir)
     settings = work.ingest_settings(_retained_topic(work), exports=work.export_files(), graph=work.graph.path)
-    ingest = Ingest(spark, settings)
-    with cached(decode(first_deliveries(work.data.deliveries()))) as decoded:
-        work.quarantine.add(ingest.rejects(decoded))
+    with Ingest(spark, settings).check(first_deliveries(work.data.deliveries())) as checked:
+        work.quarantine.add(checked.rejects())
     return work.quarantine.table.read().drop("delivery_id")
 
 
@@ -181,8 +186,9 @@ def message_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the raw stream in hourly folders, with one restart on the way; an index of the archive."""
     work = Workspace(spark, data_dir)
     replay = work.replay()
+    deliveries = replay.source.stream(spark)
     for batches in (1, None):
-        with replay.sized(), running(start_archive(replay.source.stream(spark), work.path("archive"), NO_PAUSE)) as query:
+        with replay.sized(), running(start_archive(deliveries, work.path("archive"), NO_PAUSE)) as query:
             replay.feed(query, batches)
     archive = spark.read.schema(record(DELIVERY, publish_hour=STRING)).parquet(work.path("archive"))
     return archive.select(

@@ -10,7 +10,9 @@ SELECT
         try(decode(payload)),
         array_to_string(
             list_transform(
-                regexp_extract_all(hex(payload), '(?:C[2-9A-F]|D.)[89AB].|E.(?:[89AB].){1,2}|F[0-4](?:[89AB].){1,3}|..'),
+                regexp_extract_all(
+                    hex(payload), '(?:C[2-9A-F]|D.)[89AB].|E.(?:[89AB].){1,2}|F[0-4](?:[89AB].){1,3}|..'
+                ),
                 lambda bytes: coalesce(try(decode(unhex(bytes))), chr(65533))
             ),
             ''

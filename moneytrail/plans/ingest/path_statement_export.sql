@@ -5,8 +5,10 @@ WITH quoted AS (
 )
 SELECT
     printf('MERGE (custA:Customer {custId:%s,name:%s})-[:OWNS]->', src_customer_id, src_customer_name)
-    || printf('(acctA:Account {accountNumber:%s, cardNumber:%s , expiration:%s})', src_account, src_card, src_expiration)
+    || printf('(acctA:Account {accountNumber:%s, cardNumber:%s , expiration:%s})',
+        src_account, src_card, src_expiration)
     || printf('-[r:TRANSFER_TO {amount:%s}]->', fixed_amount)
-    || printf('(acctB:Account {accountNumber:%s, cardNumber:%s , expiration:%s})', dst_account, dst_card, dst_expiration)
+    || printf('(acctB:Account {accountNumber:%s, cardNumber:%s , expiration:%s})',
+        dst_account, dst_card, dst_expiration)
     || printf('<-[:OWNS]-(custB:Customer {custId:%s,name:%s})', dst_customer_id, dst_customer_name) AS statement
 FROM quoted

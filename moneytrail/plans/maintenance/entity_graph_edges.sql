@@ -1,4 +1,6 @@
-SELECT 'OWNS' AS relationship, customer_id AS from_key, account AS to_key, NULL::DOUBLE AS amount, count(*) AS merged_edges
+SELECT
+    'OWNS' AS relationship, customer_id AS from_key, account AS to_key,
+    NULL::DOUBLE AS amount, count(*) AS merged_edges
 FROM path_ends
 GROUP BY ALL
 UNION ALL

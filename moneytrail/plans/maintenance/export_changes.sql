@@ -7,7 +7,9 @@ WITH cells AS (
         unnest(['customer_id', 'card_number', 'expiration']), unnest([customer_id, card, expiration])
     FROM known_accounts
 ), paired AS (
-    SELECT entity, entity_key, field, max(value) FILTER (NOT is_next) AS old_value, max(value) FILTER (is_next) AS new_value
+    SELECT
+        entity, entity_key, field,
+        max(value) FILTER (NOT is_next) AS old_value, max(value) FILTER (is_next) AS new_value
     FROM cells
     GROUP BY ALL
 )

@@ -1,17 +1,20 @@
 """Jobs on the stored graph, warehouse and lookups."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moneytrail.operators import paths
 from moneytrail.operators.dedup import accepted_transfers
 from moneytrail.operators.enrich import enrich
-from moneytrail.operators.lookups import ACCOUNTS, CUSTOMERS
-from moneytrail.plans.workspace import Workspace
-from moneytrail.session import cached
-from moneytrail.sinks import repairs
+from moneytrail.operators.lookups import ACCOUNTS, CUSTOMERS, Export
+from moneytrail.plans.workspace import LINE_SEPARATOR, Workspace
+from moneytrail.session import cached, side_by_side
+from moneytrail.sinks import bulk_files, repairs
 from moneytrail.sinks.quarantine import ENRICH_STAGE, message_rejects
 from moneytrail.sources.datasets import Dataset
+from moneytrail.sources.exports import read_lines
 from moneytrail.storage.scratch import Scratch
 from moneytrail.storage.tables import Table, store
 
@@ -25,6 +28,17 @@ def path_graph_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         return store(paths.path_edges(identified), work.path("edges"))
 
 
+def graph_bulk_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the stored graph as CSV files for a graph database's offline importer; their lines."""
+    work = Workspace(spark, data_dir)
+    bulk_files.export_bulk_files(work.data.stored_paths(), work.path("bulk"))
+    nodes, relationships = (
+        read_lines(spark, work.path(f"bulk/{kind}"), LINE_SEPARATOR).select(F.lit(kind).alias("kind"), "line")
+        for kind in bulk_files.KINDS
+    )
+    return nodes.union(relationships)
+
+
 def entity_graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one vertex per customer and account of the stored graph."""
     work = Workspace(spark, data_dir)
@@ -70,12 +84,14 @@ def reject_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored lookups up to the next export; each field that was added, removed or changed."""
     work = Workspace(spark, data_dir)
-    changes = []
-    for export in (CUSTOMERS, ACCOUNTS):
+
+    def update(export: Export) -> DataFrame:
         stored = Table(spark, work.path(export.stage), export.schema)
         stored.replace(work.data.lookup(export))
-        changes.append(repairs.update_lookup(stored, work.data.lookup(export, next_export=True), export))
-    return DataFrame.union(*changes)
+        return repairs.update_lookup(stored, work.data.lookup(export, next_export=True), export)
+
+    customers, accounts = side_by_side(spark, partial(update, CUSTOMERS), partial(update, ACCOUNTS))
+    return customers.union(accounts)
 
 
 def graph_property_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,8 @@ from moneytrail.plans.workspace import Workspace
 from moneytrail.streaming.accounts import AccountBalances, HeavyPayees, SenderSessions
 from moneytrail.streaming.alerts import CashOutMatches, NewPayees, VelocityAlerts
 from moneytrail.streaming.firings import ReportingIngest
-from moneytrail.streaming.monitor import replay_through
+from moneytrail.streaming.monitor import HorizonDedup, replay_through
 from moneytrail.streaming.networks import GraphComponents
-from moneytrail.streaming.redeliveries import HorizonDedup
 from moneytrail.streaming.runner import DEFAULT_TRIGGER, running
 from moneytrail.streaming.windows import AccumulatingPanes, WindowLateness, WindowTotals
 
@@ -90,7 +89,7 @@ def stream_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's and account's network before and after the stream's paths were merged."""
     work = Workspace(spark, data_dir)
     work.graph.append(work.data.stored_paths())
-    return work.watch(GraphComponents, graph=work.graph, directory=work.data.directory())
+    return work.watch(GraphComponents, min_batches=3, graph=work.graph, directory=work.data.directory())
 
 
 def approx_heavy_payees(spark: SparkSession, data_dir: str) -> DataFrame:

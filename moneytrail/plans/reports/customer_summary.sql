@@ -14,7 +14,8 @@ SELECT
     sum(if(payer = c.customer_id, amount, 0)) AS sent_amount,
     count(*) FILTER (payee = c.customer_id) AS received_count,
     sum(if(payee = c.customer_id, amount, 0)) AS received_amount,
-    count(DISTINCT if(payer = c.customer_id, nameDest, nameOrig)) FILTER (payer IS DISTINCT FROM payee) AS counterparties,
+    count(DISTINCT if(payer = c.customer_id, nameDest, nameOrig))
+        FILTER (payer IS DISTINCT FROM payee) AS counterparties,
     count(*) FILTER (isFraud = 1) AS fraud_transfers
 FROM known_customers AS c LEFT JOIN involved USING (customer_id)
 WHERE NOT is_next

@@ -32,6 +32,16 @@ def delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.delivery_health(Dataset(spark, data_dir).deliveries())
 
 
+def message_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message ids that were reused for another payload, which is then dropped as a redelivery."""
+    return quality.message_id_conflicts(Dataset(spark, data_dir).deliveries())
+
+
+def republished_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transfers that came again under a new message id, and so reach the warehouse more than once."""
+    return quality.republished_transfers(accepted_transfers(Dataset(spark, data_dir).deliveries()))
+
+
 def balance_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transfers whose reported balances do not move by the amount."""
     return quality.balance_mismatches(Dataset(spark, data_dir).history())
@@ -70,6 +80,11 @@ def top_payees(spark: SparkSession, data_dir: str) -> DataFrame:
     return money.top_payees(Dataset(spark, data_dir).history())
 
 
+def standing_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The equal amounts that an account pays the same payee again and again, and how often."""
+    return money.standing_payments(Dataset(spark, data_dir).history())
+
+
 def fraud_flag_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of the producer's alarm flag for each transfer type."""
     return fraud.flag_scorecard(Dataset(spark, data_dir).history())
@@ -86,6 +101,11 @@ def account_spending_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return fraud.spending_spikes(Dataset(spark, data_dir).history())
 
 
+def account_drains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transfers that empty an account to a new payee, and whether they were reported as fraud."""
+    return fraud.account_drains(Dataset(spark, data_dir).history())
+
+
 def pass_through_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments of which an account passed on 90% or more within a day, as a money mule does."""
     return fraud.pass_through_transfers(Dataset(spark, data_dir).history())

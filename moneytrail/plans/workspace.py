@@ -1,18 +1,20 @@
 """A fresh folder in which a job finds a dataset laid out as it would be in production."""
 
 from datetime import timedelta
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from moneytrail.operators.lookups import ACCOUNTS, CUSTOMERS, Export
+from moneytrail.session import side_by_side
 from moneytrail.sinks.graph_store import GraphStore
 from moneytrail.sinks.quarantine import Quarantine
 from moneytrail.sinks.warehouse import Warehouse
 from moneytrail.sources.datasets import Dataset
 from moneytrail.sources.exports import ExportFiles
 from moneytrail.sources.messages import MessageSource
-from moneytrail.sources.replay import Replay
+from moneytrail.sources.replay import MIN_BATCHES, Replay
 from moneytrail.storage.scratch import new_folder
 from moneytrail.streaming.ingest import Ingest, IngestSettings
 from moneytrail.streaming.monitor import Intake, Monitor, replay_through
@@ -50,8 +52,8 @@ class Workspace:
 
     def export_files(self, next_export: bool = False) -> ExportFiles:
         """Write both lookup exports as text."""
-        customers, accounts = (self.export_file(export, next_export) for export in (CUSTOMERS, ACCOUNTS))
-        return ExportFiles(customers, accounts, LINE_SEPARATOR)
+        writes = [partial(self.export_file, export, next_export) for export in (CUSTOMERS, ACCOUNTS)]
+        return ExportFiles(*side_by_side(self.spark, *writes), LINE_SEPARATOR)
 
     def ingest_settings(
         self, source: MessageSource, trigger: timedelta = NO_PAUSE, **outputs: Any
@@ -60,12 +62,14 @@ class Workspace:
         checkpoint = self.path("checkpoint")
         return IngestSettings(source, checkpoint, self.quarantine.table.path, trigger=trigger, **outputs)
 
-    def watch(self, kind: type[Monitor], restart: bool = False, **options: Any) -> DataFrame:
+    def watch(
+        self, kind: type[Monitor], restart: bool = False, min_batches: int = MIN_BATCHES, **options: Any
+    ) -> DataFrame:
         """Stream the deliveries through an intake into a monitor of this kind, and return its result.
 
         With ``restart``, both are stopped after the first batch and resume from what they stored.
         """
-        replay = self.replay()
+        replay = self.replay(min_batches=min_batches)
         intake = Intake(self.spark, self.path("intake"))
         monitor = kind(self.spark, self.path("monitor"), **options)
         if restart:

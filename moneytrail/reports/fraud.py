@@ -3,11 +3,19 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moneytrail.functions.amounts import positive_part
+from moneytrail.functions.amounts import is_positive, positive_part
 from moneytrail.functions.clock import utc_date
 from moneytrail.graph.components import connected_components
 from moneytrail.operators.joins import join_lookup
-from moneytrail.operators.selections import between_accounts, both_sides, dated, in_cents, is_fraud, side_totals
+from moneytrail.operators.selections import (
+    between_accounts,
+    both_sides,
+    dated,
+    in_cents,
+    is_fraud,
+    payments,
+    side_totals,
+)
 from moneytrail.operators.sequences import block_of, latest_before, repeat_rows
 from moneytrail.storage.scratch import materialize
 
@@ -40,9 +48,8 @@ def expired_card_transfers(transfers: DataFrame, accounts: DataFrame) -> DataFra
         ((2000 + two_digits(4)) * 12 + two_digits(1)).alias("last_month"),
     )
     day = utc_date(F.col("publish_time"))
-    sent = transfers.select(
-        "delivery_id", "id", "amount", F.col("nameOrig").alias("account"), (F.year(day) * 12 + F.month(day)).alias("month")
-    )
+    month = F.year(day) * 12 + F.month(day)
+    sent = transfers.select("delivery_id", "id", "amount", F.col("nameOrig").alias("account"), month.alias("month"))
     return (
         join_lookup(sent, cards, "account")
         .where("month > last_month")
@@ -83,6 +90,19 @@ def spending_spikes(history: DataFrame, factor: int = 5, hours: int = 168, min_b
     )
 
 
+def account_drains(history: DataFrame) -> DataFrame:
+    """Transfers that empty an account in favour of a payee it had not paid in any earlier hour.
+
+    That is how a taken-over account looks. Those without ``is_reported`` deserve a second look.
+    """
+    sent = dated(between_accounts(payments(history))).withColumnsRenamed({"nameOrig": "account", "nameDest": "payee"})
+    first_contacts = sent.groupBy("account", "payee").agg(F.min("step_no").alias("step_no"))
+    emptying = sent.where(is_positive(F.col("oldbalanceOrg")) & (F.col("newbalanceOrig") == 0)).select(
+        "id", "account", "payee", "step_no", "amount", is_fraud().alias("is_reported")
+    )
+    return join_lookup(emptying, first_contacts, first_contacts.columns).select(*emptying.columns)
+
+
 def pass_through_transfers(history: DataFrame, max_hours: int = 24, min_percent: int = 90) -> DataFrame:
     """Transfers that send on nearly all of the last payment into their account, soon after it."""
     rows = in_cents(dated(between_accounts(history))).withColumn("position", F.struct("step_no", "id"))

@@ -141,3 +141,22 @@ def top_payees(history: DataFrame, count: int = 3) -> DataFrame:
         .join(outflows, "account")
         .select("account", "payee_rank", "payee", "transfers", "total_cents", share.alias("outflow_share"))
     )
+
+
+def standing_payments(history: DataFrame, min_days: int = 3) -> DataFrame:
+    """The amounts that an account paid to one payee on at least ``min_days`` different days.
+
+    The graph holds each such series as a single path, so this is the money that it understates.
+    """
+    return (
+        in_cents(dated(between_accounts(history)))
+        .groupBy(F.col("nameOrig").alias("account"), F.col("nameDest").alias("payee"), "cents")
+        .agg(
+            F.count("*").alias("transfers"),
+            F.count_distinct("day_no").alias("days"),
+            F.min("day_no").alias("first_day"),
+            F.max("day_no").alias("last_day"),
+        )
+        .where(F.col("days") >= min_days)
+        .withColumn("mean_gap_days", F.expr("try_divide(last_day - first_day, days - 1)"))
+    )

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from moneytrail.functions.amounts import is_finite
 from moneytrail.functions.clock import HOUR_MS, floor_div, floor_to, micros_between, step_number
 from moneytrail.operators.decode import decode
-from moneytrail.operators.dedup import first_deliveries, message_id
+from moneytrail.operators.dedup import RECEIPT_ORDER, first_deliveries, identified, message_id
 from moneytrail.operators.selections import both_sides, side_totals
 from moneytrail.operators.sequences import exact_percentiles, missing_runs
+from moneytrail.schemas import TRANSFER
 
 BALANCE_TOLERANCE = 0.005
 
@@ -112,9 +113,48 @@ def delivery_health(deliveries: DataFrame) -> DataFrame:
     )
     percents = {"lag_p50_ms": 50, "lag_p99_ms": 99, "lag_max_ms": 100}
     lags = exact_percentiles(deliveries.select(hour, lag), "hour_ms", "lag", percents)
+    counts = ("deliveries", "without_id", "deliveries - kept AS redeliveries", "undecodable")
+    hours = received.join(kept, "hour_ms", "left").join(lags, "hour_ms").fillna(0)
+    return hours.selectExpr("hour_ms", *counts, *percents)
+
+
+def message_id_conflicts(deliveries: DataFrame) -> DataFrame:
+    """The message ids under which different ``payloads`` were delivered.
+
+    Only an id's first delivery is kept, so the ``lost_deliveries`` with another payload never reach
+    the warehouse or the quarantine. Payloads are compared by digest and are not shuffled.
+    """
+    versions = (
+        identified(deliveries)
+        .dropna(subset="message_id")
+        .groupBy("message_id", F.sha2("payload", 256))
+        .agg(F.min(F.struct(*RECEIPT_ORDER)).alias("first"), F.count("*").alias("deliveries"))
+    )
+    return (
+        versions.groupBy("message_id")
+        .agg(
+            F.min("first")["delivery_id"].alias("kept_delivery_id"),
+            F.sum("deliveries").alias("deliveries"),
+            F.count("*").alias("payloads"),
+            (F.sum("deliveries") - F.min_by("deliveries", "first")).alias("lost_deliveries"),
+        )
+        .where(F.col("payloads") > 1)
+    )
+
+
+def republished_transfers(transfers: DataFrame) -> DataFrame:
+    """The transfers that were accepted more than once, equal in all fields, and how far apart.
+
+    A producer that retries under a new message id, or under none, gets past the redelivery check.
+    """
+    published = F.unix_millis("publish_time")
     return (
-        received.join(kept, "hour_ms", "left")
-        .join(lags, "hour_ms")
-        .fillna(0)
-        .selectExpr("hour_ms", "deliveries", "without_id", "deliveries - kept AS redeliveries", "undecodable", *percents)
+        transfers.groupBy(*TRANSFER.names)
+        .agg(
+            F.min(F.struct(*RECEIPT_ORDER))["delivery_id"].alias("first_delivery_id"),
+            F.count("*").alias("copies"),
+            (F.max(published) - F.min(published)).alias("span_ms"),
+        )
+        .where(F.col("copies") > 1)
+        .select("first_delivery_id", F.col("id").cast("long"), "nameOrig", "nameDest", "amount", "copies", "span_ms")
     )

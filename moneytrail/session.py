@@ -1,8 +1,11 @@
-"""Spark session defaults, and settings and caches that hold for one block of work."""
+"""Spark session defaults, and settings, caches and threads that last for one block of work."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULTS = {
@@ -11,6 +14,11 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streams and graph loops plan the same work over and over. These let them reuse generated
+    # code, within a query and between queries, and skip recording the call site of every column.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -36,15 +44,36 @@ def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
                 spark.conf.set(key, value)
 
 
+def consume(rows: DataFrame) -> None:
+    """Compute every row and keep none, for the sake of a cache, a stream's state or a side effect."""
+    rows.write.format("noop").mode("append").save()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` once for the block. A lost executor's share is recomputed from the lineage."""
+    """Compute ``rows`` now and hold them for the block, so that later plans know their size.
+
+    A lost executor's share is recomputed from the lineage.
+    """
     try:
-        yield rows.persist()
+        consume(rows.persist())
+        yield rows
     finally:
         rows.unpersist()
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps as concurrent Spark jobs, and return their results in order.
+
+    Every step runs to its end before the first failure is raised, so none is left writing.
+    """
+    if len(steps) < 2:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(len(steps)) as threads:
+        futures = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [future.result() for future in futures]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle has in this session."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

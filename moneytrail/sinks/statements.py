@@ -25,5 +25,5 @@ def export_account_statements(transfers: DataFrame, path: str, quarantine: Quara
 
 def _export(checked: DataFrame, template: str, path: str, quarantine: Quarantine, stage: str) -> DataFrame:
     quarantine.add(message_rejects(checked, stage))
-    passed(checked).select(with_literals(template)).write.text(path)
-    return checked.sparkSession.read.text(path).toDF("statement")
+    passed(checked).select(with_literals(template)).write.text(path, lineSep="\n")
+    return checked.sparkSession.read.text(path, lineSep="\n").toDF("statement")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from moneytrail.functions.clock import day_number, step_number
 from moneytrail.operators.joins import possible_matches
+from moneytrail.operators.sequences import repeat_rows
 from moneytrail.schemas import INT, LONG, WAREHOUSE, record
 from moneytrail.storage.tables import BASE_LABEL, Table
 
@@ -26,10 +27,21 @@ class Warehouse(Table):
         super().__init__(spark, path, WAREHOUSE)
 
     def append_missing(self, transfers: DataFrame) -> DataFrame:
-        """Append as many copies of each transfer as the table lacks, and return the appended rows."""
-        rows = warehouse_rows(transfers)
+        """Append as many copies of each transfer as the table lacks, and return the appended rows.
+
+        ``exceptAll`` would give the same rows, but it builds all copies of a row in one task's memory.
+        """
+        wanted = warehouse_rows(transfers)
+        stored = possible_matches(self.read(), wanted, WAREHOUSE.names)
+        lacking = (
+            wanted.withColumn("copies", F.lit(1))
+            .union(stored.withColumn("copies", F.lit(-1)))
+            .groupBy(*WAREHOUSE.names)
+            .agg(F.sum("copies").alias("copies"))
+            .where(F.col("copies") > 0)
+        )
         label = f"backfill-{uuid.uuid4().hex}"
-        self.append(rows.exceptAll(possible_matches(self.read(), rows, WAREHOUSE.names)), label)
+        self.append(repeat_rows(lacking, "copies"), label)
         return self.read_batch(label)
 
     def compact_by_day(self) -> DataFrame:

@@ -5,12 +5,14 @@ Parquet copy of the checked lines, so a job keeps the lookups it started with.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from moneytrail.operators.lookups import ACCOUNTS, CUSTOMERS, Export, account_directory, check_lines
 from moneytrail.operators.outcomes import passed
+from moneytrail.session import side_by_side
 from moneytrail.sinks.quarantine import Quarantine, line_rejects
 from moneytrail.storage.tables import store
 
@@ -44,16 +46,18 @@ def take_snapshot(lines: DataFrame, export: Export, folder: str, quarantine: Qua
     Refused lines are filed under a digest of the whole file, so loading the same export again, as
     every restart does, does not quarantine them twice.
     """
-    snapshot = store(check_lines(lines, export), f"{folder}/{export.stage}")
-    count, digest = snapshot.agg(F.count("*"), F.sum(F.xxhash64("line").cast("decimal(38,0)"))).first()
-    quarantine.add(line_rejects(snapshot, export.stage), f"{export.stage}-{count}-{digest}")
+    observation = Observation()
+    digest = F.concat_ws("-", F.count("*"), F.sum(F.xxhash64("line").cast("decimal(38,0)"))).alias("digest")
+    snapshot = store(check_lines(lines, export).observe(observation, digest), f"{folder}/{export.stage}")
+    quarantine.add(line_rejects(snapshot, export.stage), f"{export.stage}-{observation.get['digest']}")
     return snapshot
 
 
 def snapshot_directory(spark: SparkSession, exports: ExportFiles, folder: str, quarantine: Quarantine) -> DataFrame:
     """Take snapshots of both files and return the stored account directory that they give."""
-    customers, accounts = (
-        passed(take_snapshot(exports.lines(spark, export), export, folder, quarantine))
-        for export in (CUSTOMERS, ACCOUNTS)
-    )
+
+    def lookup(export: Export) -> DataFrame:
+        return passed(take_snapshot(exports.lines(spark, export), export, folder, quarantine))
+
+    customers, accounts = side_by_side(spark, partial(lookup, CUSTOMERS), partial(lookup, ACCOUNTS))
     return store(account_directory(accounts, customers), f"{folder}/directory")

@@ -12,7 +12,8 @@ from moneytrail.session import configured, sized_for
 from moneytrail.sources.messages import FolderSource
 from moneytrail.storage import files
 
-MIN_BATCHES = 3
+# Even a small replay has two batches, so that state is carried from one to the next.
+MIN_BATCHES = 2
 ROWS_PER_BATCH = 2_000_000_000
 
 
@@ -50,8 +51,12 @@ class Replay:
         self._waiting = [f"part={number}" for number in range(len(starts) + 1)]
 
     def sized(self) -> AbstractContextManager[None]:
-        """A block in which streams start with as many state partitions as this replay needs."""
-        return configured(self.spark, sized_for(self.spark, self.rows))
+        """A block in which streams start with as many state partitions as this replay needs.
+
+        A replay is never idle, so they also skip the empty batches whose only work is to expire state.
+        """
+        settings = sized_for(self.spark, self.rows) | {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        return configured(self.spark, settings)
 
     @property
     def remaining(self) -> int:

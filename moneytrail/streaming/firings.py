@@ -10,7 +10,6 @@ from moneytrail.schemas import LONG, record
 from moneytrail.session import cached
 from moneytrail.sources.messages import FolderSource
 from moneytrail.storage.tables import Table
-from moneytrail.streaming.firsts import without_markers
 from moneytrail.streaming.ingest import Ingest, IngestSettings
 from moneytrail.streaming.runner import batch_label
 
@@ -34,7 +33,7 @@ class ReportingIngest(Ingest):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         started = time.time()
         with cached(batch):
-            rows, newest = without_markers(batch).agg(F.count("*"), F.max(F.unix_micros("received_time"))).first()
+            rows, newest = batch.agg(F.count("received_time"), F.max(F.unix_micros("received_time"))).first()
             super().process(batch, batch_id)
         delay = time.time() - started
 

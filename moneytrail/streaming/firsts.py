@@ -29,13 +29,8 @@ def with_first_markers(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return stream.withColumn("_is_marker", F.lit(False)).unionByName(markers, allowMissingColumns=True)
 
 
-def without_markers(batch: DataFrame) -> DataFrame:
-    """All the rows that a marked batch was made from."""
-    return batch.where(~F.col("_is_marker")).drop("_is_marker")
-
-
 def keep_firsts(batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of a marked batch that are the first of their key, or have a null in it."""
     is_marked = F.max("_is_marker").over(Window.partitionBy("delivery_id"))
     is_kept = F.greatest(is_marked, *[F.col(name).isNull() for name in key])
-    return without_markers(batch.withColumn("_is_kept", is_kept)).where("_is_kept").drop("_is_kept")
+    return batch.withColumn("_is_kept", is_kept).where("_is_kept AND NOT _is_marker").drop("_is_kept", "_is_marker")

@@ -4,10 +4,11 @@ The outputs do not commit together. Each is instead safe to repeat, so a batch t
 halfway is simply run again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,34 +16,34 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moneytrail.operators.audit import audit_entries
 from moneytrail.operators.decode import decode
-from moneytrail.operators.dedup import first_deliveries, identified
-from moneytrail.operators.enrich import check_accounts, enrich
+from moneytrail.operators.dedup import first_deliveries
+from moneytrail.operators.enrich import check_accounts, enrich, entries_for
 from moneytrail.operators.outcomes import passed
 from moneytrail.operators.paths import to_account_edges, to_paths
 from moneytrail.schemas import ACCOUNT_EDGE, AUDIT_ENTRY
-from moneytrail.session import cached
+from moneytrail.session import cached, side_by_side
 from moneytrail.sinks.graph_database import GraphDatabase
 from moneytrail.sinks.graph_store import GraphStore
-from moneytrail.sinks.quarantine import (
-    ACCOUNT_GRAPH_STAGE,
-    DECODE_STAGE,
-    ENRICH_STAGE,
-    Quarantine,
-    message_rejects,
-)
+from moneytrail.sinks.quarantine import ACCOUNT_GRAPH_STAGE, DECODE_STAGE, ENRICH_STAGE, Quarantine, message_rejects
 from moneytrail.sinks.warehouse import Warehouse
 from moneytrail.sources.exports import ExportFiles, snapshot_directory
 from moneytrail.sources.messages import MessageSource
 from moneytrail.storage.tables import Table
-from moneytrail.streaming.firsts import keep_firsts, with_first_markers
-from moneytrail.streaming.runner import DEFAULT_TRIGGER, batch_label, consume, start_stream
+from moneytrail.streaming.redeliveries import AllIds, RecentIds
+from moneytrail.streaming.runner import DEFAULT_TRIGGER, batch_label, start_stream
 
-MESSAGE_KEY: Sequence[str] = ("message_id",)
+# What the graphs and their rejects need of a transfer.
+_GRAPH_INPUT = ("delivery_id", "message_id", "payload", "nameOrig", "nameDest", "amount")
 
 
 @dataclass(frozen=True)
 class IngestSettings:
-    """What an ingest job reads and writes. Outputs that are left out are not kept."""
+    """What an ingest job reads and writes. Outputs that are left out are not kept.
+
+    Without a ``trigger`` the job works off what is there and ends. A ``strict`` job fails on input
+    that it would otherwise quarantine. Message ids are remembered for ever, or for
+    ``redelivery_horizon`` if one is given; a checkpoint stays with the choice it began with.
+    """
 
     source: MessageSource
     checkpoint: str
@@ -55,6 +56,7 @@ class IngestSettings:
     audit_log: str | None = None
     trigger: timedelta | None = DEFAULT_TRIGGER
     strict: bool = False
+    redelivery_horizon: timedelta | None = None
 
     def __post_init__(self) -> None:
         tables = [self.warehouse, self.graph, self.account_graph, self.audit_log]
@@ -69,11 +71,32 @@ class IngestSettings:
             raise ValueError("the graph needs the customer and account files")
         if self.trigger is not None and self.trigger < timedelta(0):
             raise ValueError("the trigger interval must not be negative")
+        if self.redelivery_horizon is not None and self.redelivery_horizon <= timedelta(0):
+            raise ValueError("the redelivery horizon must be positive")
         for outer, inner in permutations([folder.rstrip("/") + "/" for folder in folders], 2):
             if inner.startswith(outer):
                 raise ValueError(f"{inner} overlaps {outer}; each output needs a folder of its own")
 
 
+@dataclass(frozen=True)
+class CheckedBatch:
+    """First deliveries as each stage of the job judged them. A stage that the job lacks is None."""
+
+    decoded: DataFrame
+    enriched: DataFrame | None
+    account_checked: DataFrame | None
+
+    def transfers(self) -> DataFrame:
+        """The accepted transfers, whether or not they can enter a graph."""
+        return passed(self.decoded).drop("payload")
+
+    def rejects(self) -> DataFrame:
+        """The deliveries that cannot be decoded, or cannot enter one of the job's graphs."""
+        stages = {DECODE_STAGE: self.decoded, ENRICH_STAGE: self.enriched, ACCOUNT_GRAPH_STAGE: self.account_checked}
+        rejects = [message_rejects(rows, stage) for stage, rows in stages.items() if rows is not None]
+        return reduce(DataFrame.union, rejects)
+
+
 class Ingest:
     """One run of the job. Creating it fixes the lookups for the run and creates a missing warehouse."""
 
@@ -81,6 +104,9 @@ class Ingest:
         self.spark = spark
         self.settings = settings
         self.quarantine = Quarantine(spark, settings.rejects, settings.strict)
+        self.remembered = AllIds()
+        if settings.redelivery_horizon:
+            self.remembered = RecentIds(spark, f"{settings.checkpoint}/recent_ids", settings.redelivery_horizon)
         self.warehouse = self.graph = self.account_graph = self.audit_log = self.directory = None
         if settings.exports:
             snapshots = f"{settings.checkpoint}/lookups"
@@ -97,56 +123,56 @@ class Ingest:
 
     def start(self) -> StreamingQuery:
         """Start streaming, from the recorded progress if there is any. No message is too late."""
-        marked = with_first_markers(identified(self.settings.source.stream(self.spark)), MESSAGE_KEY)
-        return start_stream(marked, self.process, f"{self.settings.checkpoint}/stream", self.settings.trigger)
+        stream = self.remembered.plan(self.settings.source.stream(self.spark))
+        return start_stream(stream, self.process, f"{self.settings.checkpoint}/stream", self.settings.trigger)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Write one micro-batch. Rejects come first, so a strict job fails before it writes anything."""
+        """Write one micro-batch to all outputs at once. A strict job fails before it writes anything."""
         label = batch_label(batch, batch_id)
-        with cached(decode(keep_firsts(batch, MESSAGE_KEY))) as decoded:
-            consume(decoded)
-            transfers = passed(decoded)
-            self.quarantine.add(self.rejects(decoded), label)
+        with self.remembered.admit(batch, batch_id) as kept, self.check(kept) as checked:
+            writes = [partial(self.merge_into_graphs, checked, label)]
+            if self.settings.strict:
+                self.quarantine.add(checked.rejects())
+            else:
+                writes.append(partial(self.quarantine.add, checked.rejects(), label))
             if self.warehouse:
-                self.warehouse.append(transfers, label)
+                writes.append(partial(self.warehouse.append, checked.transfers(), label))
             if self.audit_log:
-                self.audit_log.append(audit_entries(transfers), label)
-            self.merge_into_graphs(transfers.drop("payload"), label)
-
-    def rejects(self, decoded: DataFrame) -> DataFrame:
-        """The deliveries that cannot be decoded, or cannot enter one of this job's graphs."""
-        checked = {DECODE_STAGE: decoded}
-        if self.directory is not None:
-            checked[ENRICH_STAGE] = enrich(passed(decoded), self.directory)
-        if self.account_graph:
-            checked[ACCOUNT_GRAPH_STAGE] = check_accounts(passed(decoded))
-        return reduce(DataFrame.union, [message_rejects(rows, stage) for stage, rows in checked.items()])
-
-    def merge_into_graphs(self, transfers: DataFrame, label: str | None = None) -> None:
-        """Merge transfers into each configured graph.
+                writes.append(partial(self.audit_log.append, audit_entries(checked.transfers()), label))
+            side_by_side(batch.sparkSession, *writes)
+
+    @contextmanager
+    def check(self, deliveries: DataFrame) -> Iterator[CheckedBatch]:
+        """Decode first deliveries and look them up, once for all outputs."""
+        with ExitStack() as caches:
+            decoded = caches.enter_context(cached(decode(deliveries)))
+            transfers = passed(decoded).select(*_GRAPH_INPUT)
+            enriched = None
+            if self.directory is not None:
+                enriched = caches.enter_context(cached(enrich(transfers, entries_for(transfers, self.directory))))
+            yield CheckedBatch(decoded, enriched, check_accounts(transfers) if self.account_graph else None)
+
+    def merge_into_graphs(self, checked: CheckedBatch, label: str | None = None) -> None:
+        """Merge a batch into each configured graph.
 
         The database gets every path and not only those new to the table, or a stop between the
         two writes would lose them.
         """
-        if self.directory is not None:
-            paths = to_paths(enrich(transfers, self.directory))
-            if self.graph:
-                self.graph.merge(paths, label)
-            if self.settings.graph_database:
-                self.settings.graph_database.merge(paths)
+        if self.graph:
+            self.graph.merge(to_paths(checked.enriched), label)
+        if self.settings.graph_database:
+            self.settings.graph_database.merge(to_paths(checked.enriched))
         if self.account_graph:
-            self.account_graph.merge(to_account_edges(check_accounts(transfers)), label)
+            self.account_graph.merge(to_account_edges(checked.account_checked), label)
 
     def backfill(self) -> DataFrame | None:
         """Read all retained messages as one batch and add to each output only what it lacks.
 
         Returns the rows appended to the warehouse, if there is one. A second backfill adds nothing.
         """
-        with cached(decode(first_deliveries(self.settings.source.batch(self.spark)))) as decoded:
-            consume(decoded)
-            transfers = passed(decoded).drop("payload")
-            self.quarantine.add(self.rejects(decoded).exceptAll(self.quarantine.table.read()))
+        with self.check(first_deliveries(self.settings.source.batch(self.spark))) as checked:
+            self.quarantine.add(checked.rejects().exceptAll(self.quarantine.table.read()))
             if self.audit_log:
-                self.audit_log.append(audit_entries(transfers).exceptAll(self.audit_log.read()))
-            self.merge_into_graphs(transfers)
-            return self.warehouse.append_missing(transfers) if self.warehouse else None
+                self.audit_log.append(audit_entries(checked.transfers()).exceptAll(self.audit_log.read()))
+            self.merge_into_graphs(checked)
+            return self.warehouse.append_missing(checked.transfers()) if self.warehouse else None

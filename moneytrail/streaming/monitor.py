@@ -15,15 +15,14 @@ from pyspark.sql.streaming import StreamingQuery
 from moneytrail.functions.amounts import is_positive
 from moneytrail.functions.clock import interval, micros, micros_between
 from moneytrail.operators.decode import decode
-from moneytrail.operators.dedup import identified
 from moneytrail.operators.outcomes import passed
-from moneytrail.schemas import LONG, STRING, TIMESTAMP, TRANSFER, record
+from moneytrail.schemas import DELIVERY, LONG, STRING, TIMESTAMP, TRANSFER, record
+from moneytrail.session import consume
 from moneytrail.sources.replay import Replay
 from moneytrail.storage.tables import KeyedTable, Table
 from moneytrail.streaming.carryover import CarryOver
-from moneytrail.streaming.firsts import keep_firsts, with_first_markers
-from moneytrail.streaming.ingest import MESSAGE_KEY
-from moneytrail.streaming.runner import DEFAULT_TRIGGER, NO_PAUSE, consume, running, start_stream
+from moneytrail.streaming.redeliveries import AllIds, RecentIds
+from moneytrail.streaming.runner import DEFAULT_TRIGGER, NO_PAUSE, running, start_stream
 
 # Alerts leave out transfers that took longer than this to arrive.
 MAX_ALERT_LAG = timedelta(hours=1)
@@ -76,13 +75,33 @@ class Intake(Monitor):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
+        self.remembered = AllIds()
         self.output = Table(spark, f"{folder}/deliveries", INTAKE)
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        return with_first_markers(identified(stream), MESSAGE_KEY)
+        return self.remembered.plan(stream)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.output.append(decode(keep_firsts(batch, MESSAGE_KEY)), batch_id)
+        with self.remembered.admit(batch, batch_id) as kept:
+            self.output.append(decode(kept), batch_id)
+
+
+class HorizonDedup(Monitor):
+    """Follows raw deliveries and stores, untouched, those whose id was not kept less than ``horizon`` before."""
+
+    output_mode = "append"
+
+    def __init__(self, spark: SparkSession, folder: str, horizon: timedelta = timedelta(minutes=10)):
+        super().__init__(spark, folder)
+        self.remembered = RecentIds(spark, f"{folder}/remembered", horizon)
+        self.output = Table(spark, f"{folder}/deliveries", record(DELIVERY, message_id=STRING))
+
+    def plan(self, stream: DataFrame) -> DataFrame:
+        return self.remembered.plan(stream)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        with self.remembered.admit(batch, batch_id) as kept:
+            self.output.append(kept, batch_id)
 
 
 def timely_payments(intake: DataFrame, max_lag: timedelta = MAX_ALERT_LAG) -> DataFrame:

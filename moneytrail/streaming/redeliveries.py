@@ -1,50 +1,63 @@
-"""Dropping redeliveries with bounded memory, for streams that never end."""
+"""Dropping redeliveries from a stream: remembering every message id, or only the recent ones."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moneytrail.functions.clock import micros
-from moneytrail.operators.dedup import message_id
+from moneytrail.operators.dedup import MESSAGE_KEY, identified, message_id
 from moneytrail.operators.sequences import throttle
-from moneytrail.schemas import DELIVERY, LONG, STRING, record
+from moneytrail.schemas import LONG, STRING, record
 from moneytrail.storage.scratch import Scratch
-from moneytrail.storage.tables import Table
 from moneytrail.streaming.carryover import CarryOver
-from moneytrail.streaming.monitor import Monitor
+from moneytrail.streaming.firsts import keep_firsts, with_first_markers
 
 
-class HorizonDedup(Monitor):
-    """Follows raw deliveries and drops those whose id was kept less than ``horizon`` before.
+class AllIds:
+    """Remembers every id, so a redelivery is dropped however late it comes. The state only grows."""
+
+    def plan(self, deliveries: DataFrame) -> DataFrame:
+        """The stream whose batches, in update mode, go to ``admit``."""
+        return with_first_markers(identified(deliveries), MESSAGE_KEY)
+
+    @contextmanager
+    def admit(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """The deliveries of a batch that are no redeliveries, with their ``message_id``."""
+        yield keep_firsts(batch, MESSAGE_KEY)
+
+
+class RecentIds(CarryOver):
+    """Remembers an id for ``horizon`` after it was kept, which bounds the state of an endless stream.
 
     ``dropDuplicatesWithinWatermark`` forgets ids only between batches, so its result depends on
     where they end. This one is exact in ``received_time``.
     """
 
-    output_mode = "append"
-
-    def __init__(self, spark: SparkSession, folder: str, horizon: timedelta = timedelta(minutes=10)):
-        super().__init__(spark, folder)
-        self.horizon = micros(horizon)
-        self.output = Table(spark, f"{folder}/deliveries", record(DELIVERY, message_id=STRING))
-        self.remembered = CarryOver(spark, f"{folder}/remembered", record(message_id=STRING, received=LONG))
+    def __init__(self, spark: SparkSession, path: str, horizon: timedelta):
+        super().__init__(spark, path, record(message_id=STRING, received=LONG))
+        self._horizon = micros(horizon)
 
-    def plan(self, stream: DataFrame) -> DataFrame:
-        return stream.withColumns({"message_id": message_id(), "received": F.unix_micros("received_time")})
+    def plan(self, deliveries: DataFrame) -> DataFrame:
+        """The stream whose batches go to ``admit``."""
+        return deliveries.withColumn("message_id", message_id())
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        now = batch.agg(F.max("received")).first()[0]
+    @contextmanager
+    def admit(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """The deliveries of a batch that are no redeliveries, with their ``message_id``."""
+        received = batch.select("message_id", F.unix_micros("received_time").alias("received"), "delivery_id")
+        now = received.agg(F.max("received")).first()[0]
+        is_new = F.every(F.col("delivery_id").isNotNull())
         arrivals = (
-            batch.dropna(subset="message_id")
-            .select("message_id", "received", "delivery_id")
-            .unionByName(self.remembered.before(batch_id), allowMissingColumns=True)
+            received.dropna(subset="message_id")
+            .unionByName(self.before(batch_id), allowMissingColumns=True)
             .groupBy("message_id", "received")
-            .agg(F.min("delivery_id").alias("delivery_id"), F.every(F.col("delivery_id").isNotNull()).alias("is_new"))
+            .agg(F.min("delivery_id").alias("delivery_id"), is_new.alias("is_new"))
         )
-        with Scratch(self.spark) as scratch:
-            kept = scratch.save(throttle(arrivals, "message_id", "received", self.horizon, scratch))
-            still_live = kept if now is None else kept.where(F.col("received") > now - self.horizon)
-            self.remembered.leave(still_live, batch_id)
+        with Scratch(batch.sparkSession) as scratch:
+            kept = scratch.save(throttle(arrivals, "message_id", "received", self._horizon, scratch))
+            self.leave(kept if now is None else kept.where(F.col("received") > now - self._horizon), batch_id)
             with_id = batch.join(kept.where("is_new").select("delivery_id"), "delivery_id", "left_semi")
-            self.output.append(with_id.unionByName(batch.where(F.col("message_id").isNull())), batch_id)
+            yield with_id.unionByName(batch.where(F.col("message_id").isNull()))

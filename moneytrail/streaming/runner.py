@@ -66,11 +66,6 @@ def batch_label(batch: DataFrame, batch_id: int) -> str:
     return f"{query_id}-{batch_id:010d}"
 
 
-def consume(batch: DataFrame) -> None:
-    """Compute every row of a batch. Spark commits a stream's state only once all of it has been read."""
-    batch.write.format("noop").mode("append").save()
-
-
 @contextmanager
 def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
     """Let ``query`` run for the block, work off its remaining input, and stop it in any case."""

@@ -75,6 +75,19 @@ def test_strong_components_of_a_long_cycle_and_a_chain_of_short_ones(spark):
     assert_rows(strong_components(edge_frame(spark, edges)), brute_force.strong_components(edges))
 
 
+@pytest.mark.parametrize("links_per_block", [20, 10**6], ids=["many blocks", "one block per bound"])
+def test_core_numbers_do_not_depend_on_the_blocks(spark, links_per_block):
+    edges = sparse_graph(4, edges=300)
+    assert_rows(core_numbers(edge_frame(spark, edges), links_per_block), brute_force.core_numbers(edges))
+
+
+def test_a_long_tail_on_a_ring_is_peeled_off(spark):
+    ring, tail = shuffled_names(50), [f"tail {name}" for name in shuffled_names(3_000)]
+    edges = edge_frame(spark, list(pairwise([*ring, ring[0], *tail])))
+    expected = [(vertex, 2) for vertex in ring] + [(vertex, 1) for vertex in tail]
+    assert_rows(core_numbers(edges).select("vertex", "core_number"), expected)
+
+
 @pytest.mark.usefixtures("sharded_hubs")
 class TestWithShardedHubs:
     def test_a_hub_is_spread_over_partitions_and_keeps_every_edge(self, spark):

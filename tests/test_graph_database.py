@@ -27,7 +27,9 @@ class FlakyDatabase:
         self.committed, self.statements, self.pending = [], set(), []
 
     def settings(self):
-        return GraphDatabase("bolt://db", "tester", PASSWORD, self.connect, rows_per_transaction=2, first_retry_seconds=0)
+        return GraphDatabase(
+            "bolt://db", "tester", PASSWORD, self.connect, rows_per_transaction=2, first_retry_seconds=0
+        )
 
     def connect(self, address, user, password):
         assert (address, user, password) == ("bolt://db", "tester", PASSWORD)

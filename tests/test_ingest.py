@@ -11,7 +11,7 @@ from moneytrail.sources.messages import FolderSource
 from moneytrail.storage import files
 from moneytrail.streaming.ingest import Ingest, IngestSettings
 from tests import scenario
-from tests.builders import delivery, transfer
+from tests.builders import MINUTE_MS, delivery, transfer
 from tests.compare import assert_rows
 
 
@@ -88,6 +88,18 @@ def test_a_redelivery_is_dropped_even_if_its_file_comes_out_of_order(spark, inbo
     assert run(spark, settings).warehouse.read().count() == 3
 
 
+def test_with_a_horizon_an_id_counts_as_new_once_it_is_forgotten(spark, inbox, settings):
+    forgetful = replace(settings, redelivery_horizon=timedelta(minutes=10))
+    run(spark, forgetful)
+    scenario.deliver(inbox, scenario.LATER)
+    assert_complete(run(spark, forgetful))
+
+    scenario.deliver(inbox, [delivery(12, "m1", transfer(id=77), 12 * MINUTE_MS)])
+    ingest = run(spark, forgetful)
+    assert_rows(ingest.warehouse.read().select("id"), [*scenario.WAREHOUSE_IDS, (77,)])
+    assert_rows(ingest.remembered.latest().select("message_id"), [("m1",)])
+
+
 def test_a_backfill_completes_a_stream_and_a_second_adds_nothing(spark, inbox, settings):
     run(spark, settings)
     scenario.deliver(inbox, scenario.LATER)
@@ -114,6 +126,7 @@ def test_a_strict_run_fails_before_it_writes_the_batch(spark, tmp_path, inbox, s
         ({"warehouse": None, "graph": None}, "at least one output"),
         ({"exports": None}, "customer and account files"),
         ({"trigger": timedelta(seconds=-1)}, "negative"),
+        ({"redelivery_horizon": timedelta(0)}, "positive"),
         ({"warehouse": "/lake/a", "graph": "/lake/a/b"}, "overlaps"),
     ],
 )

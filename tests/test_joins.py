@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moneytrail.operators import joins
+from moneytrail.operators.enrich import entries_for
 from moneytrail.session import configured
 from tests.compare import assert_rows
 
@@ -47,6 +48,11 @@ class TestBeyondTheBroadcastLimit:
             tasks = joins.join_lookup(facts, lookup, "key", "left").groupBy(F.spark_partition_id()).count()
             assert tasks.agg(F.max("count")).first()[0] < ROWS / 10
 
+    def test_a_large_directory_is_narrowed_to_the_accounts_of_a_batch(self, spark):
+        directory = spark.range(ROWS).selectExpr("concat('A', id) AS account")
+        batch = spark.sql("VALUES ('A1', 'A2'), ('A2', 'unknown'), (NULL, 'A3')").toDF("nameOrig", "nameDest")
+        assert_rows(entries_for(batch, directory), [("A1",), ("A2",), ("A3",)])
+
     @pytest.mark.parametrize("limit", [0, 10**6])
     def test_absent_rows_with_and_without_fingerprints(self, spark, lookup, monkeypatch, limit):
         monkeypatch.setattr(joins, "MAX_BROADCAST_FINGERPRINTS", limit)

@@ -1,7 +1,11 @@
+import csv
+import io
 from collections import Counter
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from moneytrail.operators import paths
 from moneytrail.operators.dedup import accepted_transfers
@@ -10,6 +14,7 @@ from moneytrail.plans.maintenance.jobs import path_graph_tables
 from moneytrail.plans.workspace import Workspace
 from moneytrail.schemas import PATH
 from moneytrail.sinks import repairs
+from moneytrail.sinks.bulk_files import export_bulk_files
 from moneytrail.sinks.quarantine import ENRICH_STAGE, message_rejects
 from tests.compare import assert_rows
 
@@ -38,6 +43,27 @@ def test_each_path_gives_three_edges_between_four_vertices_of_its_own(spark, wor
     assert_rows(ends, vertices.select("vertex", "entity_key"))
 
 
+def test_the_bulk_files_give_back_every_path(work, tmp_path):
+    def read(kind):
+        (header,) = (tmp_path / f"{kind}_header").glob("part-*")
+        text = "".join(part.read_bytes().decode() for part in (tmp_path / kind).glob("part-*"))
+        return list(csv.DictReader(io.StringIO(text, newline=""), header.read_text().strip().split(",")))
+
+    stored = work.data.stored_paths()
+    stored = stored.union(stored.withColumn("src_customer_name", F.lit(' "Doe, J"\\\n')))
+    export_bulk_files(stored, str(tmp_path))
+    nodes, links = {row[":ID"]: row for row in read("nodes")}, read("relationships")
+    owner = {row[":END_ID"]: nodes[row[":START_ID"]] for row in links if row[":TYPE"] == "OWNS"}
+    account, customer = itemgetter("accountNumber", "cardNumber", "expiration"), itemgetter("custId", "name")
+    transfers = [tuple(row.values()) for row in links if row[":TYPE"] == "TRANSFER_TO"]
+    found = [
+        (*customer(owner[src]), *account(nodes[src]), float(amount), *account(nodes[dst]), *customer(owner[dst]))
+        for src, dst, _, amount in transfers
+    ]
+    assert_rows(stored.distinct(), found)
+    assert len(nodes) == 4 * len(found)
+
+
 def test_a_rebuild_accounts_for_every_row_and_a_rerun_replaces_it(work):
     history, directory = work.data.history(), work.data.directory()
     work.graph.append(work.data.stored_paths())

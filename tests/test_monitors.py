@@ -11,9 +11,8 @@ from moneytrail.plans.workspace import Workspace
 from moneytrail.sources.messages import FolderSource
 from moneytrail.streaming.accounts import AccountBalances, HeavyPayees, SenderSessions
 from moneytrail.streaming.alerts import CashOutMatches, NewPayees, VelocityAlerts
-from moneytrail.streaming.monitor import Intake, replay_through
+from moneytrail.streaming.monitor import HorizonDedup, Intake, replay_through
 from moneytrail.streaming.networks import GraphComponents
-from moneytrail.streaming.redeliveries import HorizonDedup
 from moneytrail.streaming.windows import AccumulatingPanes, WindowLateness, WindowTotals
 from tests.builders import MINUTE_MS, START, START_MS, delivery, transfer
 from tests.compare import assert_matches_sql, assert_rows, run_sql

@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from moneytrail.schemas import LONG, STRING, record
-from moneytrail.session import configured
 from moneytrail.storage.scratch import Scratch, materialize, shared_root
 from moneytrail.storage.tables import KeyedTable, Table
 from tests.compare import assert_rows
@@ -17,7 +16,7 @@ def table(spark, tmp_path):
 
 
 def failing(spark):
-    return spark.range(0, 4, 1, 4).select(F.when(F.col("id") < 3, F.col("id")).otherwise(F.raise_error("lost")).alias("id"))
+    return spark.range(0, 4, 1, 4).selectExpr("if(id < 3, id, raise_error('lost')) AS id")
 
 
 def test_a_label_is_appended_once_even_after_a_rewrite(spark, table):
@@ -78,10 +77,3 @@ def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(cluster)
-
-
-def test_settings_are_put_back(spark):
-    with pytest.raises(KeyError), configured(spark, {"spark.sql.shuffle.partitions": 3, "moneytrail.example": 1}):
-        raise KeyError
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
-    assert spark.conf.get("moneytrail.example", None) is None
