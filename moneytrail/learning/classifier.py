@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moneytrail.session import shuffle_partitions
+from moneytrail.session import tasks_for
 from moneytrail.storage.scratch import Scratch
 
 # Scores that agree to this many decimals count as tied when quality is measured.
@@ -19,19 +19,21 @@ QUALITY_DECIMALS = 5
 def train_classifier(examples: DataFrame, features: Sequence[str], path: str, trees: int = 30, depth: int = 7) -> None:
     """Learn the boolean ``label`` and save the model at a new ``path``.
 
-    Rows are dealt and ordered by content, so the same rows always give the same forest. With fewer
-    than two classes there is nothing to learn, and the model gives every row the same score.
+    Equal examples become one weighted row, and rows are dealt and ordered by content, so the same
+    examples in any order give the same forest. With fewer than two classes there is nothing to
+    learn, and the model gives every row the same score.
     """
     spark = examples.sparkSession
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    weighted = examples.groupBy(*features, F.col("label").cast("double").alias("label")).count()
     with Scratch(spark) as scratch:
-        rows, rate = scratch.save_and_measure(examples.select(*features, F.col("label").cast("double")), F.avg("label"))
+        rows, (size, rate) = scratch.save_and_measure(weighted, F.struct(F.count("*"), F.avg("label")))
         if rate in (None, 0, 1):
             stages = [SQLTransformer(statement=f"SELECT *, CAST({rate or 0} AS DOUBLE) AS score FROM __THIS__")]
         else:
-            arranged = rows.repartition(shuffle_partitions(spark), *rows.columns).sortWithinPartitions(*rows.columns)
+            arranged = rows.repartition(tasks_for(spark, size), *rows.columns).sortWithinPartitions(*rows.columns)
+            assembler = VectorAssembler(inputCols=list(features), outputCol="features")
             forest = RandomForestClassifier(
-                numTrees=trees, maxDepth=depth, minInstancesPerNode=5, impurity="entropy", seed=1
+                weightCol="count", numTrees=trees, maxDepth=depth, minInstancesPerNode=5, impurity="entropy", seed=1
             )
             stages = [assembler, forest.fit(assembler.transform(arranged))]
         PipelineModel(stages).save(path)

@@ -11,8 +11,9 @@ from pyspark.sql.types import StructField
 from moneytrail.schemas import STRING, TRANSFER
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# A cast alone would also take "1d", "0x1p3" and "inf".
-_NUMBER = r"\A\s*(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|-?Infinity)\s*\z"
+# A cast alone would also take "1d", "0x1p3" and "inf". The infinity in quotes is how the JSON
+# parser hands over a number beyond the range of doubles, such as 1e400.
+_NUMBER = r'\A\s*(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|-?Infinity|"-?Infinity")\s*\z'
 
 
 def payload_text(payload: Column) -> Column:
@@ -47,18 +48,13 @@ def _last_token(name: str) -> str:
 
 
 def _typed(field: StructField) -> str:
-    """The token in the field's type; null if it is no such number.
-
-    The JSON parser hands over a number beyond the range of doubles, such as 1e400, as a quoted infinity.
-    """
+    """The token in the field's type; null if it is no such number."""
     token = field.name
     if field.dataType == STRING:
         return token
     number = f"""CASE
         WHEN {token} IS NULL OR {token} = '' THEN 0D
-        WHEN {token} RLIKE r'{_NUMBER}' THEN try_cast({token} AS DOUBLE)
-        WHEN {token} = '"Infinity"' THEN double('Infinity')
-        WHEN {token} = '"-Infinity"' THEN double('-Infinity')
+        WHEN {token} RLIKE r'{_NUMBER}' THEN try_cast(replace({token}, '"') AS DOUBLE)
     END"""
     return f"try_cast({number} AS {field.dataType.simpleString()}) AS {field.name}"
 

@@ -35,10 +35,10 @@ def join_lookup(
     """Join many ``facts`` to a ``lookup`` with few rows per key; ``how`` is inner or a left join.
 
     A lookup of checked size is broadcast. Beyond that, facts with a frequent or null key are
-    spread over several tasks by a hash of their content, which gives the same split when a lost
-    task runs again, and only the lookup rows of those keys are copied. Frequencies are counted on
-    ``frequencies_from`` where that is cheaper to read than ``facts``; they affect the balance and
-    never the result.
+    spread over several tasks, and only the lookup rows of those keys are copied. The salt hashes a
+    row with its input partition, which spreads even equal rows and is the same when a lost task
+    runs again. Frequencies are counted on ``frequencies_from`` where that is cheaper to read than
+    ``facts``; they affect the balance and never the result.
     """
     on = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
@@ -48,7 +48,8 @@ def join_lookup(
     hot = F.broadcast(_hot_keys(facts if frequencies_from is None else frequencies_from, on, tasks))
     salts = F.coalesce("_salts", F.lit(1))
     has_null_key = reduce(or_, [F.col(name).isNull() for name in on])
-    salt = F.pmod(F.xxhash64(*facts.columns), F.when(has_null_key, tasks).otherwise(salts)).cast("int")
+    lot = F.xxhash64(F.spark_partition_id(), *facts.columns)
+    salt = F.pmod(lot, F.when(has_null_key, tasks).otherwise(salts)).cast("int")
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
 
     salted = facts.join(hot, on, "left").withColumn("_salt", salt).drop("_salts")

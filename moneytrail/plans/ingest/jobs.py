@@ -112,14 +112,14 @@ def _snapshot_load(work: Workspace, export: Export) -> DataFrame:
     return take_snapshot(lines, export, work.path("lookups"), work.quarantine)
 
 
-def customer_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_snapshot_load(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Take a snapshot of the customer file: every line with its cells, and the reason if it is refused."""
-    return _snapshot_load(Workspace(spark, data_dir), CUSTOMERS)
+    return _snapshot_load(Workspace(spark, data_dir, strict), CUSTOMERS)
 
 
-def account_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_snapshot_load(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Take a snapshot of the account file: every line with its cells, and the reason if it is refused."""
-    return _snapshot_load(Workspace(spark, data_dir), ACCOUNTS)
+    return _snapshot_load(Workspace(spark, data_dir, strict), ACCOUNTS)
 
 
 def warehouse_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,9 +173,9 @@ def warehouse_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return Ingest(spark, work.ingest_settings(_retained_topic(work), warehouse=work.warehouse.path)).backfill()
 
 
-def reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_quarantine(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Every lookup line and message that the ingest refuses, with stage, reason and raw content."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, strict)
     settings = work.ingest_settings(_retained_topic(work), exports=work.export_files(), graph=work.graph.path)
     with Ingest(spark, settings).check(first_deliveries(work.data.deliveries())) as checked:
         work.quarantine.add(checked.rejects())

@@ -25,15 +25,18 @@ LINE_SEPARATOR = "\n"
 
 
 class Workspace:
-    """The inputs and outputs of one run over the dataset in ``data_dir``, which is only read."""
+    """The inputs and outputs of one run over the dataset in ``data_dir``, which is only read.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    A ``strict`` run fails on the first input that it would otherwise quarantine.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, strict: bool = False):
         self.spark = spark
         self.data = Dataset(spark, data_dir)
         self._folder = new_folder(spark, "run")
         self.warehouse = Warehouse(spark, self.path("warehouse"))
         self.graph = GraphStore(spark, self.path("graph"))
-        self.quarantine = Quarantine(spark, self.path("rejects"))
+        self.quarantine = Quarantine(spark, self.path("rejects"), strict)
 
     def path(self, name: str) -> str:
         """A place inside the workspace."""

@@ -56,7 +56,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     A lost executor's share is recomputed from the lineage.
     """
     try:
-        consume(rows.persist())
+        # Otherwise a cache has one task per shuffle partition, however little it holds.
+        with configured(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+            consume(rows.persist())
         yield rows
     finally:
         rows.unpersist()
@@ -79,11 +81,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def sized_for(spark: SparkSession, rows: int, rows_per_task: int = 1_000_000) -> dict[str, object]:
-    """Settings that narrow shuffles to what ``rows`` need, keeping every core busy.
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int = 1_000_000) -> int:
+    """How many tasks ``rows`` need, keeping every core busy. The session's shuffle width is the upper limit."""
+    return min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, rows // rows_per_task))
+
+
+def sized_for(spark: SparkSession, rows: int) -> dict[str, object]:
+    """Settings that narrow shuffles to what ``rows`` need.
 
     Adaptive execution does this by itself, except for streaming state and for the fixed
-    partitioning of a graph loop. The session's own setting stays the upper limit.
+    partitioning of a graph loop.
     """
-    needed = max(spark.sparkContext.defaultParallelism, rows // rows_per_task)
-    return {"spark.sql.shuffle.partitions": min(shuffle_partitions(spark), needed)}
+    return {"spark.sql.shuffle.partitions": tasks_for(spark, rows)}

@@ -1,5 +1,7 @@
 """Starting and stopping streaming queries."""
 
+import logging
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import timedelta
@@ -10,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from moneytrail.functions.clock import interval
 from moneytrail.session import configured
 
+log = logging.getLogger(__name__)
+
 DEFAULT_TRIGGER = timedelta(milliseconds=500)
 # Start each batch as soon as there is input.
 NO_PAUSE = timedelta(0)
@@ -23,10 +27,7 @@ _STATE_DEFAULTS = {
 }
 # A stateful stream turns adaptive execution off, but the batch jobs in its handler need it to
 # split skewed joins and to avoid writing one tiny file per shuffle partition.
-_HANDLER_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-}
+_HANDLER_SETTINGS = {"spark.sql.adaptive.enabled": "true"}
 
 
 def schedule(trigger: timedelta | None) -> dict[str, object]:
@@ -51,8 +52,10 @@ def start_stream(
             settings.set(key, value)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        started = time.monotonic()
         with configured(batch.sparkSession, _HANDLER_SETTINGS):
             handler(batch, batch_id)
+        log.info("wrote batch %d of %s in %.1f s", batch_id, checkpoint, time.monotonic() - started)
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     return writer.trigger(**schedule(trigger)).foreachBatch(handle).start()

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from moneytrail.operators import joins
 from moneytrail.operators.enrich import entries_for
-from moneytrail.session import configured
+from moneytrail.session import cached, configured
 from tests.compare import assert_rows
 
 ROWS = 12_000
@@ -48,6 +48,13 @@ class TestBeyondTheBroadcastLimit:
             tasks = joins.join_lookup(facts, lookup, "key", "left").groupBy(F.spark_partition_id()).count()
             assert tasks.agg(F.max("count")).first()[0] < ROWS / 10
 
+    def test_copies_of_one_row_are_spread_too(self, spark, lookup):
+        copies = spark.range(0, ROWS, 1, 16).selectExpr("7L AS key")
+        with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": 32}):
+            with cached(copies):
+                tasks = joins.join_lookup(copies, lookup, "key").groupBy(F.spark_partition_id()).count()
+                assert tasks.agg(F.max("count")).first()[0] < ROWS / 3
+
     def test_a_large_directory_is_narrowed_to_the_accounts_of_a_batch(self, spark):
         directory = spark.range(ROWS).selectExpr("concat('A', id) AS account")
         batch = spark.sql("VALUES ('A1', 'A2'), ('A2', 'unknown'), (NULL, 'A3')").toDF("nameOrig", "nameDest")
