@@ -25,6 +25,7 @@ from moneytrail.storage.scratch import new_folder
 from moneytrail.streaming.accounts import AccountBalances, HeavyPayees, SenderSessions
 from moneytrail.streaming.alerts import CashOutMatches, NewPayees, VelocityAlerts
 from moneytrail.streaming.archive import start_archive
+from moneytrail.streaming.firings import ReportingIngest
 from moneytrail.streaming.ingest import Ingest, IngestSettings
 from moneytrail.streaming.monitor import Intake, Monitor
 from moneytrail.streaming.runner import DEFAULT_TRIGGER
@@ -49,8 +50,9 @@ MONITORS = {
 
 def ingest(args: Arguments) -> None:
     """Stream messages into the warehouse, the graph and the other outputs."""
-    settings = _ingest_settings(args)
-    Ingest(build_session(), settings).start().awaitTermination()
+    settings, spark = _ingest_settings(args), build_session()
+    job = ReportingIngest(spark, settings, args.firings) if args.firings else Ingest(spark, settings)
+    job.start().awaitTermination()
 
 
 def backfill(args: Arguments) -> None:
@@ -243,6 +245,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument(
         "--redelivery-minutes", dest="redelivery_horizon", type=_minutes, metavar="N", help="forget older message ids"
     )
+    sub.add_argument("--firings", metavar="PATH", help="a table of each batch's rows, delay and backlog")
 
     _add_ingest_options(command(backfill, "checkpoint", "rejects"))
 

@@ -25,8 +25,13 @@ def positive_part(amount: Column) -> Column:
 
 
 def cents(amount: Column) -> Column:
-    """Whole cents, halves up, taken from the decimal form so that 1.005 gives 101."""
-    return (amount.try_cast("decimal(15,2)") * 100).cast("long")
+    """Whole cents, halves up, taken from the decimal form so that 1.005 gives 101.
+
+    Nearly all amounts are whole cents already and skip the costly decimal conversion.
+    """
+    nearest = F.rint(amount * 100)
+    is_whole = (F.abs(amount) <= CENTS_RANGE[1]) & (nearest / 100 == amount)
+    return F.when(is_whole, nearest.cast("long")).otherwise((amount.try_cast("decimal(15,2)") * 100).cast("long"))
 
 
 def graph_amount(amount: Column) -> Column:

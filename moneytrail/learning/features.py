@@ -12,12 +12,11 @@ from moneytrail.operators.enrich import attach_ends, with_ends
 from moneytrail.operators.selections import both_sides
 
 COMMON_TYPES = ("TRANSFER", "CASH_OUT", "PAYMENT", "CASH_IN", "DEBIT")
-_RESOLUTION = 10_000
 
 
-def steady_sum(value: Column) -> Column:
-    """A sum of small numbers, to four decimals, that is the same in any order of rows."""
-    return F.zeroifnull(F.sum(F.rint(value * _RESOLUTION).cast("long"))) / _RESOLUTION
+def steady_sum(value: Column, decimals: int = 4) -> Column:
+    """A sum of small numbers, each rounded to ``decimals``, that is the same in any order of rows."""
+    return F.zeroifnull(F.sum(F.rint(value * 10**decimals).cast("long"))) / 10**decimals
 
 
 def transfer_kind() -> Column:

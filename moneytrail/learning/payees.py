@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from moneytrail.functions.clock import floor_div
 from moneytrail.graph.adjacency import reverse
 from moneytrail.graph.communities import damped_labels
+from moneytrail.learning.features import steady_sum
 from moneytrail.operators.joins import join_lookup
 from moneytrail.operators.sequences import rank_by_count
 from moneytrail.storage.scratch import Scratch, materialize
@@ -37,7 +38,7 @@ def predict_payees(known: DataFrame, count: int = 10) -> DataFrame:
         return materialize(
             evidence.where("src != dst")
             .groupBy("src", "dst")
-            .agg(F.sum(F.col("evidence").cast("decimal(18,15)")).cast("double").alias("score"))
+            .agg(steady_sum(F.col("evidence"), decimals=15).alias("score"))
             .join(known, ["src", "dst"], "left_anti")
             .withColumn("candidate_rank", rank)
             .where(F.col("candidate_rank") <= count)
