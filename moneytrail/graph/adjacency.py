@@ -10,6 +10,8 @@ from moneytrail.session import cached, configured, shuffle_partitions, sized_for
 from moneytrail.storage.scratch import Scratch
 
 MIN_EDGES_PER_SHARD = 50_000
+# A step's result is already partitioned for the next, so a loop saves its state only now and then.
+STEPS_PER_SAVE = 4
 
 
 def reverse(edges: DataFrame) -> DataFrame:

@@ -10,11 +10,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moneytrail.graph.adjacency import adjacency, vertices_of
+from moneytrail.graph.adjacency import STEPS_PER_SAVE, adjacency, vertices_of
 from moneytrail.operators.joins import join_lookup
 from moneytrail.storage.scratch import Scratch, materialize
 
-STEPS_PER_SAVE = 4
 _LABELS = ("ancestor", "descendant")
 
 

@@ -1,11 +1,9 @@
 """Searches outward from a set of vertices: fewest hops, earliest arrival, and estimated reach."""
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moneytrail.graph.adjacency import adjacency, reverse, vertices_of
+from moneytrail.graph.adjacency import STEPS_PER_SAVE, adjacency, reverse, vertices_of
 from moneytrail.storage.scratch import Scratch, materialize
 
 # 2**11 registers per sketch give a standard error of 2.3%.
@@ -19,9 +17,8 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """
     start = sources.toDF("vertex").distinct()
     start = start.selectExpr("vertex", "0 AS hops", "vertex AS nearest_source", "CAST(NULL AS STRING) AS via")
-    return _relax(
-        edges, start, lambda sent: sent.selectExpr("dst AS vertex", "hops + 1 AS hops", "nearest_source", "src AS via")
-    )
+    offer = {"hops": F.col("hops") + 1, "nearest_source": F.col("nearest_source"), "via": F.col("src")}
+    return _relax(edges, start, offer, is_open=F.lit(True))
 
 
 def earliest_arrivals(edges: DataFrame, starts: DataFrame) -> DataFrame:
@@ -30,24 +27,29 @@ def earliest_arrivals(edges: DataFrame, starts: DataFrame) -> DataFrame:
     ``starts`` are rows of ``vertex`` and ``arrival``.
     """
     start = starts.groupBy("vertex").agg(F.min("arrival").alias("arrival"))
-    return _relax(
-        edges, start, lambda sent: sent.where("time >= arrival").selectExpr("dst AS vertex", "time AS arrival")
-    )
+    return _relax(edges, start, {"arrival": F.col("time")}, is_open=F.col("time") >= F.col("arrival"))
 
 
-def _relax(edges: DataFrame, start: DataFrame, offers: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Let every vertex keep its smallest offer, by column order, until none improves.
+def _relax(edges: DataFrame, start: DataFrame, offer: dict[str, Column], is_open: Column) -> DataFrame:
+    """Let every vertex keep the smallest values it is offered, by column order, until none improves.
 
-    Only vertices that have just improved make ``offers`` along their edges.
+    A vertex that has just improved makes an ``offer`` along each of its edges that ``is_open``. It
+    keeps its own values by way of a loop, so that several steps form one plan.
     """
-    values = [name for name in start.columns if name != "vertex"]
-    with Scratch(edges.sparkSession) as scratch, adjacency(scratch.save(edges), scratch) as graph:
+    is_loop = F.col("is_loop").isNotNull()
+    values = [F.when(is_loop, F.col(name)).otherwise(offered).alias(name) for name, offered in offer.items()]
+    best = F.min(F.struct(*values, (~is_loop).alias("is_new"))).alias("best")
+    with Scratch(edges.sparkSession) as scratch:
+        edges = scratch.save(edges)
         state, improved = scratch.save_and_count(start.withColumn("is_new", F.lit(True)))
-        while improved:
-            offered = offers(graph.send(state.where("is_new"))).withColumn("is_new", F.lit(True))
-            candidates = state.withColumn("is_new", F.lit(False)).unionByName(offered)
-            best = candidates.groupBy("vertex").agg(F.min(F.struct(*values, "is_new")).alias("best"))
-            state, improved = scratch.save_and_measure(best.select("vertex", "best.*"), F.count_if("is_new"))
+        reachable = state.select("vertex").union(edges.select("dst")).distinct()
+        loops = reachable.selectExpr("vertex AS src", "vertex AS dst", "true AS is_loop")
+        with adjacency(edges.unionByName(scratch.save(loops), allowMissingColumns=True), scratch) as graph:
+            while improved:
+                for _ in range(STEPS_PER_SAVE):
+                    sent = graph.send(state).where(is_loop | (F.col("is_new") & is_open))
+                    state = sent.groupBy(F.col("dst").alias("vertex")).agg(best).select("vertex", "best.*")
+                state, improved = scratch.save_and_measure(state, F.count_if("is_new"))
         return materialize(state.drop("is_new"))
 
 
