@@ -4,17 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moneytrail.session import tasks_for
 from moneytrail.storage.scratch import Scratch
 
-# Scores that agree to this many decimals count as tied when quality is measured.
-QUALITY_DECIMALS = 5
-
 
 def train_classifier(examples: DataFrame, features: Sequence[str], path: str, trees: int = 30, depth: int = 7) -> None:
     """Learn the boolean ``label`` and save the model at a new ``path``.
@@ -53,16 +51,8 @@ class Classifier:
 
 
 def score_quality(scored: DataFrame) -> DataFrame:
-    """One row: how many ``examples`` and ``positives`` there are, and the area under the ROC curve.
-
-    Rows are counted per rounded score first, which bounds the ordered pass at 100,001 rows.
-    """
-    classes = scored.groupBy(F.round("score", QUALITY_DECIMALS).alias("score")).agg(
-        F.count_if("label").alias("positives"), F.count_if(~F.col("label")).alias("negatives")
-    )
-    beaten = F.sum("negatives").over(Window.orderBy("score")) - F.col("negatives") / 2
-    return classes.withColumn("beaten", beaten).selectExpr(
-        "coalesce(sum(positives + negatives), 0) AS examples",
-        "coalesce(sum(positives), 0) AS positives",
-        "try_divide(sum(positives * beaten), double(sum(positives)) * sum(negatives)) AS area_under_roc",
-    )
+    """One row: the ``examples``, the ``positives``, and the area under the ROC curve if both classes occur."""
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
+    area = evaluator.evaluate(scored.select("score", F.col("label").cast("double")))
+    counts = scored.agg(F.count("*").alias("examples"), F.count_if("label").alias("positives"))
+    return counts.withColumn("area_under_roc", F.when(F.col("positives").between(1, F.col("examples") - 1), area))

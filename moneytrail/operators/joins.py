@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moneytrail.session import shuffle_partitions
@@ -63,8 +63,9 @@ def _hot_keys(rows: DataFrame, on: list[str], tasks: int) -> DataFrame:
     No salt gets more than one task's share of the rows, and a key that needs only one is not copied.
     """
     top = rows.groupBy(*on).agg(F.count("*").alias("_rows")).orderBy(F.desc("_rows"), *on).limit(HOT_KEYS)
-    share = F.col("_rows") / F.sum("_rows").over(Window.partitionBy())
-    return top.select(*on, F.ceil(share * tasks).cast("int").alias("_salts"))
+    listed = top.agg(F.collect_list(F.struct("*")).alias("_keys"), F.sum("_rows").alias("_total"))
+    salts = F.ceil(F.col("_rows") / F.col("_total") * tasks).cast("int")
+    return listed.select(F.inline("_keys"), "_total").select(*on, salts.alias("_salts"))
 
 
 def possible_matches(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -20,12 +20,24 @@ DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, object] | None = None) -> SparkSession:
-    """A session with the library's defaults. Leave ``master`` unset under ``spark-submit``."""
+    """A session with the library's defaults. Leave ``master`` unset under ``spark-submit``.
+
+    Unless told otherwise, a local session has one shuffle partition, and so one state store, per core.
+    """
     builder = SparkSession.builder.appName("moneytrail").config(map={**DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager
@@ -78,7 +90,7 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle has in this session."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 def tasks_for(spark: SparkSession, rows: int, rows_per_task: int = 1_000_000) -> int:
@@ -92,4 +104,4 @@ def sized_for(spark: SparkSession, rows: int) -> dict[str, object]:
     Adaptive execution does this by itself, except for streaming state and for the fixed
     partitioning of a graph loop.
     """
-    return {"spark.sql.shuffle.partitions": tasks_for(spark, rows)}
+    return {_SHUFFLE_PARTITIONS: tasks_for(spark, rows)}

@@ -80,7 +80,7 @@ class IngestSettings:
 
 @dataclass(frozen=True)
 class CheckedBatch:
-    """First deliveries as each stage of the job judged them. A stage that the job lacks is None."""
+    """First deliveries as each stage of the job checked them. A stage that the job lacks is None."""
 
     decoded: DataFrame
     enriched: DataFrame | None

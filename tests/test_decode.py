@@ -1,6 +1,5 @@
 """The damaged payloads here are made up for the tests."""
 
-import json
 import math
 
 from hypothesis import given, settings
