@@ -121,7 +121,10 @@ def compact_graph(args: Arguments) -> None:
 
 
 def jobs(args: Arguments) -> None:
-    """List the ready-made jobs."""
+    """List the ready-made jobs, or describe one."""
+    if args.job:
+        print(inspect.getdoc(all_jobs()[args.job]))
+        return
     for name, job in all_jobs().items():
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
 
@@ -267,7 +270,7 @@ def _parser() -> argparse.ArgumentParser:
     command(rebuild_graph, "customers", "accounts", "graph", "rejects", "warehouse")
     command(compact, "warehouse")
     command(compact_graph, "graph")
-    command(jobs)
+    command(jobs).add_argument("job", nargs="?", choices=all_jobs(), metavar="JOB")
     sub = command(run, "data")
     sub.add_argument("job", choices=all_jobs(), metavar="JOB")
     sub.add_argument("--output", metavar="PATH")

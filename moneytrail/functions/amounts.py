@@ -65,7 +65,7 @@ def _shortest_whole(amount: Column) -> Column:
     """For doubles from 2**53 to 2**63, round the exact integer; Java's digits are rounded once already."""
     whole = F.when(F.abs(amount) >= 2.0**53, amount.try_cast("long").cast("decimal(20,0)"))
     digits = _first_exact([F.bround(whole, -places).cast("string") for places in (4, 3, 2, 1, 0)], amount)
-    exponent = F.length(F.ltrim(digits, F.lit("-"))) - 1
+    exponent = F.length(F.replace(digits, F.lit("-"))) - 1
     return F.concat(F.regexp_replace(digits, r"\A-?\d", "$0."), F.lit("e"), exponent.cast("string"))
 
 

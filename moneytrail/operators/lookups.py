@@ -55,7 +55,7 @@ def _split(lines: DataFrame, export: Export) -> DataFrame:
     """Each line with its cells by name, all null if the line is too short."""
     positions = {name: index for index, name in enumerate(export.columns)} | dict(export.optional_cells)
     is_complete = F.size("_cells") >= len(export.columns)
-    return lines.select("line", F.split(F.rtrim("line", F.lit(",")), ",").alias("_cells")).select(
+    return lines.selectExpr("line", "split(trim(TRAILING ',' FROM line), ',') AS _cells").select(
         "line", *[F.when(is_complete, F.get("_cells", index)).alias(name) for name, index in positions.items()]
     )
 

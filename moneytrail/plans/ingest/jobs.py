@@ -42,13 +42,21 @@ def _retained_topic(work: Workspace) -> FolderSource:
 
 
 def transfer_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which customer sent how much to which customer through which accounts, straight from the messages."""
+    """Which customer sent how much to which customer through which accounts, straight from the messages.
+
+    This is the graph as a batch query, with nothing stored. ``transfers`` counts the equal payments
+    that one path stands for.
+    """
     data = Dataset(spark, data_dir)
     return expected_paths(accepted_transfers(data.deliveries()), data.directory())
 
 
 def transfer_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the messages into a new warehouse and graph; give each warehouse row its owners in the graph."""
+    """Stream the messages into a new warehouse and graph; give each warehouse row its owners in the graph.
+
+    This is the production job from end to end. The owners are read back from the stored graph, so they
+    are null where a transfer was kept out of it.
+    """
     work = Workspace(spark, data_dir)
     replay = work.replay()
     run_ingest(Ingest(spark, _whole_job(work, replay.source, DEFAULT_TRIGGER)), replay)
@@ -72,7 +80,11 @@ class _StoppingIngest(Ingest):
 
 
 def transfer_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the ingest between its two writes, restart it twice, and count what its three outputs hold."""
+    """Stop the ingest between its two writes, restart it twice, and count what its three outputs hold.
+
+    The outputs do not commit together, so this drill shows that recovery leaves what an undisturbed run
+    would. Warehouse and graph are counted per paying account, rejects per reason.
+    """
     work = Workspace(spark, data_dir)
     replay = work.replay(min_batches=3)
     settings = _whole_job(work, replay.source)
@@ -95,7 +107,11 @@ def transfer_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restart_with_new_exports(spark: SparkSession, data_dir: str, restart_at: datetime = NEW_EXPORTS_FROM) -> DataFrame:
-    """The graph after the lookup files are replaced under a running ingest, which sees them only once restarted."""
+    """The graph after the lookup files are replaced under a running ingest, which sees them only once restarted.
+
+    An export may land at any moment, and a run must not mix two of them. Stored paths are left as they
+    are, so a payment under a new name or card becomes a second path.
+    """
     work = Workspace(spark, data_dir)
     replay = work.replay(cuts=[restart_at - timedelta(days=1), restart_at])
     settings = _whole_job(work, replay.source)
@@ -113,17 +129,28 @@ def _snapshot_load(work: Workspace, export: Export) -> DataFrame:
 
 
 def customer_snapshot_load(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Take a snapshot of the customer file: every line with its cells, and the reason if it is refused."""
+    """Take a snapshot of the customer file: every line with its cells, and the reason if it is refused.
+
+    Only lines with an id of their own and a name cell enter the lookup, so a join can never multiply
+    transfers.
+    """
     return _snapshot_load(Workspace(spark, data_dir, strict), CUSTOMERS)
 
 
 def account_snapshot_load(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Take a snapshot of the account file: every line with its cells, and the reason if it is refused."""
+    """Take a snapshot of the account file: every line with its cells, and the reason if it is refused.
+
+    Only lines with four cells and a number of their own enter the lookup. The owner need not be known.
+    """
     return _snapshot_load(Workspace(spark, data_dir, strict), ACCOUNTS)
 
 
 def warehouse_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse after one run has loaded the history and another has streamed the messages in."""
+    """The warehouse after one run has loaded the history and another has streamed the messages in.
+
+    Runs are independent: a new one neither hides nor merges with earlier rows, even where they are
+    equal.
+    """
     work = Workspace(spark, data_dir)
     work.warehouse.create_if_missing()
     work.warehouse.append(work.data.history())
@@ -133,7 +160,11 @@ def warehouse_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def graph_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the messages into the existing graph; each path with its stored copies and whether it is new."""
+    """Stream the messages into the existing graph; each path with its stored copies and whether it is new.
+
+    A path is added only if no stored one equals it in all eleven values. Copies that earlier runs left
+    stay.
+    """
     work = Workspace(spark, data_dir)
     work.graph.append(work.data.stored_paths())
     replay = work.replay()
@@ -150,7 +181,11 @@ def graph_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def graph_database_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every path to a stand-in database that loses transactions; the paths that were committed."""
+    """Write every path to a stand-in database that loses transactions; the paths that were committed.
+
+    A lost transaction is sent again, so every path is committed at least once. Values travel as
+    parameters.
+    """
     work = Workspace(spark, data_dir)
     address = files.make_folder(spark, work.path("journal"))
     database = GraphDatabase(
@@ -167,14 +202,22 @@ def graph_database_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the retained topic as one batch; the rows that the warehouse lacked and now has."""
+    """Replay the retained topic as one batch; the rows that the warehouse lacked and now has.
+
+    For use after an outage. Rows match only in all twelve values, and are matched copy for copy, since
+    ids are not unique.
+    """
     work = Workspace(spark, data_dir)
     work.warehouse.append(work.data.history())
     return Ingest(spark, work.ingest_settings(_retained_topic(work), warehouse=work.warehouse.path)).backfill()
 
 
 def reject_quarantine(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Every lookup line and message that the ingest refuses, with stage, reason and raw content."""
+    """Every lookup line and message that the ingest refuses, with stage, reason and raw content.
+
+    Bad input is set aside so that it cannot hold up the rest, and is kept whole so that it can be
+    mended and tried again.
+    """
     work = Workspace(spark, data_dir, strict)
     settings = work.ingest_settings(_retained_topic(work), exports=work.export_files(), graph=work.graph.path)
     with Ingest(spark, settings).check(first_deliveries(work.data.deliveries())) as checked:
@@ -183,7 +226,11 @@ def reject_quarantine(spark: SparkSession, data_dir: str, strict: bool = False)
 
 
 def message_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the raw stream in hourly folders, with one restart on the way; an index of the archive."""
+    """Archive the raw stream in hourly folders, with one restart on the way; an index of the archive.
+
+    The archive outlasts the topic's retention. It keeps redeliveries and unreadable payloads, so a
+    replay sees what the stream saw.
+    """
     work = Workspace(spark, data_dir)
     replay = work.replay()
     deliveries = replay.source.stream(spark)
@@ -203,7 +250,11 @@ def message_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deliveries that remain when the stream drops every repeat of a message id."""
+    """The deliveries that remain when the stream drops every repeat of a message id.
+
+    The broker delivers at least once. The first delivery in receipt order is kept, whatever its
+    payload, and so is every delivery without an id.
+    """
     work = Workspace(spark, data_dir)
     intake = Intake(spark, work.path("intake"))
     replay_through(work.replay(), intake)
@@ -216,19 +267,28 @@ def dedup_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivery's twelve typed fields, or the reason why its payload is refused."""
+    """Every delivery's twelve typed fields, or the reason why its payload is refused.
+
+    Redeliveries are included, which makes this the place to see what producers really send.
+    """
     return decode(Dataset(spark, data_dir).deliveries()).select("delivery_id", "reason", *TRANSFER.names)
 
 
 def enrich_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every accepted transfer with card and owner at both ends, or the reason why it yields no path."""
+    """Every accepted transfer with card and owner at both ends, or the reason why it yields no path.
+
+    Each end is looked up on its own, so a refused transfer still shows all that is known about it.
+    """
     data = Dataset(spark, data_dir)
     transfers = accepted_transfers(data.deliveries()).select("delivery_id", "id", "nameOrig", "nameDest", "amount")
     return enrich(transfers, data.directory()).select("delivery_id", F.col("id").cast("long"), *PATH.names, "reason")
 
 
 def account_graph_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the messages into the account-only graph, which needs no lookups."""
+    """Stream the messages into the account-only graph, which needs no lookups.
+
+    It also holds the transfers between accounts that no export knows. Equal edges are stored once.
+    """
     work = Workspace(spark, data_dir)
     replay = work.replay()
     ingest = Ingest(spark, work.ingest_settings(replay.source, account_graph=work.path("account_graph")))
@@ -237,20 +297,30 @@ def account_graph_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def path_statement_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export one Cypher merge of the whole path per transfer; the lines of the script."""
+    """Export one Cypher merge of the whole path per transfer; the lines of the script.
+
+    For a graph database that the cluster cannot reach. Values are escaped, so a name cannot alter its
+    statement.
+    """
     work = Workspace(spark, data_dir)
     transfers = accepted_transfers(work.data.deliveries())
     return export_path_statements(transfers, work.data.directory(), work.path("statements"), work.quarantine)
 
 
 def account_statement_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export one Cypher merge from account to account per transfer; the lines of the script."""
+    """Export one Cypher merge from account to account per transfer; the lines of the script.
+
+    Needs no lookups. Transfers without both accounts or without a finite amount are quarantined.
+    """
     work = Workspace(spark, data_dir)
     transfers = accepted_transfers(work.data.deliveries())
     return export_account_statements(transfers, work.path("statements"), work.quarantine)
 
 
 def transfer_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the audit table, which ties each message to its transfer in a readable sentence."""
+    """Write the audit table, which ties each message to its transfer in a readable sentence.
+
+    It answers "what became of this message?" with a query instead of a search through executor logs.
+    """
     work = Workspace(spark, data_dir)
     return store(audit_entries(accepted_transfers(work.data.deliveries())), work.path("audit_log"))

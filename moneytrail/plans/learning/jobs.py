@@ -31,7 +31,11 @@ def _report(work: Workspace, quality: DataFrame) -> None:
 
 
 def fraud_classifier(spark: SparkSession, data_dir: str, last_step: int = THREE_WEEKS) -> DataFrame:
-    """Learn from the first three weeks of transfers, and give each later one a fraud probability."""
+    """Learn from the first three weeks of transfers, and give each later one a fraud probability.
+
+    The split is by time, as in real use. The model sees neither ids nor the producer's alarm, and is
+    reloaded from storage to score.
+    """
     work = Workspace(spark, data_dir)
     transfers = dated(payments(work.data.history()))
     train_fraud_model(transfers.where(F.col("step_no") <= last_step), work.path("model"))
@@ -42,7 +46,10 @@ def fraud_classifier(spark: SparkSession, data_dir: str, last_step: int = THREE_
 
 
 def stream_fraud_scoring(spark: SparkSession, data_dir: str, last_step: int = LAST_STEP_BEFORE_TOPIC) -> DataFrame:
-    """Learn from the warehouse up to where the topic begins, and score each transfer on the stream."""
+    """Learn from the warehouse up to where the topic begins, and score each transfer on the stream.
+
+    A score depends on the saved model and that one transfer, so batches and restarts cannot change it.
+    """
     work = Workspace(spark, data_dir)
     examples = dated(work.data.history()).where(is_positive(F.col("amount")) & (F.col("step_no") <= last_step))
     train_fraud_model(examples, work.path("model"))
@@ -50,7 +57,11 @@ def stream_fraud_scoring(spark: SparkSession, data_dir: str, last_step: int = LA
 
 
 def mule_account_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's probability of receiving fraudulent money; numbers ending in 0, 1 or 2 are held out."""
+    """Each account's probability of receiving fraudulent money; numbers ending in 0, 1 or 2 are held out.
+
+    The model sees behaviour and partners but no fraud flags, so it can point to mules that nobody has
+    reported.
+    """
     work = Workspace(spark, data_dir)
     held_out = F.right("account", F.lit(1)).isin(*HELD_OUT_ENDINGS)
     scores = store(score_mules(payments(work.data.history()), held_out, work.path("model")), work.path("scores"))
@@ -59,19 +70,31 @@ def mule_account_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transfer_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each transfer is, learned without any labels."""
+    """How unusual each transfer is, learned without any labels.
+
+    It surfaces kinds of fraud that no classifier was taught. ``isFraud`` is returned only to assess the
+    scores.
+    """
     return anomaly_scores(payments(Dataset(spark, data_dir).history())).select(*_SCORED_TRANSFER)
 
 
 def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts clustered into eight segments of similar paying and receiving behaviour."""
+    """Accounts clustered into eight segments of similar paying and receiving behaviour.
+
+    Limits and expectations can then be set per segment. A large ``distance`` marks an account that fits
+    none.
+    """
     work = Workspace(spark, data_dir)
     placed = segment_accounts(payments(work.data.history()), work.path("model"))
     return placed.select("account", "sent_count", "received_count", "segment", "distance")
 
 
 def payee_prediction(spark: SparkSession, data_dir: str, last_step: int = THREE_WEEKS) -> DataFrame:
-    """From the first three weeks, the ten accounts that each payer is most likely to pay next."""
+    """From the first three weeks, the ten accounts that each payer is most likely to pay next.
+
+    A new payee that is not on the list deserves more attention. The share of later new pairs that were
+    foreseen is logged.
+    """
     work = Workspace(spark, data_dir)
     transfers = dated(work.data.history())
     known = account_links(transfers.where(F.col("step_no") <= last_step))

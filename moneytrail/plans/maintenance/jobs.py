@@ -20,7 +20,11 @@ from moneytrail.storage.tables import Table, store
 
 
 def path_graph_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write vertex and edge tables in which every path has four vertices of its own; the edges."""
+    """Write vertex and edge tables in which every path has four vertices of its own; the edges.
+
+    This is the shape in which merging whole paths leaves a graph database. Vertex ids are digests of
+    the path, so they are the same in every run.
+    """
     work = Workspace(spark, data_dir)
     with Scratch(spark) as scratch:
         identified = scratch.save(paths.identify_paths(work.data.stored_paths()))
@@ -29,7 +33,10 @@ def path_graph_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def graph_bulk_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the stored graph as CSV files for a graph database's offline importer; their lines."""
+    """Export the stored graph as CSV files for a graph database's offline importer; their lines.
+
+    The way to fill a new database, where one merge per path would take far too long.
+    """
     work = Workspace(spark, data_dir)
     bulk_files.export_bulk_files(work.data.stored_paths(), work.path("bulk"))
     nodes, relationships = (
@@ -40,31 +47,51 @@ def graph_bulk_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entity_graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write one vertex per customer and account of the stored graph."""
+    """Write one vertex per customer and account of the stored graph.
+
+    Stored paths share no vertices and cannot be traversed. Where they disagree about a name or card,
+    the most frequent version is taken.
+    """
     work = Workspace(spark, data_dir)
     return store(paths.entity_vertices(work.data.stored_paths()), work.path("vertices"))
 
 
 def entity_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the ownership and transfer edges between the shared vertices of the stored graph."""
+    """Write the ownership and transfer edges between the shared vertices of the stored graph.
+
+    With ``entity_graph_vertices`` this gives a graph that can be traversed. ``merged_edges`` counts the
+    path edges behind each.
+    """
     work = Workspace(spark, data_dir)
     return store(paths.entity_edges(work.data.stored_paths()), work.path("edges"))
 
 
 def graph_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the graph from the warehouse; each path with the number of transfers it stands for."""
+    """Rebuild the graph from the warehouse; each path with the number of transfers it stands for.
+
+    The warehouse is the record, so a damaged graph can always be made anew. Rows that yield no path are
+    quarantined.
+    """
     work = Workspace(spark, data_dir)
     return repairs.rebuild_graph(work.data.history(), work.data.directory(), work.graph, work.quarantine)
 
 
 def warehouse_graph_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The paths that the graph lost, holds twice, or holds without a transfer in the warehouse."""
+    """The paths that the graph lost, holds twice, or holds without a transfer in the warehouse.
+
+    The two stores are written separately and can drift apart. A path stored under an outdated name
+    shows up as both unexpected and missing.
+    """
     data = Dataset(spark, data_dir)
     return paths.compare_paths(paths.expected_paths(data.history(), data.directory()), data.stored_paths())
 
 
 def reject_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest with the current lookups, then retry the quarantined transfers with the next export."""
+    """Ingest with the current lookups, then retry the quarantined transfers with the next export.
+
+    Exports lag behind new accounts. Transfers that now resolve enter the graph and leave the
+    quarantine; the warehouse has them already.
+    """
     work = Workspace(spark, data_dir)
     with cached(accepted_transfers(work.data.deliveries())) as transfers:
         enriched = enrich(transfers, work.data.directory())
@@ -82,7 +109,11 @@ def reject_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the stored lookups up to the next export; each field that was added, removed or changed."""
+    """Bring the stored lookups up to the next export; each field that was added, removed or changed.
+
+    The changes show what a new export will do to the graph. A key whose lines are all refused counts as
+    absent.
+    """
     work = Workspace(spark, data_dir)
 
     def update(export: Export) -> DataFrame:
@@ -95,14 +126,22 @@ def export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def graph_property_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update names, owners and cards in the stored graph from the next export, collapsing equal paths."""
+    """Update names, owners and cards in the stored graph from the next export, collapsing equal paths.
+
+    The ingest never changes a stored path. An end that the export cannot fully resolve keeps its old
+    values.
+    """
     work = Workspace(spark, data_dir)
     work.graph.append(work.data.stored_paths())
     return repairs.refresh_graph(work.graph, work.data.directory(next_export=True))
 
 
 def warehouse_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the warehouse into daily folders, holding doubled rows once."""
+    """Rewrite the warehouse into daily folders, holding doubled rows once.
+
+    Streaming leaves many small files. ``copies`` keeps how often a row was stored, and rows with an
+    unreadable step stay without a day.
+    """
     work = Workspace(spark, data_dir)
     work.warehouse.append(work.data.history())
     return work.warehouse.compact_by_day()

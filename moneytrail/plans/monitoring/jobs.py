@@ -18,17 +18,28 @@ LIVE_ARRIVALS = 6
 
 
 def stream_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transfers counted and summed per half second of publish time, however late they arrive."""
+    """Transfers counted and summed per half second of publish time, however late they arrive.
+
+    A live view of the traffic. The job is stopped and resumed on the way, and counts nothing twice.
+    """
     return Workspace(spark, data_dir).watch(WindowTotals, restart=True)
 
 
 def stream_window_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per half-second window, the deliveries received before and after it closed, 100 ms past its end."""
+    """Per half-second window, the deliveries received before and after it closed, 100 ms past its end.
+
+    A closed window's count is final, so it can be passed on. Late deliveries go to a side table instead
+    of being lost.
+    """
     return Workspace(spark, data_dir).watch(WindowLateness)
 
 
 def stream_accumulating_panes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every firing of every half-second window, each holding all that the window has seen."""
+    """Every firing of every half-second window, each holding all that the window has seen.
+
+    A window fires 500 ms after its first waiting delivery, or when it closes. A reader can simply take
+    its latest firing.
+    """
     return Workspace(spark, data_dir).watch(AccumulatingPanes)
 
 
@@ -50,7 +61,10 @@ def stream_live_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedup_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deliveries that remain when each message id is remembered for ten minutes, across a restart."""
+    """The deliveries that remain when each message id is remembered for ten minutes, across a restart.
+
+    Memory stays bounded on an endless stream, at the price that a much later redelivery is kept.
+    """
     work = Workspace(spark, data_dir)
     replay = work.replay()
     dedup = HorizonDedup(spark, work.path("dedup"))
@@ -60,38 +74,64 @@ def stream_dedup_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's latest reported balance and running totals, kept current from the stream."""
+    """Each account's latest reported balance and running totals, kept current from the stream.
+
+    "Latest" is by publish time, so a transfer that arrives late never replaces a newer balance.
+    """
     return Workspace(spark, data_dir).watch(AccountBalances, restart=True)
 
 
 def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sliding ten-minute windows in which an account sent five or more transfers."""
+    """The sliding ten-minute windows in which an account sent five or more transfers.
+
+    A burst is how an account is emptied in small pieces. Windows start every two minutes; transfers
+    over an hour late are left out.
+    """
     return Workspace(spark, data_dir).watch(VelocityAlerts)
 
 
 def stream_sender_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's sessions of outgoing transfers, parted by gaps of more than 30 minutes."""
+    """Each account's sessions of outgoing transfers, parted by gaps of more than 30 minutes.
+
+    Many payees in one sitting stand out. A late transfer can still join two sessions, unless it is over
+    an hour late.
+    """
     return Workspace(spark, data_dir).watch(SenderSessions)
 
 
 def stream_cash_out_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transfers into an account that were cashed out in the same amount within the hour."""
+    """The transfers into an account that were cashed out in the same amount within the hour.
+
+    This is the last step of a typical fraud. Either message may arrive first; those over an hour late
+    are left out.
+    """
     return Workspace(spark, data_dir).watch(CashOutMatches)
 
 
 def stream_new_payees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first transfer from an account to a payee that it has never paid before."""
+    """The first transfer from an account to a payee that it has never paid before.
+
+    A first payment is the moment to ask for confirmation. Pairs in the warehouse are known, and each
+    new one is reported once, across restarts.
+    """
     work = Workspace(spark, data_dir)
     return work.watch(NewPayees, restart=True, history=work.data.history())
 
 
 def stream_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's and account's network before and after the stream's paths were merged."""
+    """Every customer's and account's network before and after the stream's paths were merged.
+
+    Only the networks that a batch touches are worked on, so the stored table stays current without
+    solving the whole graph again.
+    """
     work = Workspace(spark, data_dir)
     work.graph.append(work.data.stored_paths())
     return work.watch(GraphComponents, min_batches=3, graph=work.graph, directory=work.data.directory())
 
 
 def approx_heavy_payees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts that receive 0.5% or more of all streamed transfers, tracked in bounded memory."""
+    """The accounts that receive 0.5% or more of all streamed transfers, tracked in bounded memory.
+
+    Shows a new collection account as it grows. A count is too low by at most 0.05% of all transfers.
+    """
     return Workspace(spark, data_dir).watch(HeavyPayees)

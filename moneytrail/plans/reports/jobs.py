@@ -11,113 +11,190 @@ from moneytrail.storage.tables import store
 
 
 def transfer_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of transfer ids that reached neither the warehouse nor the topic."""
+    """The runs of transfer ids that reached neither the warehouse nor the topic.
+
+    The producer numbers transfers consecutively, so a gap is something to ask it for again. Ids of 0 or
+    less are not numbers of that sequence.
+    """
     data = Dataset(spark, data_dir)
     return quality.id_gaps(data.history(), accepted_transfers(data.deliveries()))
 
 
 def warehouse_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many warehouse rows break each of the rules that reports and the graph depend on."""
+    """How many warehouse rows break each of the rules that reports and the graph depend on.
+
+    The ingest stores transfers as they were sent, so this is where a failing producer shows. A row may
+    break several rules.
+    """
     return quality.quality_report(Dataset(spark, data_dir).history())
 
 
 def unresolved_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts that keep transfers out of the graph, with the traffic at stake."""
+    """The accounts that keep transfers out of the graph, with the traffic at stake.
+
+    A work list for whoever maintains the exports: the account is either unknown or has an unknown
+    owner.
+    """
     data = Dataset(spark, data_dir)
     return quality.unresolved_accounts(data.history(), data.directory())
 
 
 def delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Redeliveries, bad payloads and delivery lag by the hour."""
+    """Redeliveries, bad payloads and delivery lag by the hour.
+
+    The figures from which to choose the allowed lateness and the redelivery horizon. Percentiles are
+    exact.
+    """
     return quality.delivery_health(Dataset(spark, data_dir).deliveries())
 
 
 def message_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The message ids that were reused for another payload, which is then dropped as a redelivery."""
+    """The message ids that were reused for another payload, which is then dropped as a redelivery.
+
+    Such a transfer is lost without a reject, so only this report shows it.
+    """
     return quality.message_id_conflicts(Dataset(spark, data_dir).deliveries())
 
 
 def republished_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transfers that came again under a new message id, and so reach the warehouse more than once."""
+    """The transfers that came again under a new message id, and so reach the warehouse more than once.
+
+    They inflate every sum over the warehouse. ``span_ms`` helps to tell a retry from a deliberate
+    repeat.
+    """
     return quality.republished_transfers(accepted_transfers(Dataset(spark, data_dir).deliveries()))
 
 
 def balance_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transfers whose reported balances do not move by the amount."""
+    """The transfers whose reported balances do not move by the amount.
+
+    A mismatch of more than half a cent points to a fee, a stale balance or tampering. Sides with both
+    balances 0 were not reported and are skipped.
+    """
     return quality.balance_mismatches(Dataset(spark, data_dir).history())
 
 
 def customer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each customer sent to each other customer."""
+    """How much each customer sent to each other customer.
+
+    Taken from the warehouse, because the graph holds equal payments once. Both owners must be known.
+    """
     data = Dataset(spark, data_dir)
     return money.customer_flows(data.history(), data.directory())
 
 
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One profile per customer across all their accounts."""
+    """One profile per customer across all their accounts.
+
+    The first page of a customer review: money out and in, counterparties and contact with fraud. Idle
+    customers appear with zeros.
+    """
     data = Dataset(spark, data_dir)
     return money.customer_summary(data.history(), data.lookup(CUSTOMERS), data.lookup(ACCOUNTS))
 
 
 def country_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Money and fraud between the countries of paying and paid customers."""
+    """Money and fraud between the countries of paying and paid customers.
+
+    Shows where cross-border risk lies. An owner or country that cannot be found counts as ``unknown``,
+    so no payment is lost.
+    """
     data = Dataset(spark, data_dir)
     return money.country_corridors(data.history(), data.lookup(CUSTOMERS), data.lookup(ACCOUNTS))
 
 
 def volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, payers and fraud by day and type, with subtotals and a grand total."""
+    """Volume, payers and fraud by day and type, with subtotals and a grand total.
+
+    The overview for a dashboard. ``grain`` tells a subtotal from the transfers without a type, and
+    payers are counted exactly.
+    """
     return money.volume_rollup(Dataset(spark, data_dir).history())
 
 
 def account_daily_statement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every account's daily money in and out, with running totals."""
+    """Every account's daily money in and out, with running totals.
+
+    Built from the transfers and not from the reported balances, which can be stale. Quiet days have no
+    row.
+    """
     return money.daily_statement(Dataset(spark, data_dir).history())
 
 
 def top_payees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three accounts that each account paid most."""
+    """The three accounts that each account paid most.
+
+    Shows on whom an account's spending is concentrated. Sums are in whole cents, so ties are exact.
+    """
     return money.top_payees(Dataset(spark, data_dir).history())
 
 
 def standing_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The equal amounts that an account pays the same payee again and again, and how often."""
+    """The equal amounts that an account pays the same payee again and again, and how often.
+
+    Rent and subscriptions look like this. They explain much of the gap between the warehouse's sums and
+    the graph's.
+    """
     return money.standing_payments(Dataset(spark, data_dir).history())
 
 
 def fraud_flag_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision and recall of the producer's alarm flag for each transfer type."""
+    """Precision and recall of the producer's alarm flag for each transfer type.
+
+    Shows where the producer's own rule can be trusted, and how much money the fraud that it missed has
+    moved.
+    """
     return fraud.flag_scorecard(Dataset(spark, data_dir).history())
 
 
 def expired_card_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The streamed transfers whose sender's card had already expired."""
+    """The streamed transfers whose sender's card had already expired.
+
+    Such a transfer means a stale export or a card that should be blocked. Expirations not written MM/YY
+    are skipped.
+    """
     data = Dataset(spark, data_dir)
     return fraud.expired_card_transfers(accepted_transfers(data.deliveries()), data.lookup(ACCOUNTS))
 
 
 def account_spending_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transfers above five times what their account sent on average in the week before."""
+    """The transfers above five times what their account sent on average in the week before.
+
+    A sudden large payment is a sign of takeover. The week must hold five transfers, and later rows
+    never change a verdict.
+    """
     return fraud.spending_spikes(Dataset(spark, data_dir).history())
 
 
 def account_drains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transfers that empty an account to a new payee, and whether they were reported as fraud."""
+    """The transfers that empty an account to a new payee, and whether they were reported as fraud.
+
+    Reports miss some fraud, and the unreported drains are the first place to look for it.
+    """
     return fraud.account_drains(Dataset(spark, data_dir).history())
 
 
 def pass_through_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payments of which an account passed on 90% or more within a day, as a money mule does."""
+    """The payments of which an account passed on 90% or more within a day, as a money mule does.
+
+    Each outgoing transfer is compared only with the last payment into the account before it.
+    """
     return fraud.pass_through_transfers(Dataset(spark, data_dir).history())
 
 
 def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one sketch per day, and estimate the active accounts per day and trailing week from them."""
+    """Store one sketch per day, and estimate the active accounts per day and trailing week from them.
+
+    Sketches can be combined, so any span of days is answered without reading the warehouse again.
+    """
     work = Workspace(spark, data_dir)
     summaries = store(estimates.daily_summaries(work.data.history()), work.path("daily_summaries"))
     return estimates.active_accounts(summaries)
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and upper percentiles of the amounts of each transfer type."""
+    """The estimated median and upper percentiles of the amounts of each transfer type.
+
+    The basis for alert limits. A sketch per type takes one pass and no sort.
+    """
     return estimates.amount_quantiles(Dataset(spark, data_dir).history())
