@@ -94,20 +94,23 @@ def export_graph(args: Arguments) -> None:
 
 def replay_rejects(args: Arguments) -> None:
     """Retry quarantined transfers with new lookup files. Stop the ingest first."""
-    graph, directory, quarantine = _repair_inputs(build_session(), args)
+    graph = _existing_graph(build_session(), args)
+    directory, quarantine = _load_lookups(graph.spark, args)
     repairs.replay_rejects(quarantine, directory, graph)
 
 
 def refresh_graph(args: Arguments) -> None:
     """Update names, owners and cards in the graph from new lookup files. Stop the ingest first."""
-    graph, directory, _ = _repair_inputs(build_session(), args)
+    graph = _existing_graph(build_session(), args)
+    directory, _ = _load_lookups(graph.spark, args)
     repairs.refresh_graph(graph, directory)
 
 
 def rebuild_graph(args: Arguments) -> None:
     """Replace the graph by the paths of the warehouse. Stop the ingest first."""
-    graph, directory, quarantine = _repair_inputs(build_session(), args)
-    repairs.rebuild_graph(_existing_warehouse(graph.spark, args).read(), directory, graph, quarantine)
+    warehouse = _existing_warehouse(build_session(), args)
+    directory, quarantine = _load_lookups(warehouse.spark, args)
+    repairs.rebuild_graph(warehouse.read(), directory, GraphStore(warehouse.spark, args.graph), quarantine)
 
 
 def compact(args: Arguments) -> None:
@@ -178,11 +181,10 @@ def _monitor(spark: SparkSession, name: str, args: Arguments) -> Monitor:
     return kind(spark, folder)
 
 
-def _repair_inputs(spark: SparkSession, args: Arguments) -> tuple[GraphStore, DataFrame, Quarantine]:
+def _load_lookups(spark: SparkSession, args: Arguments) -> tuple[DataFrame, Quarantine]:
     quarantine = Quarantine(spark, args.rejects)
     exports = ExportFiles(args.customers, args.accounts)
-    directory = snapshot_directory(spark, exports, new_folder(spark, "lookups"), quarantine)
-    return GraphStore(spark, args.graph), directory, quarantine
+    return snapshot_directory(spark, exports, new_folder(spark, "lookups"), quarantine), quarantine
 
 
 def _existing_warehouse(spark: SparkSession, args: Arguments) -> Warehouse:

@@ -7,7 +7,7 @@ lies on no cycle and is dropped, which splits the rest as in quicksort.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moneytrail.graph.adjacency import STEPS_PER_SAVE, adjacency, vertices_of
@@ -25,29 +25,45 @@ def strong_components(edges: DataFrame) -> DataFrame:
         while remaining:
             labels = _spread_labels(edges, scratch, seed=len(found))
             is_found = F.col("ancestor") == F.col("descendant")
-            found.append(labels.where(is_found).select("vertex", "ancestor.vertex"))
+            found.append(labels.where(is_found).select("vertex", F.concat_ws(":", F.lit(len(found)), "ancestor")))
             edges, remaining = scratch.save_and_count(_within_parts(edges, labels.where(~is_found)))
 
-        roots = reduce(DataFrame.union, found).groupBy("vertex").agg(F.max("root").alias("root"))
-        roots = scratch.save(roots.withColumn("root", F.coalesce("root", "vertex")))
-        names = roots.groupBy("root").agg(F.min("vertex").alias("component"), F.count("*").alias("component_size"))
-        return materialize(join_lookup(roots, names, "root").drop("root"))
+        roots = scratch.save(reduce(DataFrame.union, found).groupBy("vertex").agg(F.max("root").alias("root")))
+        names = roots.groupBy("root").agg(F.min("vertex").alias("smallest"), F.count("*").alias("size"))
+        # A vertex without a root lost all its edges before it was found, and is a component alone.
+        named = join_lookup(roots, names, "root", "left").selectExpr(
+            "vertex", "coalesce(smallest, vertex) AS component", "coalesce(size, 1) AS component_size"
+        )
+        return materialize(named)
+
+
+def _ranked(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``vertex`` with a unique ``rank``, a number, so that labels are cheap to send and compare.
+
+    A vertex with many edges each way goes first, as it probably lies in a large component.
+    """
+    return (
+        edges.selectExpr("stack(2, src, true, dst, false) AS (vertex, is_out)")
+        .groupBy("vertex")
+        .agg(F.least(F.count_if("is_out"), F.count_if(~F.col("is_out"))).alias("traffic"))
+        .orderBy(F.desc("traffic"), F.xxhash64(F.lit(seed), "vertex"))
+        .select("vertex", F.monotonically_increasing_id().alias("rank"))
+    )
 
 
 def _spread_labels(edges: DataFrame, scratch: Scratch, seed: int) -> DataFrame:
     """Each vertex with the best rank among its ancestors and among its descendants, itself included."""
-    # A vertex with many edges each way goes first, as it probably lies in a large component.
-    degrees = edges.selectExpr("stack(2, src, true, dst, false) AS (vertex, is_out)").groupBy("vertex")
-    traffic = F.least(F.count_if("is_out"), F.count_if(~F.col("is_out")))
-    rank = F.struct((-traffic).alias("traffic"), F.xxhash64(F.lit(seed), "vertex").alias("lot"), "vertex")
-    labels = scratch.save(degrees.agg(*[rank.alias(name) for name in _LABELS]))
 
+    def own(name: str) -> Column:
+        return F.min(F.when(F.col("for_ancestor") & F.col("for_descendant"), F.col(name)))
+
+    labels = scratch.save(_ranked(edges, seed)).withColumns(dict.fromkeys(_LABELS, F.col("rank")))
     routes = edges.selectExpr(
         "stack(2, src, dst, true, false, dst, src, false, true) AS (src, dst, for_ancestor, for_descendant)"
     ).union(labels.selectExpr("vertex", "vertex", "true", "true"))
     best = {name: F.min(F.when(F.col(f"for_{name}"), F.col(name))) for name in _LABELS}
-    previous = F.min(F.when(F.col("src") == F.col("dst"), F.array(*_LABELS)))
-    updates = [best[name].alias(name) for name in _LABELS] + [(F.array(*best.values()) != previous).alias("changed")]
+    changed = (best["ancestor"] != own("ancestor")) | (best["descendant"] != own("descendant"))
+    updates = [value.alias(name) for name, value in {"rank": own("rank"), **best, "changed": changed}.items()]
 
     with adjacency(routes, scratch) as graph:
         while True:
@@ -63,16 +79,16 @@ def _shortcut(labels: DataFrame) -> DataFrame:
     """Give each vertex the label of its label, so that long chains are not walked edge by edge."""
     jumped = labels
     for name in _LABELS:
-        target = F.col(f"{name}.vertex").alias("target")
-        onward = labels.select(F.col("vertex").alias("target"), name)
-        asking = jumped.select("*", target).drop(name)
-        jumped = join_lookup(asking, onward, "target", frequencies_from=labels.select(target)).drop("target")
+        onward = labels.select(F.col("rank").alias("target"), name)
+        targets = labels.select(F.col(name).alias("target"))
+        asking = jumped.withColumnRenamed(name, "target")
+        jumped = join_lookup(asking, onward, "target", frequencies_from=targets).drop("target")
     return jumped
 
 
 def _within_parts(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """The edges whose two ends are in ``labels`` with the same pair of labels."""
-    parts = labels.select("vertex", F.array("ancestor.vertex", "descendant.vertex"))
+    parts = labels.select("vertex", F.array(*_LABELS))
     from_part = join_lookup(edges, parts.toDF("src", "part"), "src")
     both = join_lookup(from_part, parts.toDF("dst", "dst_part"), "dst", frequencies_from=edges)
     return both.where(F.col("part") == F.col("dst_part")).select("src", "dst")

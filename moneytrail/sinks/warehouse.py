@@ -32,10 +32,10 @@ class Warehouse(Table):
         ``exceptAll`` would give the same rows, but it builds all copies of a row in one task's memory.
         """
         wanted = warehouse_rows(transfers)
-        stored = possible_matches(self.read(), wanted, WAREHOUSE.names)
+        stored = possible_matches(self._counted(), wanted, WAREHOUSE.names)
         lacking = (
             wanted.withColumn("copies", F.lit(1))
-            .union(stored.withColumn("copies", F.lit(-1)))
+            .union(stored.withColumn("copies", -F.col("copies")))
             .groupBy(*WAREHOUSE.names)
             .agg(F.sum("copies").alias("copies"))
             .where(F.col("copies") > 0)
@@ -51,12 +51,15 @@ class Warehouse(Table):
         Later appends go beside the daily folders, and the next compaction takes them in.
         """
         distinct = (
-            Table(self.spark, self.path, _COUNTED)
-            .read()
+            self._counted()
             .groupBy(*WAREHOUSE.names)
-            .agg(F.sum(F.coalesce("copies", F.lit(1))).alias("copies"))
+            .agg(F.sum("copies").alias("copies"))
             .withColumn("day_no", day_number(step_number(F.col("step"))))
         )
         daily = Table(self.spark, self.path, _DAILY, partition_by=["day_no"])
         daily.replace(distinct.hint("rebalance", "day_no"))
         return daily.read_batch(BASE_LABEL)
+
+    def _counted(self) -> DataFrame:
+        """The stored rows with the ``copies`` that each stands for, which is 1 until it is compacted."""
+        return Table(self.spark, self.path, _COUNTED).read().fillna(1, ["copies"])

@@ -104,6 +104,13 @@ def test_replaying_twice_is_replaying_once(work):
     assert_rows(work.quarantine.table.read(), rejects)
 
 
+def test_a_backfill_does_not_bring_back_compacted_copies(work):
+    history = work.data.history()
+    work.warehouse.append(history)
+    work.warehouse.compact_by_day()
+    assert work.warehouse.append_missing(history).count() == 0
+
+
 def test_compaction_takes_in_later_appends_and_keeps_counting_copies(work):
     history = work.data.history()
     for appends in (1, 2):
