@@ -4,13 +4,16 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, TimestampType
 
 from moneytrail.session import shuffle_partitions
 
 # Any key outside the most frequent thousand holds less than a thousandth of the rows.
 HOT_KEYS = 1_000
+# A salt reads at most this many number or time columns, so wide columns stay prunable.
+SALT_COLUMNS = 3
 # Fingerprints take 8 bytes each, so a broadcast of them is at most 32 MB of data.
 MAX_BROADCAST_FINGERPRINTS = 4_000_000
 
@@ -31,24 +34,28 @@ def join_lookup(
     on: str | Sequence[str],
     how: str = "inner",
     frequencies_from: DataFrame | None = None,
+    weight: Column | None = None,
 ) -> DataFrame:
     """Join many ``facts`` to a ``lookup`` with few rows per key; ``how`` is inner or a left join.
 
     A lookup of checked size is broadcast. Beyond that, facts with a frequent or null key are
     spread over several tasks, and only the lookup rows of those keys are copied. The salt hashes a
-    row with its input partition, which spreads even equal rows and is the same when a lost task
-    runs again. Frequencies are counted on ``frequencies_from`` where that is cheaper to read than
-    ``facts``; they affect the balance and never the result.
+    row's input partition and a few of its numbers, which spreads even equal rows and is the same
+    when a lost task runs again. Frequencies are taken from ``frequencies_from`` where that is cheaper
+    to read than ``facts``, by the aggregate ``weight`` or a count; they affect the balance and never
+    the result.
     """
     on = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), on, how)
 
     tasks = shuffle_partitions(facts.sparkSession)
-    hot = F.broadcast(_hot_keys(facts if frequencies_from is None else frequencies_from, on, tasks))
+    by_key = (facts if frequencies_from is None else frequencies_from).groupBy(*on)
+    hot = F.broadcast(_hot_keys(by_key.agg((F.count("*") if weight is None else weight).alias("_rows")), on, tasks))
     salts = F.coalesce("_salts", F.lit(1))
     has_null_key = reduce(or_, [F.col(name).isNull() for name in on])
-    lot = F.xxhash64(F.spark_partition_id(), *facts.columns)
+    numbers = [f.name for f in facts.schema if f.name not in on and isinstance(f.dataType, NumericType | TimestampType)]
+    lot = F.xxhash64(F.spark_partition_id(), *numbers[:SALT_COLUMNS])
     salt = F.pmod(lot, F.when(has_null_key, tasks).otherwise(salts)).cast("int")
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
 
@@ -57,12 +64,12 @@ def join_lookup(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, on: list[str], tasks: int) -> DataFrame:
+def _hot_keys(counts: DataFrame, on: list[str], tasks: int) -> DataFrame:
     """The most frequent keys, which share out ``tasks`` salts by their counts.
 
     No salt gets more than one task's share of the rows, and a key that needs only one is not copied.
     """
-    top = rows.groupBy(*on).agg(F.count("*").alias("_rows")).orderBy(F.desc("_rows"), *on).limit(HOT_KEYS)
+    top = counts.where(F.col("_rows") > 0).orderBy(F.desc("_rows"), *on).limit(HOT_KEYS)
     listed = top.agg(F.collect_list(F.struct("*")).alias("_keys"), F.sum("_rows").alias("_total"))
     salts = F.ceil(F.col("_rows") / F.col("_total") * tasks).cast("int")
     return listed.select(F.inline("_keys"), "_total").select(*on, salts.alias("_salts"))

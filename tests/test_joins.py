@@ -39,6 +39,15 @@ class TestBeyondTheBroadcastLimit:
     def test_salting_keeps_the_result(self, facts, lookup, how):
         assert_rows(joins.join_lookup(facts, lookup, "key", how), facts.join(lookup, "key", how))
 
+    def test_facts_may_hold_a_map(self, facts, lookup):
+        with_map = facts.withColumn("attributes", F.create_map(F.lit("id"), F.col("id").cast("string")))
+        assert_rows(joins.join_lookup(with_map, lookup, "key"), with_map.join(F.broadcast(lookup), "key"))
+
+    def test_a_wide_column_that_the_result_lacks_is_not_read(self, spark, facts, lookup, tmp_path):
+        facts.withColumn("payload", F.lit(b"wide")).write.parquet(str(tmp_path / "facts"))
+        joined = joins.join_lookup(spark.read.parquet(str(tmp_path / "facts")), lookup, "key")
+        assert "payload" not in plan_of(joined.select("id", "value"))
+
     def test_wrong_frequencies_keep_the_result(self, spark, facts, lookup):
         unrelated = spark.range(100, 200).toDF("key")
         assert_rows(joins.join_lookup(facts, lookup, "key", frequencies_from=unrelated), facts.join(lookup, "key"))
