@@ -55,9 +55,13 @@ class Scratch:
         own_folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
         own_folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(own_folder, True)
 
+    def new_path(self) -> str:
+        """An unused path that is removed with the rest."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` and return them without their lineage."""
-        return _write_and_read(rows, f"{self._folder}/{uuid.uuid4().hex}")
+        return _write_and_read(rows, self.new_path())
 
     def save_and_measure(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
         """Like ``save``, also giving the value of one aggregate, taken during the same pass."""
