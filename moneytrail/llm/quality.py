@@ -39,7 +39,7 @@ class Band(NamedTuple):
     max_chars_per_token: float
     max_fallback_share: float
     min_relative_entropy: float
-    max_mark_share: float = 0.2
+    max_mark_share: float = 0.15
 
 
 # A script is named by the first word of its letters' Unicode names; None stands for all others.
@@ -47,14 +47,14 @@ VOCABULARIES = {"LATIN": "piece_bpe_32k.model", None: "byte_bpe_multi_50k.tiktok
 _ALPHABET = Band(0.9, 6.0, 0.5, 0.55)
 _EAST_ASIAN = Band(0.5, 4.0, 0.8, 0.55)
 SCRIPT_BANDS = {
-    "LATIN": Band(1.0, 7.0, 0.2, 0.6),
+    "LATIN": Band(0.95, 7.0, 0.2, 0.6),
     **dict.fromkeys(["ARABIC", "CYRILLIC", "GREEK", "HEBREW"], _ALPHABET),
     **dict.fromkeys(["CJK", "HANGUL", "HIRAGANA", "KATAKANA"], _EAST_ASIAN),
     # A vocabulary may know a script by its bytes alone, which says nothing against the text.
     None: Band(0.2, 7.0, 1.0, 0.4),
 }
 # Languages that the vocabulary covers well are held to more, if they are written in their usual script.
-LANGUAGE_BANDS = {(lang, "LATIN"): Band(1.2, 7.0, 0.15, 0.65) for lang in ("de", "en", "es", "fr", "it", "pt")}
+LANGUAGE_BANDS = {(lang, "LATIN"): Band(1.05, 7.0, 0.15, 0.65) for lang in ("de", "en", "es", "fr", "it", "pt")}
 
 BASE_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _COUNTS = (*BASE_MEASURES, "n_tokens", "n_fallback", "n_marks")
