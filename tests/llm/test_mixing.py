@@ -64,7 +64,7 @@ def test_positions_follow_the_integral_of_each_schedule(spark):
 def test_the_sequence_moves_from_one_source_to_the_other(spark):
     docs = even_corpus(spark, 2_000, ["early", "late"])
     sequence = mix_sources(docs, by_name({"early": (1, 0), "late": (0, 1)}), size=F.lit(7)).collect()
-    shares = [sum(row.source == "late" for row in sequence[start : start + 500]) / 500 for start in range(0, 2_000, 500)]
+    shares = np.array([row.source == "late" for row in sequence]).reshape(4, 500).mean(axis=1)
     assert shares == pytest.approx([0.125, 0.375, 0.625, 0.875], abs=0.005)
 
 

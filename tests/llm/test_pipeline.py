@@ -34,7 +34,8 @@ def outputs(spark, tmp_path_factory):
     docs, found = spark.read.parquet(f"{folder}/documents.parquet"), {}
     for name, stage in corpus_pipeline.STAGES:
         result = stage(spark, docs, folder)
-        assert result.dtypes[: len(docs.columns)] == docs.dtypes and (result.columns == docs.columns or name == "sharding")
+        assert result.dtypes[: len(docs.columns)] == docs.dtypes
+        assert result.columns == docs.columns or name == "sharding"
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
         found[name] = intact(docs.orderBy("_metadata.file_name", "_metadata.row_index"))

@@ -61,7 +61,7 @@ def test_the_report_on_the_sample(spark, sample_dataset):
     texts = {row["doc_id"]: row["text"].encode() for row in stored(sample_dataset)}
     report = jobs.balanced_shards(spark, sample_dataset)
     rows = sorted(report.collect())
-    assert [tuple(row[:4]) for row in rows] == [(n, len(t) + 1, zlib.crc32(t), "bytes") for n, t in sorted(texts.items())]
+    assert [row[:4] for row in rows] == [(n, len(t) + 1, zlib.crc32(t), "bytes") for n, t in sorted(texts.items())]
     groups, shard_of = Counter(), {}
     for row in rows:
         groups[texts[row.doc_id]] += row["size"]

@@ -31,7 +31,8 @@ def partition(vertices, edges):
 
 def all_links(fingerprints, radius):
     bits = np.array([value % 2**64 for value in fingerprints], np.uint64)
-    return [(fingerprints[a], fingerprints[b]) for a, b in np.argwhere(np.bitwise_count(bits[:, None] ^ bits) <= radius)]
+    is_near = np.bitwise_count(bits[:, None] ^ bits) <= radius
+    return [(fingerprints[a], fingerprints[b]) for a, b in np.argwhere(is_near)]
 
 
 def test_the_report_on_the_sample(spark, sample_dataset):
@@ -49,7 +50,8 @@ def test_some_mask_hides_every_choice_of_bits(radius):
     for known in (0, covering_masks(0, radius)[-1]):
         masks, free = covering_masks(known, radius), [bit for bit in range(64) if not known >> bit & 1]
         assert all(mask & known == known and (mask != known or not free) for mask in masks)
-        assert all(any(not mask & sum(1 << bit for bit in bits) for mask in masks) for bits in combinations(free, radius))
+        for bits in combinations(free, radius):
+            assert any(not mask & sum(1 << bit for bit in bits) for mask in masks)
 
 
 @pytest.mark.usefixtures("no_broadcasts")

@@ -39,17 +39,19 @@ def convert(spark, folder, files, **options):
 
 
 def test_both_versions_survive_the_round_trip(spark, tmp_path):
-    payloads = {"http://a/": TRICKY, "http://b/with%20space": "é".encode() * 2_000_000, "http://c/": b""}
+    large = "é".encode() * 2_000_000
+    payloads = {"http://a/": TRICKY, "http://b/with%20space": large, "http://c/": b""}
     files = {
         "old one.arc": arc_file(1, ("http://a/", HEADERS + TRICKY), ("dns:a", b"192.0.2.7", "bad-date", "text/dns")),
-        "sub/new.arc.gz": arc_file(2, ("http://b/with space", HEADERS + payloads["http://b/with%20space"]), compress=True)
+        "sub/new.arc.gz": arc_file(2, ("http://b/with space", HEADERS + large), compress=True)
         + arc_file(1, ("http://c/", b"HTTP/1.0 200 OK\n\n", "199912312359"), compress=True),
     }
     manifest, records = convert(spark, tmp_path, files)
     assert sorted(tuple(row[2:]) for row in manifest) == [(1, 0, 1, None), (2, 0, 0, None)]
     for url, payload in payloads.items():
         digest = f"sha1:{base64.b32encode(hashlib.sha1(payload).digest()).decode()}"
-        assert (records[url].record_type, records[url].payload, records[url].payload_digest) == ("response", payload, digest)
+        record = records[url]
+        assert (record.record_type, record.payload, record.payload_digest) == ("response", payload, digest)
     assert (records["dns:a"].record_type, records["dns:a"].payload) == ("resource", b"192.0.2.7")
     dates = [records[url].date for url in ("http://a/", "http://c/", "dns:a")]
     assert dates == ["2001-02-03T04:05:06Z", "1999-12-31T23:59:00Z", "1970-01-01T00:00:00Z"]
@@ -72,7 +74,8 @@ class TestEqualPayloads:
 
     def test_the_earliest_capture_keeps_the_payload_and_a_rerun_changes_nothing(self, spark, tmp_path):
         _, records = convert(spark, tmp_path, self.FILES)
-        assert self.references(records) == {"http://1/": "http://3/", "http://5/": "http://3/", "http://4/": "http://2/"}
+        expected = {"http://1/": "http://3/", "http://5/": "http://3/", "http://4/": "http://2/"}
+        assert self.references(records) == expected
         revisit = records["http://5/"]
         assert (revisit.payload, revisit.original.payload) == (b"", b"same") and "203" in revisit.http_headers
         assert revisit.payload_digest == records["http://3/"].payload_digest
@@ -83,7 +86,8 @@ class TestEqualPayloads:
 
     @pytest.mark.usefixtures("no_broadcasts")
     def test_another_preference_and_a_least_size(self, spark, tmp_path):
-        _, records = convert(spark, tmp_path, self.FILES, prefer=F.nullif("url", F.lit("http://1/")), min_revisit_bytes=1)
+        last_url = F.nullif("url", F.lit("http://1/"))
+        _, records = convert(spark, tmp_path, self.FILES, prefer=last_url, min_revisit_bytes=1)
         assert self.references(records) == {"http://1/": "http://5/", "http://3/": "http://5/"}
 
 
