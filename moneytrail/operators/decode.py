@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from moneytrail.schemas import STRING, TRANSFER
+from moneytrail.schemas import INT, STRING, TRANSFER
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# A cast alone would also take "1d", "0x1p3" and "inf". The infinity in quotes is how the JSON
-# parser hands over a number beyond the range of doubles, such as 1e400.
-_NUMBER = r'\A\s*(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|-?Infinity|"-?Infinity")\s*\z'
+# A cast alone would also take "1d", "0x1p3" and "inf".
+_NUMBER = r'\A\s*(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|-?Infinity)\s*\z'
+# From the last match on, everything up to the next member whose value is a bare number with a
+# fraction or exponent. The parser would round that to a double, so it is put in quotes first.
+_INEXACT = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,}])"
+_NEXT_INEXACT = rf"""\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*+{_INEXACT}))*+:\s*+)({_INEXACT})"""
 
 
 def payload_text(payload: Column) -> Column:
@@ -30,7 +33,8 @@ def decode(deliveries: DataFrame) -> DataFrame:
     ``bad_value``. Works on streams and batches, and parses each payload once.
     """
     carried = [f"`{name}`" for name in deliveries.columns]
-    members = F.from_json(payload_text(F.col("payload")), "map<string,string>", _STRICT_JSON)
+    text = F.regexp_replace(payload_text(F.col("payload")), _NEXT_INEXACT, '$1"$2"')
+    members = F.from_json(text, "map<string,string>", _STRICT_JSON)
     valid_fields = ", ".join(f"if(reason IS NULL, {name}, NULL) AS {name}" for name in TRANSFER.names)
     return (
         deliveries.withColumn("_members", members)
@@ -52,9 +56,11 @@ def _typed(field: StructField) -> str:
     token = field.name
     if field.dataType == STRING:
         return token
+    # An integer loses its fraction while it is text, since a double could round it up.
+    whole = f"if({token} RLIKE r'\\d\\.\\d*\\s*\\z', substring_index({token}, '.', 1), {token})"
     number = f"""CASE
         WHEN {token} IS NULL OR {token} = '' THEN 0D
-        WHEN {token} RLIKE r'{_NUMBER}' THEN try_cast(replace({token}, '"') AS DOUBLE)
+        WHEN {token} RLIKE r'{_NUMBER}' THEN try_cast({whole if field.dataType == INT else token} AS DOUBLE)
     END"""
     return f"try_cast({number} AS {field.dataType.simpleString()}) AS {field.name}"
 

@@ -22,6 +22,11 @@ READABLE = [
     (b'{"id":"7"}', "id", 7),
     (b'{"step":-7.9}', "step", -7),
     (b'{"id":2147483647.5}', "id", 2**31 - 1),
+    (b'{"id":0.99999999999999999999}', "id", 0),
+    (b'{"amount":1.5, "id" : 2147483647.9999999999 }', "id", 2**31 - 1),
+    (b'{"id":1.25e2}', "id", 125),
+    (b'{"type":"a\\":1.5,", "amount":2.5}', "type", 'a":1.5,'),
+    (b'{"type":"' + b"\\n:" * 20_000 + b'", "amount":2.5}', "amount", 2.5),
     (b'{"id":-2147483648}', "id", -(2**31)),
     (b'{"id":1,"id":2}', "id", 2),
     (b'{"id":1,"id":null}', "id", 0),
@@ -44,6 +49,8 @@ REFUSED = {
         b"{'id':1}",
         b'{"id":1,}',
         b'{"id":01}',
+        b'{"id":01.5}',
+        b'{"id":1.}',
         b'{"amount":NaN}',
         b'{"memo":1',
     ],
@@ -58,6 +65,7 @@ REFUSED = {
         b'{"amount":"1d"}',
         b'{"amount":"0x1p3"}',
         b'{"amount":"inf"}',
+        b'{"amount":"\\"Infinity\\""}',
         b'{"amount":"nan"}',
         b'{"amount":"null"}',
         b'{"amount":[1]}',
