@@ -70,7 +70,7 @@ def _shortest_whole(amount: Column) -> Column:
 
 
 def fixed_text(amount: Column) -> Column:
-    """A finite amount with exactly six decimals, halves away from zero, and no exponent."""
+    """A finite amount with exactly six decimals, halves away from zero, and no exponent. Zero keeps its sign."""
     from_shortest = shortest_text(amount).try_cast(f"decimal(38,{GRAPH_DECIMALS})").cast("string")
-    formatted = F.format_string(f"%.{GRAPH_DECIMALS}f", amount + 0.0)
+    formatted = F.format_string(f"%.{GRAPH_DECIMALS}f", amount)
     return F.coalesce(F.when(F.abs(amount) >= 1e15, from_shortest), formatted)

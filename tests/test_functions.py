@@ -35,7 +35,7 @@ def test_the_graph_has_no_negative_zero(spark):
 
 
 def test_fixed_text(spark):
-    values = some_amounts()
+    values = [*some_amounts(), -0.0]
     assert apply(spark, amounts.fixed_text, values) == [f"{six_decimals(value):f}" for value in values]
 
 
@@ -84,5 +84,5 @@ def test_hour_labels_are_utc(spark):
 
 
 def test_text_cannot_leave_a_cypher_literal_or_its_line(spark):
-    texts = ["O'Neil", "ends in \\", "two\nlines", "100%s"]
-    assert apply(spark, cypher.string_literal, texts) == [r"'O\'Neil'", r"'ends in \\'", r"'two\nlines'", "'100%s'"]
+    texts = ["O'Neil", "ends in \\", "two\r\nlines", "100%s"]
+    assert apply(spark, cypher.string_literal, texts) == [r"'O\'Neil'", r"'ends in \\'", r"'two\r\nlines'", "'100%s'"]
