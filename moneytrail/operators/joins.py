@@ -86,11 +86,3 @@ def possible_matches(stored: DataFrame, batch: DataFrame, on: Sequence[str]) ->
     fingerprint = F.xxhash64(*on)
     wanted = F.broadcast(batch.select(fingerprint.alias("_fingerprint")))
     return stored.join(wanted, fingerprint == F.col("_fingerprint"), "left_semi")
-
-
-def absent_from(batch: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows of ``batch`` that no row of ``stored`` equals in the non-null columns ``on``."""
-    known = stored.select(*on)
-    if not fits_broadcast(known):
-        known = possible_matches(known, batch, on).distinct()
-    return batch.join(known, list(on), "left_anti")

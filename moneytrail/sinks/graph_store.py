@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from moneytrail.operators.joins import absent_from
+from moneytrail.operators.joins import fits_broadcast
 from moneytrail.schemas import PATH
-from moneytrail.storage.tables import Table
+from moneytrail.storage.index import DigestIndex
+from moneytrail.storage.tables import Table, conform, new_label
 
 
 class GraphStore(Table):
@@ -13,7 +14,28 @@ class GraphStore(Table):
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType = PATH):
         super().__init__(spark, path, schema)
+        self._index: DigestIndex | None = None
+        self._indexed_state = None
 
     def merge(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add, once, each of ``rows`` that equals no stored row. Merging again changes nothing."""
-        self.append(absent_from(rows.distinct(), self.read(), self.schema.names), label)
+        """Add, once, each of ``rows`` that equals no stored row. Merging again changes nothing.
+
+        A graph within the broadcast limit is compared directly. A larger one is read once into an
+        index, and from then on a merge neither lists nor reads it. The index is built anew if the
+        graph has changed in another way, or if a merge stopped halfway.
+        """
+        label = label or new_label()
+        if self.has(label):
+            return
+        offered = conform(rows, self.schema).distinct()
+        if self._indexed_state != self.state():
+            stored = self.read()
+            if fits_broadcast(stored):
+                self.append(offered.join(stored, self.schema.names, "left_anti"), label)
+                return
+            self._index = DigestIndex(stored)
+        self._indexed_state = None
+        with self._index.absent(offered) as new:
+            self.append(new, label)
+        self._index.add(self.read_batch(label))
+        self._indexed_state = self.state()

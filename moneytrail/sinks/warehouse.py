@@ -1,6 +1,7 @@
 """The warehouse: every accepted transfer as it was sent, append only."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,15 +10,26 @@ from moneytrail.functions.clock import day_number, step_number
 from moneytrail.operators.joins import possible_matches
 from moneytrail.operators.sequences import repeat_rows
 from moneytrail.schemas import INT, LONG, WAREHOUSE, record
-from moneytrail.storage.tables import BASE_LABEL, Table
+from moneytrail.storage.tables import BASE_LABEL, Table, conform
 
 _COUNTED = record(WAREHOUSE, copies=LONG)
 _DAILY = record(WAREHOUSE, day_no=INT, copies=LONG)
 
 
-def warehouse_rows(transfers: DataFrame) -> DataFrame:
-    """Decoded transfers in the warehouse's types."""
-    return transfers.select(*[F.col(field.name).cast(field.dataType) for field in WAREHOUSE])
+def lacking_rows(transfers: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each transfer as often as it exceeds the ``copies`` of the equal ``stored`` rows.
+
+    ``exceptAll`` would give the same rows, but it builds all copies of a row in one task's memory.
+    """
+    wanted = conform(transfers, WAREHOUSE)
+    lacking = (
+        wanted.withColumn("copies", F.lit(1))
+        .union(possible_matches(stored, wanted, WAREHOUSE.names).withColumn("copies", -F.col("copies")))
+        .groupBy(*WAREHOUSE.names)
+        .agg(F.sum("copies").alias("copies"))
+        .where(F.col("copies") > 0)
+    )
+    return repeat_rows(lacking, "copies")
 
 
 class Warehouse(Table):
@@ -27,23 +39,15 @@ class Warehouse(Table):
         super().__init__(spark, path, WAREHOUSE)
 
     def append_missing(self, transfers: DataFrame) -> DataFrame:
-        """Append as many copies of each transfer as the table lacks, and return the appended rows.
-
-        ``exceptAll`` would give the same rows, but it builds all copies of a row in one task's memory.
-        """
-        wanted = warehouse_rows(transfers)
-        stored = possible_matches(self._counted(), wanted, WAREHOUSE.names)
-        lacking = (
-            wanted.withColumn("copies", F.lit(1))
-            .union(stored.withColumn("copies", -F.col("copies")))
-            .groupBy(*WAREHOUSE.names)
-            .agg(F.sum("copies").alias("copies"))
-            .where(F.col("copies") > 0)
-        )
+        """Append as many copies of each transfer as the table lacks, and return the appended rows."""
         label = f"backfill-{uuid.uuid4().hex}"
-        self.append(repeat_rows(lacking, "copies"), label)
+        self.append(lacking_rows(transfers, self._counted()), label)
         return self.read_batch(label)
 
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows by a ``change`` of them, which keeps the ``copies`` that each stands for."""
+        self.replace(change(self._counted()), _COUNTED)
+
     def compact_by_day(self) -> DataFrame:
         """Rewrite the table as one folder per ``day_no``, holding equal rows once with their ``copies``.
 

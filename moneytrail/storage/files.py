@@ -38,3 +38,29 @@ def publish(spark: SparkSession, finished: str, target: str) -> None:
     system.mkdirs(destination.getParent())
     if not system.rename(source, destination):
         raise OSError(f"could not publish {finished} as {target}")
+
+
+def modified(spark: SparkSession, path: str) -> int | None:
+    """When a folder last gained or lost an entry, in epoch milliseconds; None if it is missing."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getModificationTime() if system.exists(location) else None
+
+
+class OwnFolders:
+    """The folders that one writer has made in this run, which are the only ones that it may remove."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def publish(self, finished: str, target: str) -> None:
+        """Publish a folder and remember it."""
+        publish(self._spark, finished, target)
+        self._made.add(target)
+
+    def remove(self, folder: str) -> None:
+        """Remove ``folder`` if it was published here, and otherwise leave it."""
+        if folder in self._made:
+            system, location = _locate(self._spark, folder)
+            system.delete(location, True)
+            self._made.remove(folder)

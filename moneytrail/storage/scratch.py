@@ -52,6 +52,10 @@ class Scratch:
         return self
 
     def __exit__(self, *_: object) -> None:
+        self.close()
+
+    def close(self) -> None:
+        """Remove the folder with all its tables."""
         own_folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
         own_folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(own_folder, True)
 

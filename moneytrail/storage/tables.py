@@ -4,8 +4,8 @@
 
 Every write goes to a staging folder and is then renamed into place, the same atomic rename that
 streaming checkpoints rely on. A label that is already in the table is not written again, and a
-rewrite becomes the next version. Nothing is ever overwritten or deleted; expiring old versions
-is left to the retention rules of the storage. A table has one writer at a time.
+rewrite becomes the next version. Nothing is ever overwritten, and a writer removes only what it wrote
+itself; expiring the rest is left to the retention rules of the storage. A table has one writer at a time.
 """
 
 import uuid
@@ -19,6 +19,7 @@ from moneytrail.schemas import LONG, record
 from moneytrail.storage import files
 
 BASE_LABEL = "base"
+REVISIONS_PER_COMPACTION = 1_000
 
 
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -26,6 +27,16 @@ def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
 
 
+def new_label() -> str:
+    """A batch label that no table has."""
+    return uuid.uuid4().hex
+
+
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema``, in its order and types."""
+    return rows.selectExpr(*[f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in schema])
+
+
 class Table:
     """A table that grows by labelled batches and can be rewritten as a whole."""
 
@@ -34,6 +45,7 @@ class Table:
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_by = list(partition_by)
+        self._written = files.OwnFolders(spark)
 
     def create_if_missing(self) -> None:
         """Store the declared columns, or check them against those of the existing table."""
@@ -54,10 +66,14 @@ class Table:
         return self._read(f"{self._current()}/batch={label}")
 
     def follow(self) -> DataFrame:
-        """The current version as a stream. Each trigger takes whole batches, in the order of writing."""
-        folder = self._current()
-        files.make_folder(self.spark, folder)
-        return self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(folder)
+        """The appended rows as a stream. Each trigger takes whole batches, in the order of writing.
+
+        A batch is read where it was first published, and the files of a rewrite are passed over, so
+        a compaction neither repeats nor hides a row. Keep old versions until all followers have read them.
+        """
+        files.make_folder(self.spark, self.path)
+        stream = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(self.path)
+        return stream.where(~F.col("_metadata.file_path").contains(f"/batch={BASE_LABEL}/"))
 
     def labels(self) -> list[str]:
         """The labels of the batches in the current version."""
@@ -69,18 +85,50 @@ class Table:
 
     def append(self, rows: DataFrame, label: str | int | None = None) -> None:
         """Add ``rows`` unless ``label`` is in the table already. Without a label they are always added."""
-        label = uuid.uuid4().hex if label is None else label
+        label = new_label() if label is None else label
         if not self.has(label):
-            files.publish(self.spark, self._stage(rows), f"{self._current()}/batch={label}")
+            self._written.publish(self._stage(conform(rows, self.schema)), f"{self._current()}/batch={label}")
+
+    def replace(self, rows: DataFrame, schema: StructType | None = None) -> None:
+        """Make ``rows`` the whole table. They may come from the table, which stays readable meanwhile.
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. They may come from the table, which stays readable meanwhile."""
+        ``schema`` may name further columns to store beside the declared ones.
+        """
         following = self._version(max(self._versions(), default=0) + 1)
-        files.publish(self.spark, self._stage(rows, f"/batch={BASE_LABEL}"), following)
+        self._written.publish(self._stage(conform(rows, schema or self.schema), f"/batch={BASE_LABEL}"), following)
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows by a ``change`` of them."""
+        self.replace(change(self.read()))
 
     def compact(self) -> None:
         """Rewrite the many small files that a stream leaves as few large ones."""
-        self.replace(self.read().hint("rebalance", *self.partition_by))
+        self.rewrite(lambda rows: rows.hint("rebalance", *self.partition_by))
+
+    def discard(self, label: str | int) -> None:
+        """Remove a batch of the current version, if this object wrote it."""
+        self._written.remove(f"{self._current()}/batch={label}")
+
+    def discard_old_versions(self) -> list[str]:
+        """Remove the rows that this object wrote before the current version; list the folders that still hold any.
+
+        An empty folder stays for each label, so a batch that is repeated is still recognised.
+        """
+        staging = f"{self.path}/_staging"
+        left = [staging] if files.children(self.spark, staging) else []
+        for version in map(self._version, self._versions()[:-1]):
+            batches = [f"{version}/{name}" for name in files.children(self.spark, version)]
+            for folder in (*batches, version):
+                self._written.remove(folder)
+            for batch in batches:
+                files.make_folder(self.spark, batch)
+            if any(files.children(self.spark, batch) for batch in batches):
+                left.append(version)
+        return left
+
+    def state(self) -> tuple[str, int | None]:
+        """A value that changes with every write, and is read without listing the batches."""
+        return self._current(), files.modified(self.spark, self._current())
 
     def _versions(self) -> list[int]:
         names = files.children(self.spark, self.path)
@@ -94,8 +142,7 @@ class Table:
 
     def _stage(self, rows: DataFrame, subfolder: str = "") -> str:
         staged = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        declared = rows.selectExpr(*[f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in self.schema])
-        declared.write.parquet(staged + subfolder, partitionBy=self.partition_by)
+        rows.write.parquet(staged + subfolder, partitionBy=self.partition_by)
         return staged
 
     def _read(self, folder: str) -> DataFrame:
@@ -109,7 +156,8 @@ class KeyedTable:
     """A table with one current row per key, kept by one stream.
 
     An upsert appends only the changed rows, so it costs as much as the batch and not as much as
-    the table. Readers take each key's latest revision.
+    the table. Readers take each key's latest revision. Now and then an upsert also compacts, which
+    bounds the folders and superseded rows that they have to read.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
@@ -124,6 +172,8 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, revision: int) -> None:
         """Insert or replace ``rows``, which hold each key once. Repeating a revision changes nothing."""
         self._revisions.append(rows.withColumn("revision", F.lit(revision)), revision)
+        if revision > 0 and revision % REVISIONS_PER_COMPACTION == 0:
+            self.compact()
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The current row of every key. ``narrow`` may discard unwanted keys before the shuffle."""

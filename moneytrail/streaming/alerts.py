@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moneytrail.functions.clock import floor_div, interval, micros, micros_between
-from moneytrail.operators.joins import absent_from
 from moneytrail.operators.outcomes import passed
 from moneytrail.operators.selections import account_links, between_accounts
 from moneytrail.schemas import DOUBLE, LONG, STRING, record
 from moneytrail.session import cached
+from moneytrail.storage.index import DigestIndex
 from moneytrail.storage.tables import KeyedTable, Table
 from moneytrail.streaming.firsts import keep_firsts, with_first_markers
 from moneytrail.streaming.monitor import MAX_ALERT_LAG, Monitor, timely_payments, with_receipt_watermark
@@ -59,14 +59,16 @@ class CashOutMatches(Monitor):
     """Pairs a ``TRANSFER`` into an account with each ``CASH_OUT`` of the same amount soon after it.
 
     The join key holds the amount and a time slot beside the account, which spreads the state of a
-    busy account over all tasks.
+    busy account over all tasks. Transfers that agree in all three are spread over ``salts`` tasks,
+    each of which gets a copy of the cash-outs.
     """
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str, within: timedelta = timedelta(hours=1)):
+    def __init__(self, spark: SparkSession, folder: str, within: timedelta = timedelta(hours=1), salts: int = 8):
         super().__init__(spark, folder)
         self.within = within
+        self.salts = salts
         schema = record(
             transfer_delivery_id=LONG,
             cash_out_delivery_id=LONG,
@@ -88,6 +90,7 @@ class CashOutMatches(Monitor):
             "amount",
             F.col("publish_time").alias("paid_in"),
             F.explode(F.array(slot, slot + 1)).alias("slot"),
+            F.pmod(F.hash("delivery_id"), F.lit(self.salts)).alias("salt"),
         )
         cash_outs = usable.where(F.col("type") == "CASH_OUT").select(
             F.col("delivery_id").alias("cash_out_delivery_id"),
@@ -96,9 +99,10 @@ class CashOutMatches(Monitor):
             "amount",
             F.col("publish_time").alias("paid_out"),
             slot.alias("slot"),
+            F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1))).alias("salt"),
         )
         return (
-            transfers.join(cash_outs, ["account", "amount", "slot"])
+            transfers.join(cash_outs, ["account", "amount", "slot", "salt"])
             .where(f"paid_out >= paid_in AND paid_out <= paid_in + INTERVAL {interval(self.within)}")
             .withColumn("gap_ms", floor_div(micros_between("paid_in", "paid_out"), 1000))
         )
@@ -122,6 +126,7 @@ class NewPayees(Monitor):
         self.output = Table(spark, f"{folder}/alerts", record(pair, delivery_id=LONG, amount=DOUBLE, publish_ms=LONG))
         self.known_pairs = Table(spark, f"{folder}/known_pairs", pair)
         self.known_pairs.append(account_links(history).toDF(*self._PAIR), "history")
+        self._index = DigestIndex(self.known_pairs.read())
 
     def plan(self, stream: DataFrame) -> DataFrame:
         transfers = between_accounts(passed(stream)).selectExpr(
@@ -135,5 +140,5 @@ class NewPayees(Monitor):
         return with_first_markers(transfers, self._PAIR)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(keep_firsts(batch, self._PAIR)) as firsts:
-            self.output.append(absent_from(firsts, self.known_pairs.read(), self._PAIR), batch_id)
+        with cached(keep_firsts(batch, self._PAIR)) as firsts, self._index.absent(firsts) as unknown:
+            self.output.append(unknown, batch_id)

@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from moneytrail.storage.tables import Table
 
+KEPT_SNAPSHOTS = 10
+
 
 class CarryOver:
     """One complete snapshot of the state per batch, so a repeated batch starts from the same state."""
@@ -25,8 +27,9 @@ class CarryOver:
         return self._snapshots.read_batch(batch_id - 1)
 
     def leave(self, state: DataFrame, batch_id: int) -> None:
-        """Record the state after a batch."""
+        """Record the state after a batch, and drop a snapshot of this run that no repeat can need."""
         self._snapshots.append(state, batch_id)
+        self._snapshots.discard(batch_id - KEPT_SNAPSHOTS)
 
     def latest(self) -> DataFrame:
         """The state after the last batch."""

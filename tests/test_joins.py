@@ -70,10 +70,11 @@ class TestBeyondTheBroadcastLimit:
         assert_rows(entries_for(batch, directory), [("A1",), ("A2",), ("A3",)])
 
     @pytest.mark.parametrize("limit", [0, 10**6])
-    def test_absent_rows_with_and_without_fingerprints(self, spark, lookup, monkeypatch, limit):
+    def test_no_match_is_lost_with_or_without_fingerprints(self, spark, lookup, monkeypatch, limit):
         monkeypatch.setattr(joins, "MAX_BROADCAST_FINGERPRINTS", limit)
         batch = spark.range(ROWS // 2 - 2, ROWS // 2 + 2).toDF("key")
-        assert_rows(joins.absent_from(batch, lookup, ["key"]), [(ROWS // 2,), (ROWS // 2 + 1,)])
+        absent = batch.join(joins.possible_matches(lookup, batch, ["key"]), "key", "left_anti")
+        assert_rows(absent, [(ROWS // 2,), (ROWS // 2 + 1,)])
 
     def test_a_small_batch_is_matched_without_shuffling_the_table(self, spark, lookup):
         matches = joins.possible_matches(lookup, spark.range(3).toDF("key"), ["key"])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from moneytrail.operators import paths
 from moneytrail.operators.dedup import accepted_transfers
 from moneytrail.operators.enrich import enrich
-from moneytrail.plans.maintenance.jobs import path_graph_tables
+from moneytrail.plans.maintenance.jobs import graph_bulk_export, path_graph_tables
 from moneytrail.plans.workspace import Workspace
 from moneytrail.schemas import PATH
 from moneytrail.sinks import repairs
@@ -64,6 +64,12 @@ def test_the_bulk_files_give_back_every_path(work, tmp_path):
     assert len(nodes) == 4 * len(found)
 
 
+def test_the_bulk_export_job_has_four_nodes_and_three_relationships_per_path(spark, work, awkward_dataset):
+    distinct = work.data.stored_paths().distinct().count()
+    lines = graph_bulk_export(spark, awkward_dataset).distinct().groupBy("kind").count()
+    assert_rows(lines, [("nodes", 4 * distinct), ("relationships", 3 * distinct)])
+
+
 def test_a_rebuild_accounts_for_every_row_and_a_rerun_replaces_it(work):
     history, directory = work.data.history(), work.data.directory()
     work.graph.append(work.data.stored_paths())
@@ -107,8 +113,9 @@ def test_replaying_twice_is_replaying_once(work):
 def test_a_backfill_does_not_bring_back_compacted_copies(work):
     history = work.data.history()
     work.warehouse.append(history)
-    work.warehouse.compact_by_day()
-    assert work.warehouse.append_missing(history).count() == 0
+    for compact in (work.warehouse.compact_by_day, work.warehouse.compact):
+        compact()
+        assert work.warehouse.append_missing(history).count() == 0
 
 
 def test_compaction_takes_in_later_appends_and_keeps_counting_copies(work):

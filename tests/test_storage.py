@@ -5,8 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from moneytrail.schemas import LONG, STRING, record
+from moneytrail.storage import tables
 from moneytrail.storage.scratch import Scratch, materialize, shared_root
 from moneytrail.storage.tables import KeyedTable, Table
+from moneytrail.streaming import carryover
 from tests.compare import assert_rows
 
 
@@ -63,6 +65,32 @@ def test_a_keyed_table_gives_the_latest_revision(spark, tmp_path):
     assert_rows(keyed.read(), expected)
 
 
+def test_a_keyed_table_compacts_itself(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "REVISIONS_PER_COMPACTION", 3)
+    keyed = KeyedTable(spark, str(tmp_path), record(id=LONG, value=LONG), ["id"])
+    for revision in range(4):
+        keyed.upsert(spark.range(2).withColumn("value", F.lit(revision)), revision)
+    assert_rows(keyed.read(), [(0, 3), (1, 3)])
+    assert len(keyed.read().inputFiles()) == 1 and keyed.has(3)
+
+
+def test_carried_state_keeps_only_its_last_snapshots(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(carryover, "KEPT_SNAPSHOTS", 2)
+    state = carryover.CarryOver(spark, str(tmp_path), record(id=LONG))
+    for batch_id in range(5):
+        state.leave(spark.range(batch_id), batch_id)
+    assert sorted(path.name for path in tmp_path.glob("version=*/*")) == ["batch=3", "batch=4"]
+
+
+def test_a_writer_removes_only_what_it_wrote_itself(spark, table):
+    table.append(spark.range(1), "theirs")
+    mine = Table(spark, table.path, table.schema)
+    mine.append(spark.range(1), "mine")
+    mine.compact()
+    assert mine.discard_old_versions() == [f"{table.path}/version=000001"]
+    assert {file.parent.name for file in Path(table.path).glob("version=000001/*/part-*")} == {"batch=theirs"}
+
+
 def test_scratch_removes_its_own_tables_and_nothing_else(spark):
     root = Path(shared_root(spark)) / "moneytrail"
     result = materialize(spark.range(3))
