@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moneytrail.learning.classifier import Classifier, train_classifier
 from moneytrail.learning.features import account_habits, feature_names, with_features
+from moneytrail.operators.enrich import entries_for
 from moneytrail.operators.selections import is_fraud
 
 
@@ -24,5 +25,5 @@ class FraudModel:
 
     def score(self, transfers: DataFrame) -> DataFrame:
         """Add ``score`` to warehouse rows or decoded transfers with a positive amount."""
-        scored = self._classifier.score(with_features(transfers, self._habits, counted=False))
+        scored = self._classifier.score(with_features(transfers, entries_for(transfers, self._habits), counted=False))
         return scored.select(*transfers.columns, "score")

@@ -33,7 +33,7 @@ def attach_ends(rows: DataFrame, per_account: DataFrame, how: str = "left") -> D
 
 
 def entries_for(transfers: DataFrame, directory: DataFrame) -> DataFrame:
-    """Narrow a large directory to the accounts of a micro-batch, so that the batch does not shuffle all of it."""
+    """Narrow a large table by ``account`` to those of a micro-batch, so that the batch does not shuffle it all."""
     return possible_matches(directory, transfers.selectExpr("stack(2, nameOrig, nameDest) AS account"), ["account"])
 
 

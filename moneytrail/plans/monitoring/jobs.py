@@ -12,7 +12,7 @@ from moneytrail.streaming.firings import ReportingIngest
 from moneytrail.streaming.monitor import HorizonDedup, replay_through
 from moneytrail.streaming.networks import GraphComponents
 from moneytrail.streaming.runner import DEFAULT_TRIGGER, running
-from moneytrail.streaming.windows import AccumulatingPanes, WindowLateness, WindowTotals
+from moneytrail.streaming.windows import HALF_SECONDS, AccumulatingPanes, WindowLateness, WindowTotals
 
 LIVE_ARRIVALS = 6
 
@@ -31,7 +31,7 @@ def stream_window_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     A closed window's count is final, so it can be passed on. Late deliveries go to a side table instead
     of being lost.
     """
-    return Workspace(spark, data_dir).watch(WindowLateness)
+    return Workspace(spark, data_dir).watch(WindowLateness, decode_if=HALF_SECONDS.is_late())
 
 
 def stream_accumulating_panes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def stream_accumulating_panes(spark: SparkSession, data_dir: str) -> DataFrame:
     A window fires 500 ms after its first waiting delivery, or when it closes. A reader can simply take
     its latest firing.
     """
-    return Workspace(spark, data_dir).watch(AccumulatingPanes)
+    return Workspace(spark, data_dir).watch(AccumulatingPanes, decode_if=False)
 
 
 def stream_live_trigger(spark: SparkSession, data_dir: str) -> DataFrame:

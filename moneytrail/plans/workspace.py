@@ -1,10 +1,12 @@
 """A fresh folder in which a job finds a dataset laid out as it would be in production."""
 
+from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from moneytrail.operators.lookups import ACCOUNTS, CUSTOMERS, Export
 from moneytrail.session import side_by_side
@@ -12,7 +14,7 @@ from moneytrail.sinks.graph_store import GraphStore
 from moneytrail.sinks.quarantine import Quarantine
 from moneytrail.sinks.warehouse import Warehouse
 from moneytrail.sources.datasets import Dataset
-from moneytrail.sources.exports import ExportFiles
+from moneytrail.sources.exports import ExportFiles, as_file_lines
 from moneytrail.sources.messages import MessageSource
 from moneytrail.sources.replay import MIN_BATCHES, Replay
 from moneytrail.storage.scratch import new_folder
@@ -50,7 +52,7 @@ class Workspace:
         """Write a lookup export as text, over the one that this workspace wrote before, and give its path."""
         path = self.path(f"exports/{export.stage}")
         lines = self.data.lines(export, next_export=next_export)
-        lines.write.mode("overwrite").text(path, lineSep=LINE_SEPARATOR)
+        as_file_lines(lines).write.mode("overwrite").text(path, lineSep=LINE_SEPARATOR)
         return path
 
     def export_files(self, next_export: bool = False) -> ExportFiles:
@@ -66,14 +68,19 @@ class Workspace:
         return IngestSettings(source, checkpoint, self.quarantine.table.path, trigger=trigger, **outputs)
 
     def watch(
-        self, kind: type[Monitor], restart: bool = False, min_batches: int = MIN_BATCHES, **options: Any
+        self,
+        kind: type[Monitor],
+        restart: bool = False,
+        min_batches: int = MIN_BATCHES,
+        decode_if: Column | bool = True,
+        **options: Any,
     ) -> DataFrame:
         """Stream the deliveries through an intake into a monitor of this kind, and return its result.
 
         With ``restart``, both are stopped after the first batch and resume from what they stored.
         """
         replay = self.replay(min_batches=min_batches)
-        intake = Intake(self.spark, self.path("intake"))
+        intake = Intake(self.spark, self.path("intake"), decode_if)
         monitor = kind(self.spark, self.path("monitor"), **options)
         if restart:
             replay_through(replay, intake, monitor, batches=1)
@@ -85,3 +92,14 @@ def run_ingest(ingest: Ingest, replay: Replay, batches: int | None = None) -> No
     """Start an ingest, feed it that many batches of a replay, or all that remain, and stop it."""
     with replay.sized(), running(ingest.start()) as query:
         replay.feed(query, batches)
+
+
+def fails_with(message: str, run: Callable[[], None]) -> bool:
+    """Whether a drill's streaming job ended with the planned failure. Any other failure is raised."""
+    try:
+        run()
+    except StreamingQueryException as error:
+        if message not in str(error):
+            raise
+        return True
+    return False

@@ -16,6 +16,8 @@ from moneytrail.session import side_by_side
 from moneytrail.sinks.quarantine import Quarantine, line_rejects
 from moneytrail.storage.tables import store
 
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
 
 @dataclass(frozen=True)
 class ExportFiles:
@@ -36,10 +38,20 @@ class ExportFiles:
 
 
 def read_lines(spark: SparkSession, path: str, line_separator: str | None = None) -> DataFrame:
-    """A UTF-8 text file as rows of ``line``."""
+    """A UTF-8 text file as rows of ``line``. A byte order mark at its start is no part of the first line."""
     return spark.read.text(path, lineSep=line_separator).select(F.make_valid_utf8("value").alias("line"))
 
 
+def as_file_lines(lines: DataFrame) -> DataFrame:
+    """Rows of ``line`` to write as text, such that ``read_lines`` gives each back unchanged.
+
+    Where a file would start with U+FEFF, a byte order mark goes in front for the reader to drop.
+    """
+    opens_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    mark = F.when(opens_file & F.col("line").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
+    return lines.select(F.concat(mark, "line").alias("line"))
+
+
 def take_snapshot(lines: DataFrame, export: Export, folder: str, quarantine: Quarantine) -> DataFrame:
     """Check and store the lines of one export, quarantine the refused ones, and return all of them.
 

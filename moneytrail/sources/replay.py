@@ -1,5 +1,6 @@
 """Feeding retained deliveries to streaming jobs, in the order in which they were received."""
 
+import math
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from datetime import datetime
@@ -14,7 +15,8 @@ from moneytrail.storage import files
 
 # Even a small replay has two batches, so that state is carried from one to the next.
 MIN_BATCHES = 2
-ROWS_PER_BATCH = 2_000_000_000
+# A batch is cached while it is written, so it is sized to the cluster. This many deliveries take some 200 MB.
+BATCH_ROWS_PER_CORE = 500_000
 
 
 class Replay:
@@ -38,7 +40,8 @@ class Replay:
 
         received = F.unix_micros("received_time")
         if cuts is None:
-            batches = max(min_batches, self.rows // ROWS_PER_BATCH)
+            batch_rows = BATCH_ROWS_PER_CORE * self.spark.sparkContext.defaultParallelism
+            batches = max(min_batches, math.ceil(self.rows / batch_rows))
             shares = [number / batches for number in range(1, batches)]
             quantiles = deliveries.select(received.alias("at")).approxQuantile("at", shares, 0.05 / batches)
             starts = [F.lit(int(quantile)) for quantile in quantiles]

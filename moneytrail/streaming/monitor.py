@@ -8,7 +8,7 @@ from abc import ABC, abstractmethod
 from contextlib import ExitStack
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,6 +30,7 @@ MAX_ALERT_LAG = timedelta(hours=1)
 INTAKE = record(
     record(delivery_id=LONG, message_id=STRING, publish_time=TIMESTAMP, received_time=TIMESTAMP, reason=STRING),
     TRANSFER,
+    stated_time=TIMESTAMP,
 )
 
 
@@ -71,19 +72,44 @@ class Monitor(ABC):
 
 
 class Intake(Monitor):
-    """Follows raw deliveries and stores the first of each message, decoded or with its ``reason``."""
+    """Follows raw deliveries and stores the first of each message, decoded or with its ``reason``.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Only the payloads that meet ``decode_if`` are read and shuffled; the others are ``not_decoded``.
+
+    Monitors take ``received_time`` as their clock, so it must not run back from one batch to the
+    next. A delivery that is read after a later one therefore counts as received with that one, and
+    ``stated_time`` keeps its own value. It is then late by the monitors' rules, and not lost to a watermark.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, decode_if: Column | bool = True):
         super().__init__(spark, folder)
         self.remembered = AllIds()
         self.output = Table(spark, f"{folder}/deliveries", INTAKE)
+        self._decode_if = F.lit(decode_if)
+        self._clock: int | None = None
+        self._clock_batch: int | None = None
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        return self.remembered.plan(stream)
+        needed = {"payload": F.when(self._decode_if, F.col("payload")), "is_decoded": self._decode_if}
+        return self.remembered.plan(stream.withColumns(needed))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        newest, seen = F.max(F.unix_micros("received_time")).alias("newest"), Observation()
+        if batch_id and self._clock_batch != batch_id - 1:
+            self._clock = self.output.read().agg(newest).first()[0]
+        clock = F.timestamp_micros(F.lit(self._clock).cast("long"))
+        corrections = {
+            "stated_time": F.when(F.col("received_time") < clock, F.col("received_time")),
+            "received_time": F.greatest("received_time", clock),
+            "reason": F.when(F.col("is_decoded"), F.col("reason")).otherwise("not_decoded"),
+        }
         with self.remembered.admit(batch, batch_id) as kept:
-            self.output.append(decode(kept), batch_id)
+            self.output.append(decode(kept).withColumns(corrections).observe(seen, newest), batch_id)
+        self._clock, self._clock_batch = seen.get["newest"] or self._clock, batch_id
+
+    def out_of_order(self) -> DataFrame:
+        """The deliveries that were read after a later one."""
+        return self.output.read().where(F.col("stated_time").isNotNull())
 
 
 class HorizonDedup(Monitor):

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from moneytrail.graph.adjacency import vertices_of
 from moneytrail.graph.components import components_in, relabel
 from moneytrail.graph.entities import entity_links, key_of, label_of
-from moneytrail.operators.enrich import enrich
+from moneytrail.operators.enrich import enrich, entries_for
 from moneytrail.operators.joins import join_lookup, possible_matches
 from moneytrail.operators.outcomes import passed
 from moneytrail.operators.paths import to_paths
 from moneytrail.schemas import STRING, record
 from moneytrail.sinks.graph_store import GraphStore
 from moneytrail.storage.scratch import Scratch
-from moneytrail.storage.tables import KeyedTable
+from moneytrail.storage.tables import KeyedTable, Table
 from moneytrail.streaming.monitor import Monitor
 from moneytrail.streaming.runner import batch_label
 
@@ -24,7 +24,9 @@ class GraphComponents(Monitor):
     """Merges each batch's paths into ``graph`` and updates a stored table of components.
 
     Components only ever join. A batch is therefore solved on the small graph between the components
-    that it touches, and only vertices that are new or change their component are written.
+    that it touches. A vertex is stored once, in ``members``, with the name that its component had
+    then. The ``output`` table says what each name that was given up has become, so joining two
+    large components writes one row.
     """
 
     output_mode = "append"
@@ -33,38 +35,45 @@ class GraphComponents(Monitor):
         super().__init__(spark, folder)
         self.graph = graph
         self.directory = directory
-        schema = record(vertex=STRING, component=STRING, old_component=STRING)
-        self.output = KeyedTable(spark, f"{folder}/components", schema, ["vertex"])
-        if not self.output.has(_BEFORE_THE_STREAM):
+        self.members = Table(spark, f"{folder}/members", record(vertex=STRING, component=STRING, old_component=STRING))
+        self.output = KeyedTable(spark, f"{folder}/renames", record(component=STRING, name=STRING), ["component"])
+        if not self.members.has(_BEFORE_THE_STREAM):
             with Scratch(spark) as scratch:
                 initial = components_in(scratch, entity_links(graph.read()))
-                self.output.upsert(initial.withColumn("old_component", F.col("component")), _BEFORE_THE_STREAM)
+                self.members.append(initial.withColumn("old_component", F.col("component")), _BEFORE_THE_STREAM)
 
     def plan(self, stream: DataFrame) -> DataFrame:
         return passed(stream).select("delivery_id", "nameOrig", "nameDest", "amount")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with Scratch(self.spark) as scratch:
-            paths = scratch.save(to_paths(enrich(batch, self.directory)).distinct())
+            paths = scratch.save(to_paths(enrich(batch, entries_for(batch, self.directory))).distinct())
             self.graph.merge(paths, batch_label(batch, batch_id))
 
-            links = entity_links(paths)
+            links, renamed = entity_links(paths), scratch.save(self.output.read())
             touched = vertices_of(links)
-            known = scratch.save(self.output.read(lambda rows: possible_matches(rows, touched, ["vertex"])))
+            stored = possible_matches(self.members.read(), touched, ["vertex"])
+            known = scratch.save(_under_current_names(stored, renamed))
             contracted = relabel(links, known.select("vertex", "component")).where("src != dst")
             joined = components_in(scratch, contracted).where("vertex != component")
-            renames = scratch.save(joined.selectExpr("vertex AS component", "component AS new_name"))
+            renames = scratch.save(joined.selectExpr("vertex AS component", "component AS name"))
 
-            # A name is given up for good, so a stored row that bears a current name is itself current.
-            moving = self.output.read(lambda rows: join_lookup(rows, renames, "component", "left_semi"))
-            entering = touched.join(known, "vertex", "left_anti").withColumn("component", F.col("vertex"))
-            changed = join_lookup(moving.unionByName(entering, allowMissingColumns=True), renames, "component", "left")
-            self.output.upsert(changed.withColumn("component", F.coalesce("new_name", "component")), batch_id)
+            entering = touched.join(known, "vertex", "left_anti")
+            entering = entering.selectExpr("vertex", "vertex AS component", "NULL AS old_component")
+            self.members.append(_under_current_names(entering, renames), batch_id)
+            given_up = renames.join(known.select("component").distinct(), "component", "left_semi")
+            passed_on = join_lookup(renamed, renames.toDF("name", "new_name"), "name").select("component", "new_name")
+            self.output.upsert(given_up.union(passed_on), batch_id)
 
     def result(self) -> DataFrame:
-        return self.output.read().select(
+        return _under_current_names(self.members.read(), self.output.read()).select(
             label_of("vertex").alias("label"),
             key_of("vertex").alias("entity_key"),
             key_of("component").alias("component"),
             key_of("old_component").alias("old_component"),
         )
+
+
+def _under_current_names(members: DataFrame, renames: DataFrame) -> DataFrame:
+    renamed = join_lookup(members, renames, "component", "left")
+    return renamed.withColumn("component", F.coalesce("name", "component")).drop("name")

@@ -46,10 +46,8 @@ def start_stream(
 
     After a stop the last batch may be handed over again, so handlers must be safe to repeat.
     """
-    settings = stream.sparkSession.conf
-    for key, value in _STATE_DEFAULTS.items():
-        if settings.get(key, None) is None:
-            settings.set(key, value)
+    spark = stream.sparkSession
+    unset = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         started = time.monotonic()
@@ -58,7 +56,9 @@ def start_stream(
         log.info("wrote batch %d of %s in %.1f s", batch_id, checkpoint, time.monotonic() - started)
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    return writer.trigger(**schedule(trigger)).foreachBatch(handle).start()
+    # A query copies the session's settings as it starts, so the caller's session gets its own back.
+    with configured(spark, unset):
+        return writer.trigger(**schedule(trigger)).foreachBatch(handle).start()
 
 
 def batch_label(batch: DataFrame, batch_id: int) -> str:

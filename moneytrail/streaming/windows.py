@@ -141,7 +141,8 @@ class AccumulatingPanes(Monitor):
         )
         with Scratch(self.spark) as scratch:
             timed = scratch.save(self._with_firing_times(arrivals, scratch))
-            is_due = F.col("fired") <= now
+            # A batch of only redeliveries shows an earlier clock, which must not take a firing back.
+            is_due = F.col("reported") | (F.col("fired") <= now)
             self.open_windows.leave(timed.where(close > now).withColumn("reported", is_due), batch_id)
             self.output.append(_unreported_panes(timed.where(is_due)), batch_id)
 

@@ -4,12 +4,13 @@ import pytest
 
 from moneytrail.operators.lookups import ACCOUNTS, CUSTOMERS, check_lines
 from moneytrail.operators.outcomes import passed
+from moneytrail.plans.ingest.jobs import customer_snapshot_load
 from moneytrail.sinks.quarantine import Quarantine, RefusedInputError
 from moneytrail.sinks.repairs import update_lookup
 from moneytrail.sources.datasets import Dataset
 from moneytrail.sources.exports import read_lines, take_snapshot
 from moneytrail.storage.tables import Table
-from tests.builders import LINES, frame
+from tests.builders import LINES, frame, write_dataset
 from tests.compare import assert_rows
 
 
@@ -60,3 +61,10 @@ def test_strict_loading_fails_without_showing_card_numbers(spark, tmp_path):
     with pytest.raises(RefusedInputError) as refusal:
         take_snapshot(lines, ACCOUNTS, str(tmp_path / "lookups"), strict)
     assert str(refusal.value) == "accounts: 1 x short_line"
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_a_line_that_starts_like_a_byte_order_mark_is_kept_wherever_it_stands(spark, tmp_path, order):
+    lines = ["\N{BYTE ORDER MARK}C1,Ada", "C1,Bo"][::order]
+    loaded = customer_snapshot_load(spark, write_dataset(tmp_path, customer_lines=lines))
+    assert_rows(loaded.select("line", "reason"), [(line, None) for line in lines])

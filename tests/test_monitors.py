@@ -14,9 +14,9 @@ from moneytrail.streaming.alerts import CashOutMatches, NewPayees, VelocityAlert
 from moneytrail.streaming.monitor import HorizonDedup, Intake, replay_through
 from moneytrail.streaming.networks import GraphComponents
 from moneytrail.streaming.windows import AccumulatingPanes, WindowLateness, WindowTotals
-from tests.builders import MINUTE_MS, START, START_MS, delivery, transfer
+from tests.builders import MINUTE_MS, START, START_MS, delivery, transfer, write_dataset
 from tests.compare import assert_matches_sql, assert_rows, run_sql
-from tests.scenario import deliver
+from tests.scenario import ACCOUNT_LINES, CUSTOMER_LINES, deliver
 
 # Batches that end inside windows and panes of the awkward dataset.
 CUTS = [START + timedelta(minutes=m, milliseconds=ms) for m, ms in [(30, -600), (30, 100), (150, 260), (300, 500)]]
@@ -34,6 +34,13 @@ MONITORS = {
 }
 
 
+def options_for(kind, work):
+    if kind is GraphComponents:
+        work.graph.append(work.data.stored_paths())
+        return {"graph": work.graph, "directory": work.data.directory()}
+    return {"history": work.data.history()} if kind is NewPayees else {}
+
+
 def catch_up(monitor, stream):
     query = monitor.start(stream, trigger=None)
     query.awaitTermination()
@@ -61,14 +68,9 @@ def sent(number, published_minute, received_minute=None, **fields):
 
 @pytest.mark.parametrize("name", MONITORS)
 def test_other_batches_and_a_repeated_one_change_nothing(spark, awkward_dataset, monkeypatch, name):
-    work, kind, options = Workspace(spark, awkward_dataset), MONITORS[name], {}
-    if kind is NewPayees:
-        options = {"history": work.data.history()}
-    if kind is GraphComponents:
-        work.graph.append(work.data.stored_paths())
-        options = {"graph": work.graph, "directory": work.data.directory()}
+    work, kind = Workspace(spark, awkward_dataset), MONITORS[name]
     replay, intake = work.replay(cuts=CUTS), Intake(spark, work.path("intake"))
-    monitor = kind(spark, work.path("monitor"), **options)
+    monitor = kind(spark, work.path("monitor"), **options_for(kind, work))
 
     def store_and_die(batch, batch_id):
         kind.store(monitor, batch, batch_id)
@@ -101,6 +103,71 @@ def test_panes_fire_as_the_clock_passes_and_at_the_end(spark, tmp_path):
     assert_rows(script.monitor.result(), [first, *later])
 
 
+def test_a_pane_does_not_fire_again_after_batches_of_only_redeliveries(spark, tmp_path):
+    script = Script(spark, tmp_path, AccumulatingPanes)
+    script.feed(delivery(1, "a", None, 0, 20), delivery(2, "late", None, -5000, 530))
+    for number, received in enumerate((540, 550, 560), start=3):
+        script.feed(delivery(number, "a", None, 0, received))
+    script.monitor.finish()
+    assert_rows(script.monitor.result(), [(START_MS, 0, START_MS + 520, 1, 1)])
+
+
+def test_no_monitor_is_upset_by_a_batch_of_only_redeliveries_inside_an_open_window(spark, tmp_path):
+    def burst(first):
+        bodies = [transfer("A1", "A2"), transfer("A2", "A3", type="CASH_OUT"), transfer("A1", "A3"), transfer()]
+        return [delivery(n, f"m{n}", body, 10 * n) for n, body in enumerate(bodies, start=first)]
+
+    messages = [*burst(0), delivery(9, "m0", transfer(), 0, 90), *burst(10)]
+    lookups = {"customer_lines": CUSTOMER_LINES, "account_lines": ACCOUNT_LINES}
+    dataset = write_dataset(tmp_path, transfer_messages=messages, **lookups)
+    work = Workspace(spark, dataset)
+    monitors = {name: kind(spark, work.path(name), **options_for(kind, work)) for name, kind in MONITORS.items()}
+    replay = work.replay(cuts=[START + timedelta(milliseconds=ms) for ms in (90, 100)])
+    intake = Intake(spark, work.path("intake"))
+    while replay.remaining:
+        replay_through(replay, intake, *monitors.values(), batches=1)
+    for name, monitor in monitors.items():
+        assert monitor.result().count() > 0, name
+        assert_matches_sql(monitor.result(), load_sql(name), dataset)
+
+
+def test_a_file_that_comes_out_of_receipt_order_is_late_and_not_lost(spark, tmp_path):
+    script = Script(spark, tmp_path, WindowLateness)
+    for batch in ([sent(1, 60)], [sent(2, 61)], [sent(3, 0), sent(4, 1)]):
+        script.feed(*batch)
+    assert_rows(script.monitor.result().agg(F.sum("on_time"), F.sum("late")), [(2, 2)])
+    stated = script.intake.out_of_order().select("delivery_id", F.unix_millis("stated_time") - START_MS)
+    assert_rows(stated, [(3, 0), (4, MINUTE_MS)])
+
+
+def test_compacting_a_followed_table_changes_no_count(spark, tmp_path):
+    script = Script(spark, tmp_path, AccountBalances)
+    script.feed(sent(1, 0))
+    script.intake.output.compact()
+    script.feed(sent(2, 1))
+    assert_rows(script.monitor.result().where("account = 'A1'").select("sent_count"), [(2,)])
+
+
+def test_equal_transfers_into_one_account_are_spread_over_state_tasks(spark, tmp_path):
+    per_task = Counter()
+
+    class Located(CashOutMatches):
+        def store(self, batch, batch_id):
+            per_task.update(task for (task,) in batch.select(F.spark_partition_id()).collect())
+
+    script = Script(spark, tmp_path, Located)
+    script.feed(*[sent(number, 0) for number in range(200)], sent(200, 1, origin="A2", type="CASH_OUT"))
+    assert per_task.total() == 200 and max(per_task.values()) <= 100
+
+
+def test_an_intake_of_envelopes_does_not_decode(spark, tmp_path):
+    intake = Intake(spark, str(tmp_path / "intake"), decode_if=F.col("delivery_id") == 2)
+    deliver(tmp_path / "inbox", [sent(1, 0), sent(2, 0)])
+    catch_up(intake, FolderSource(str(tmp_path / "inbox")).stream(spark))
+    assert_rows(intake.result().select("delivery_id", "reason", "amount"), [(1, "not_decoded", None), (2, None, 10.5)])
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_a_late_transfer_joins_two_sessions(spark, tmp_path):
     script = Script(spark, tmp_path, SenderSessions)
     script.feed(sent(1, 0), sent(2, 60), sent(3, 90, origin="other"))
@@ -111,7 +178,7 @@ def test_a_late_transfer_joins_two_sessions(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("kind", "still_open"), [(VelocityAlerts, [24, 5]), (CashOutMatches, [120, 3]), (WindowLateness, [1, 1])]
+    ("kind", "still_open"), [(VelocityAlerts, [24, 5]), (CashOutMatches, [400, 10]), (WindowLateness, [1, 1])]
 )
 def test_state_is_dropped_as_the_receipt_clock_moves_on(spark, tmp_path, kind, still_open):
     def both_types(minute):
