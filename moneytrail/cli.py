@@ -17,6 +17,7 @@ from moneytrail.sinks import repairs
 from moneytrail.sinks.bulk_files import export_bulk_files
 from moneytrail.sinks.graph_database import GraphDatabase
 from moneytrail.sinks.graph_store import GraphStore
+from moneytrail.sinks.named_warehouse import NamedWarehouse
 from moneytrail.sinks.quarantine import Quarantine
 from moneytrail.sinks.warehouse import Warehouse
 from moneytrail.sources.exports import ExportFiles, snapshot_directory
@@ -25,6 +26,7 @@ from moneytrail.storage.scratch import new_folder
 from moneytrail.streaming.accounts import AccountBalances, HeavyPayees, SenderSessions
 from moneytrail.streaming.alerts import CashOutMatches, NewPayees, VelocityAlerts
 from moneytrail.streaming.archive import start_archive
+from moneytrail.streaming.change_feed import Consumer
 from moneytrail.streaming.firings import ReportingIngest
 from moneytrail.streaming.ingest import Ingest, IngestSettings
 from moneytrail.streaming.monitor import Intake, Monitor
@@ -68,6 +70,8 @@ def archive(args: Arguments) -> None:
 
 def watch(args: Arguments) -> None:
     """Run monitors on the stream. Each keeps its tables in a folder of its name."""
+    if args.finish and args.trigger is not None:
+        raise ValueError("--finish needs --once")
     spark = build_session()
     monitors = [_monitor(spark, name, args) for name in dict.fromkeys(args.monitors)]
     intake = Intake(spark, f"{args.output}/intake")
@@ -78,6 +82,8 @@ def watch(args: Arguments) -> None:
         query = monitor.start(intake.output.follow(), args.trigger)
         if args.trigger is None:
             query.awaitTermination()
+        if args.finish:
+            monitor.finish()
     if args.trigger is not None:
         spark.streams.awaitAnyTermination()
 
@@ -118,6 +124,16 @@ def compact(args: Arguments) -> None:
     _existing_warehouse(build_session(), args).compact_by_day()
 
 
+def compact_table(args: Arguments) -> None:
+    """Rewrite the days of a warehouse in the catalog as few files, keeping every row. Stop the ingest first."""
+    NamedWarehouse(build_session(), args.warehouse, args.warehouse_table).compact(args.since_day)
+
+
+def pull(args: Arguments) -> None:
+    """Copy the rows appended to the warehouse since the last pull into a consumer's table."""
+    Consumer(_existing_warehouse(build_session(), args), args.output).pull(args.number)
+
+
 def compact_graph(args: Arguments) -> None:
     """Rewrite the graph's many small files as few large ones. Stop the ingest first."""
     _existing_graph(build_session(), args).compact()
@@ -158,6 +174,7 @@ def _ingest_settings(args: Arguments) -> IngestSettings:
         rejects=args.rejects,
         exports=ExportFiles(args.customers, args.accounts) if args.customers or args.accounts else None,
         warehouse=args.warehouse,
+        warehouse_table=args.warehouse_table,
         graph=args.graph,
         graph_database=database,
         account_graph=args.account_graph,
@@ -228,6 +245,7 @@ def _add_ingest_options(parser: argparse.ArgumentParser) -> None:
     _add_source(parser)
     for path in ("customers", "accounts", "warehouse", "graph", "account-graph", "audit-log"):
         parser.add_argument(f"--{path}", metavar="PATH")
+    parser.add_argument("--warehouse-table", metavar="DATABASE.TABLE", help="keep the warehouse in the catalog")
     parser.add_argument("--graph-database", nargs=3, metavar=("ADDRESS", "USER", "PASSWORD_FILE"))
     parser.add_argument("--strict", action="store_true", help="fail on refused input")
 
@@ -262,6 +280,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_source(sub)
     _add_trigger(sub)
     sub.add_argument("monitors", nargs="+", choices=MONITORS)
+    sub.add_argument("--finish", action="store_true", help="the input has ended for good: close sessions and panes")
     sub.add_argument("--warehouse", metavar="PATH", help="the known pairs, for new-payees")
     sub.add_argument("--model", metavar="PATH", help="what train saved, for fraud-scores")
 
@@ -271,7 +290,11 @@ def _parser() -> argparse.ArgumentParser:
     command(refresh_graph, "customers", "accounts", "graph", "rejects")
     command(rebuild_graph, "customers", "accounts", "graph", "rejects", "warehouse")
     command(compact, "warehouse")
+    sub = command(compact_table, "warehouse")
+    sub.add_argument("--warehouse-table", required=True, metavar="DATABASE.TABLE")
+    sub.add_argument("--since-day", type=int, metavar="N")
     command(compact_graph, "graph")
+    command(pull, "warehouse", "output").add_argument("number", type=int, help="stored with the rows as pull_no")
     command(jobs).add_argument("job", nargs="?", choices=all_jobs(), metavar="JOB")
     sub = command(run, "data")
     sub.add_argument("job", choices=all_jobs(), metavar="JOB")

@@ -1,8 +1,9 @@
 """The ingest as a whole, each of its steps alone, and drills of its recovery."""
 
+import sys
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,22 +15,25 @@ from moneytrail.operators.enrich import enrich, with_ends
 from moneytrail.operators.joins import join_lookup
 from moneytrail.operators.lookups import ACCOUNTS, CUSTOMERS, Export
 from moneytrail.operators.paths import expected_paths, to_paths
-from moneytrail.plans.workspace import LINE_SEPARATOR, Workspace, run_ingest
+from moneytrail.plans.workspace import LINE_SEPARATOR, Workspace, fails_with, run_ingest
 from moneytrail.schemas import DELIVERY, PATH, STRING, TRANSFER, WAREHOUSE, record
-from moneytrail.sinks.graph_database import GraphDatabase
+from moneytrail.sinks.graph_database import GraphDatabase, GraphWriteError
 from moneytrail.sinks.journal import Journal
+from moneytrail.sinks.named_warehouse import sql_literal
 from moneytrail.sinks.statements import export_account_statements, export_path_statements
 from moneytrail.sources.datasets import Dataset
 from moneytrail.sources.exports import read_lines, take_snapshot
 from moneytrail.sources.messages import FolderSource, MessageSource
+from moneytrail.sources.replay import Replay
 from moneytrail.storage import files
-from moneytrail.storage.tables import store
+from moneytrail.storage.tables import new_label, store
 from moneytrail.streaming.archive import start_archive
 from moneytrail.streaming.ingest import CheckedBatch, Ingest, IngestSettings
 from moneytrail.streaming.monitor import Intake, replay_through
 from moneytrail.streaming.runner import DEFAULT_TRIGGER, NO_PAUSE, running
 
 NEW_EXPORTS_FROM = datetime(2024, 2, 1, tzinfo=UTC)
+REDELIVERY_HORIZON = timedelta(minutes=10)
 
 
 def _whole_job(work: Workspace, source: MessageSource, trigger: timedelta = NO_PAUSE) -> IngestSettings:
@@ -60,7 +64,25 @@ def transfer_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     replay = work.replay()
     run_ingest(Ingest(spark, _whole_job(work, replay.source, DEFAULT_TRIGGER)), replay)
+    return _with_stored_owners(work)
 
+
+def transfer_ingest_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole ingest, with one restart, remembering each message id for only ten minutes.
+
+    This is the form for an endless run, since the remembered ids do not pile up. The price is that a
+    much later redelivery is stored again, though it never adds a second path. The result is as for
+    ``transfer_ingest_stream``.
+    """
+    work = Workspace(spark, data_dir)
+    replay = work.replay(min_batches=3)
+    settings = replace(_whole_job(work, replay.source), redelivery_horizon=REDELIVERY_HORIZON)
+    run_ingest(Ingest(spark, settings), replay, batches=1)
+    run_ingest(Ingest(spark, settings), replay)
+    return _with_stored_owners(work)
+
+
+def _with_stored_owners(work: Workspace) -> DataFrame:
     key = ["src_account", "dst_account", "path_amount"]
     owners = ["src_customer_id", "dst_customer_id"]
     rows = with_ends(work.warehouse.read()).withColumn("path_amount", graph_amount(F.col("amount")))
@@ -69,15 +91,26 @@ def transfer_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class _StoppingIngest(Ingest):
-    """An ingest that dies in its second batch, when the warehouse has the batch and the graph has not."""
+    """An ingest that dies in its second batch, just before or just after the stored graph gets that batch."""
+
+    MESSAGE = "drill: stopped between two writes"
 
-    MESSAGE = "drill: stopped between the warehouse and the graph"
+    def __init__(self, spark: SparkSession, settings: IngestSettings, after_graph: bool):
+        super().__init__(spark, settings)
+        self.after_graph = after_graph
 
     def merge_into_graphs(self, checked: CheckedBatch, label: str | None = None) -> None:
         if self.graph.labels():
+            if self.after_graph:
+                self.graph.merge(to_paths(checked.enriched), label)
             raise InterruptedError(self.MESSAGE)
         super().merge_into_graphs(checked, label)
 
+    def run_to_stop(self, replay: Replay) -> None:
+        """Run, and confirm that the stop happened, unless the input is too small for a second batch."""
+        if not fails_with(self.MESSAGE, lambda: run_ingest(self, replay)) and len(self.graph.labels()) > 1:
+            raise RuntimeError("the drill ran through without its stop")
+
 
 def transfer_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the ingest between its two writes, restart it twice, and count what its three outputs hold.
@@ -88,11 +121,7 @@ def transfer_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     replay = work.replay(min_batches=3)
     settings = _whole_job(work, replay.source)
-    try:
-        run_ingest(_StoppingIngest(spark, settings), replay)
-    except StreamingQueryException as error:
-        if _StoppingIngest.MESSAGE not in str(error):
-            raise
+    _StoppingIngest(spark, settings, after_graph=False).run_to_stop(replay)
     run_ingest(Ingest(spark, settings), replay)
     run_ingest(Ingest(spark, settings), replay)
 
@@ -187,20 +216,83 @@ def graph_database_write(spark: SparkSession, data_dir: str) -> DataFrame:
     parameters.
     """
     work = Workspace(spark, data_dir)
-    address = files.make_folder(spark, work.path("journal"))
-    database = GraphDatabase(
-        address,
+    paths = to_paths(enrich(accepted_transfers(work.data.deliveries()), work.data.directory()))
+    _stand_in_database(work, lost_commits=1).merge(paths)
+    return _committed_paths(work)
+
+
+def graph_database_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed a stand-in database from the whole ingest, through a stop and an outage; the paths that were committed.
+
+    The first run stops when the stored graph has a batch and the database has not. In the second the
+    database is down for longer than the retries last, which fails the job. The third finishes. Each
+    path comes with its ``copies`` in the stored graph and its ``transfers`` in the warehouse.
+    """
+    work = Workspace(spark, data_dir)
+    replay = work.replay(min_batches=3)
+    settings = replace(_whole_job(work, replay.source), graph_database=_stand_in_database(work, lost_commits=0))
+    outage = replace(settings, graph_database=_stand_in_database(work, lost_commits=sys.maxsize))
+    _StoppingIngest(spark, settings, after_graph=True).run_to_stop(replay)
+    fails_with(GraphWriteError.__name__, lambda: run_ingest(Ingest(spark, outage), replay))
+    run_ingest(Ingest(spark, settings), replay)
+
+    ends = ["src_account", "dst_account", "amount"]
+    rows = with_ends(work.warehouse.read()).withColumn("amount", graph_amount(F.col("amount")))
+    return (
+        _committed_paths(work)
+        .join(work.graph.read().groupBy(*PATH.names).agg(F.count("*").alias("copies")), PATH.names, "left")
+        .join(rows.groupBy(*ends).agg(F.count("*").alias("transfers")), ends, "left")
+        .select(*PATH.names, *[F.zeroifnull(name).alias(name) for name in ("copies", "transfers", "times_committed")])
+    )
+
+
+def _stand_in_database(work: Workspace, lost_commits: int) -> GraphDatabase:
+    return GraphDatabase(
+        files.make_folder(work.spark, work.path("journal")),
         user="drill",
         password="",
-        connect=Journal(failures=1),
-        connections=spark.sparkContext.defaultParallelism,
+        connect=Journal(failures=lost_commits),
+        connections=work.spark.sparkContext.defaultParallelism,
         first_retry_seconds=0.01,
     )
-    database.merge(to_paths(enrich(accepted_transfers(work.data.deliveries()), work.data.directory())))
-    committed = spark.read.schema(PATH).parquet(work.path("journal"))
+
+
+def _committed_paths(work: Workspace) -> DataFrame:
+    committed = work.spark.read.schema(PATH).parquet(work.path("journal"))
     return committed.groupBy(*PATH.names).agg(F.count("*").alias("times_committed"))
 
 
+class _RepeatingIngest(Ingest):
+    """An ingest that dies when its first batch is written but not yet recorded, so the next run writes it again."""
+
+    MESSAGE = "drill: stopped before the batch counted as done"
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        super().process(batch, batch_id)
+        raise InterruptedError(self.MESSAGE)
+
+
+def warehouse_catalog_table(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Keep the warehouse as the catalog table ``transactions``, divided by day; what a reader sees by that name.
+
+    Others can then query it in plain SQL. The history is loaded and the messages are streamed in, with
+    one batch written twice and a compaction between two batches. By default the database is a new one.
+    """
+    work = Workspace(spark, data_dir)
+    if database is None:
+        database = f"moneytrail_{new_label()}"
+        spark.sql(f"CREATE DATABASE {database} LOCATION {sql_literal(work.path('database'))}")
+    replay, name = work.replay(min_batches=3), f"{database}.transactions"
+    settings = work.ingest_settings(replay.source, warehouse=work.path("transactions"), warehouse_table=name)
+    first_run, second_run = _RepeatingIngest(spark, settings), Ingest(spark, settings)
+    first_run.warehouse.append(work.data.history())
+    fails_with(first_run.MESSAGE, lambda: run_ingest(first_run, replay))
+    run_ingest(second_run, replay, batches=1)
+    second_run.warehouse.compact()
+    run_ingest(second_run, replay)
+    return spark.table(name)
+
+
 def warehouse_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the retained topic as one batch; the rows that the warehouse lacked and now has.
 
@@ -256,7 +348,7 @@ def dedup_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     payload, and so is every delivery without an id.
     """
     work = Workspace(spark, data_dir)
-    intake = Intake(spark, work.path("intake"))
+    intake = Intake(spark, work.path("intake"), decode_if=False)
     replay_through(work.replay(), intake)
     return intake.result().select(
         "delivery_id",

@@ -1,6 +1,7 @@
 """Jobs on the stored graph, warehouse and lookups."""
 
-from functools import partial
+from datetime import UTC, datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,14 +10,19 @@ from moneytrail.operators import paths
 from moneytrail.operators.dedup import accepted_transfers
 from moneytrail.operators.enrich import enrich
 from moneytrail.operators.lookups import ACCOUNTS, CUSTOMERS, Export
-from moneytrail.plans.workspace import LINE_SEPARATOR, Workspace
+from moneytrail.plans.workspace import LINE_SEPARATOR, Workspace, fails_with, run_ingest
 from moneytrail.session import cached, side_by_side
 from moneytrail.sinks import bulk_files, repairs
+from moneytrail.sinks.erasure import CustomerStores, departed_customers, erase_customers
 from moneytrail.sinks.quarantine import ENRICH_STAGE, message_rejects
 from moneytrail.sources.datasets import Dataset
 from moneytrail.sources.exports import read_lines
 from moneytrail.storage.scratch import Scratch
 from moneytrail.storage.tables import Table, store
+from moneytrail.streaming.change_feed import Consumer
+from moneytrail.streaming.ingest import Ingest
+
+THIRD_LOAD_FROM = datetime(2024, 2, 1, tzinfo=UTC)
 
 
 def path_graph_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,3 +151,63 @@ def warehouse_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     work.warehouse.append(work.data.history())
     return work.warehouse.compact_by_day()
+
+
+class _StoppingConsumer(Consumer):
+    """A consumer that dies when it has stored a pull, before its position has moved."""
+
+    MESSAGE = "drill: stopped before the pull counted as done"
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        super().store(batch, batch_id)
+        raise InterruptedError(self.MESSAGE)
+
+
+def warehouse_change_feed(spark: SparkSession, data_dir: str, third_load_from: datetime = THIRD_LOAD_FROM) -> DataFrame:
+    """Fill the warehouse in three loads while a consumer pulls what is new; all that the consumer stored.
+
+    A downstream job need not read the whole warehouse to stay current. It gets each appended row once,
+    although the warehouse is compacted before the second pull and the third is stopped and repeated.
+    """
+    work = Workspace(spark, data_dir)
+    replay = work.replay(cuts=[third_load_from])
+    ingest = Ingest(spark, work.ingest_settings(replay.source, warehouse=work.warehouse.path))
+    consumer, stopping = (kind(work.warehouse, work.path("consumer")) for kind in (Consumer, _StoppingConsumer))
+
+    work.warehouse.append(work.data.history())
+    consumer.pull(1)
+    run_ingest(ingest, replay, batches=1)
+    work.warehouse.compact()
+    consumer.pull(2)
+    run_ingest(ingest, replay)
+    fails_with(stopping.MESSAGE, lambda: stopping.pull(3))
+    consumer.pull(3)
+    consumer.pull(4)
+    return consumer.table.read()
+
+
+def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the customers who are missing from the next export; the rows of each store per key or account.
+
+    They, their accounts and their paths go, older versions included. Their transfers stay for the
+    books, without those account numbers. A path or transfer counts once for each of its ends.
+    """
+    work = Workspace(spark, data_dir)
+    lookups = [Table(spark, work.path(export.stage), export.schema) for export in (CUSTOMERS, ACCOUNTS)]
+    stores = CustomerStores(*lookups, work.graph, work.warehouse)
+    contents = work.data.lookup(CUSTOMERS), work.data.lookup(ACCOUNTS), work.data.stored_paths(), work.data.history()
+    side_by_side(spark, *[partial(table.append, rows) for table, rows in zip(vars(stores).values(), contents)])
+
+    erase_customers(stores, departed_customers(stores.customers.read(), work.data.lines(CUSTOMERS, next_export=True)))
+
+    item_columns = {
+        "customers": [CUSTOMERS.key],
+        "accounts": [ACCOUNTS.key],
+        "graph": ["src_account", "dst_account"],
+        "warehouse": ["nameOrig", "nameDest"],
+    }
+    items = [
+        table.read().select(F.lit(name).alias("store"), F.explode(F.array(*item_columns[name])).alias("item"))
+        for name, table in vars(stores).items()
+    ]
+    return reduce(DataFrame.union, items).groupBy("store", "item").agg(F.count("*").alias("row_count"))

@@ -12,6 +12,7 @@ from functools import partial, reduce
 from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moneytrail.operators.audit import audit_entries
@@ -24,6 +25,7 @@ from moneytrail.schemas import ACCOUNT_EDGE, AUDIT_ENTRY
 from moneytrail.session import cached, side_by_side
 from moneytrail.sinks.graph_database import GraphDatabase
 from moneytrail.sinks.graph_store import GraphStore
+from moneytrail.sinks.named_warehouse import NamedWarehouse
 from moneytrail.sinks.quarantine import ACCOUNT_GRAPH_STAGE, DECODE_STAGE, ENRICH_STAGE, Quarantine, message_rejects
 from moneytrail.sinks.warehouse import Warehouse
 from moneytrail.sources.exports import ExportFiles, snapshot_directory
@@ -43,6 +45,7 @@ class IngestSettings:
     Without a ``trigger`` the job works off what is there and ends. A ``strict`` job fails on input
     that it would otherwise quarantine. Message ids are remembered for ever, or for
     ``redelivery_horizon`` if one is given; a checkpoint stays with the choice it began with.
+    With a ``warehouse_table`` such as ``bank.transactions``, the warehouse is that table of the catalog.
     """
 
     source: MessageSource
@@ -57,6 +60,7 @@ class IngestSettings:
     trigger: timedelta | None = DEFAULT_TRIGGER
     strict: bool = False
     redelivery_horizon: timedelta | None = None
+    warehouse_table: str | None = None
 
     def __post_init__(self) -> None:
         tables = [self.warehouse, self.graph, self.account_graph, self.audit_log]
@@ -69,6 +73,8 @@ class IngestSettings:
             raise ValueError("name at least one output")
         if (self.graph or self.graph_database) and not self.exports:
             raise ValueError("the graph needs the customer and account files")
+        if self.warehouse_table and not self.warehouse:
+            raise ValueError("the warehouse table needs the warehouse folder")
         if self.trigger is not None and self.trigger < timedelta(0):
             raise ValueError("the trigger interval must not be negative")
         if self.redelivery_horizon is not None and self.redelivery_horizon <= timedelta(0):
@@ -111,8 +117,11 @@ class Ingest:
         if settings.exports:
             snapshots = f"{settings.checkpoint}/lookups"
             self.directory = snapshot_directory(spark, settings.exports, snapshots, self.quarantine)
-        if settings.warehouse:
+        if settings.warehouse_table:
+            self.warehouse = NamedWarehouse(spark, settings.warehouse, settings.warehouse_table)
+        elif settings.warehouse:
             self.warehouse = Warehouse(spark, settings.warehouse)
+        if self.warehouse:
             self.warehouse.create_if_missing()
         if settings.graph:
             self.graph = GraphStore(spark, settings.graph)
@@ -149,7 +158,9 @@ class Ingest:
             transfers = passed(decoded).select(*_GRAPH_INPUT)
             enriched = None
             if self.directory is not None:
-                enriched = caches.enter_context(cached(enrich(transfers, entries_for(transfers, self.directory))))
+                enriched = enrich(transfers, entries_for(transfers, self.directory))
+                refused_payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
+                enriched = caches.enter_context(cached(enriched.withColumn("payload", refused_payload)))
             yield CheckedBatch(decoded, enriched, check_accounts(transfers) if self.account_graph else None)
 
     def merge_into_graphs(self, checked: CheckedBatch, label: str | None = None) -> None:

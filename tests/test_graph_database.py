@@ -3,12 +3,13 @@
 import subprocess
 import sys
 import traceback
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import Row
 
-from moneytrail.plans.ingest.jobs import graph_database_write
+from moneytrail.plans.ingest import jobs
 from moneytrail.plans.sql import load_sql
 from moneytrail.sinks.graph_database import MERGE_PATHS, GraphDatabase, GraphWriteError
 from moneytrail.sinks.journal import Journal
@@ -86,6 +87,18 @@ def test_a_task_without_rows_does_not_connect():
     assert database.opened == 0
 
 
+def test_a_bolt_connection_commits_and_closes_its_session_and_client(monkeypatch):
+    module = MagicMock()
+    monkeypatch.setitem(sys.modules, "neo4j", module)
+    GraphDatabase("bolt://db", "tester", PASSWORD).send(MERGE_PATHS, ROWS)
+    (_, *opening), *later = module.GraphDatabase.mock_calls
+    assert opening == [("bolt://db",), {"auth": ("tester", PASSWORD)}]
+    transaction = "session().begin_transaction"
+    steps = ["session", transaction, f"{transaction}().run", f"{transaction}().commit", "session().close", "close"]
+    assert [name.partition("().")[2] for name, _, _ in later] == steps
+    assert later[2].args == (MERGE_PATHS, {"rows": [row.asDict() for row in ROWS]})
+
+
 def test_tasks_do_not_need_the_package(tmp_path):
     shipped = cloudpickle.dumps(GraphDatabase("file:///journal", "tester", PASSWORD, Journal()))
     unpickle = "import pickle, sys; sys.modules['moneytrail'] = None; pickle.loads(sys.stdin.buffer.read())"
@@ -94,4 +107,13 @@ def test_tasks_do_not_need_the_package(tmp_path):
 
 def test_every_path_arrives_unchanged_despite_lost_transactions(spark, awkward_dataset):
     expected = f"SELECT * EXCLUDE (transfers), 1::BIGINT AS times_committed FROM ({load_sql('transfer_paths')})"
-    assert_matches_sql(graph_database_write(spark, awkward_dataset), expected, awkward_dataset)
+    assert_matches_sql(jobs.graph_database_write(spark, awkward_dataset), expected, awkward_dataset)
+
+
+def test_the_stream_loses_no_path_through_a_stop_and_an_outage(spark, awkward_dataset, monkeypatch):
+    failures, fails_with = [], jobs.fails_with
+    monkeypatch.setattr(jobs, "fails_with", lambda *drill: failures.append(fails_with(*drill)) or failures[-1])
+    committed = jobs.graph_database_stream(spark, awkward_dataset)
+    expected = f"SELECT * EXCLUDE (transfers), 1::BIGINT AS copies, transfers FROM ({load_sql('transfer_paths')})"
+    assert_matches_sql(committed.drop("times_committed"), expected, awkward_dataset)
+    assert failures == [True, True]

@@ -1,14 +1,18 @@
+import os
+import time
 from dataclasses import replace
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from moneytrail.plans.ingest import jobs
 from moneytrail.schemas import PATH
 from moneytrail.sinks.graph_database import GraphDatabase
 from moneytrail.sinks.journal import Journal
 from moneytrail.sources.messages import FolderSource
 from moneytrail.storage import files
+from moneytrail.streaming.firings import ReportingIngest
 from moneytrail.streaming.ingest import Ingest, IngestSettings
 from tests import scenario
 from tests.builders import MINUTE_MS, delivery, transfer
@@ -76,6 +80,35 @@ def test_a_stop_at_any_write_loses_and_doubles_nothing(spark, inbox, settings, m
     assert_complete(run(spark, settings))
 
 
+def test_the_restart_drill_stops_with_a_batch_that_only_the_warehouse_has(spark, awkward_dataset, monkeypatch):
+    seen, run_to_stop = [], jobs._StoppingIngest.run_to_stop
+
+    def watched(ingest, replay):
+        run_to_stop(ingest, replay)
+        seen.append((len(ingest.warehouse.labels()) - 1, len(ingest.graph.labels())))
+        raise InterruptedError
+
+    monkeypatch.setattr(jobs._StoppingIngest, "run_to_stop", watched)
+    with pytest.raises(InterruptedError):
+        jobs.transfer_ingest_restart(spark, awkward_dataset)
+    assert seen == [(2, 1)]
+
+
+def test_a_drill_whose_stop_does_not_happen_fails(spark, awkward_dataset, monkeypatch):
+    monkeypatch.setattr(jobs._StoppingIngest, "merge_into_graphs", Ingest.merge_into_graphs)
+    with pytest.raises(RuntimeError, match="without its stop"):
+        jobs.transfer_ingest_restart(spark, awkward_dataset)
+
+
+def test_a_firing_reports_the_files_that_still_wait(spark, tmp_path, inbox, settings):
+    scenario.deliver(inbox, scenario.LATER)
+    os.utime(inbox / "0000.parquet", (time.time() - 60,) * 2)
+    one_file_at_a_time = replace(settings, source=FolderSource(str(inbox), 1), graph=None, exports=None)
+    ingest = ReportingIngest(spark, one_file_at_a_time, str(tmp_path / "firings"))
+    ingest.start().awaitTermination()
+    assert_rows(ingest.firings.read().select("rows", "backlog_rows", "backlog_ms"), [(4, 7, 700), (7, 0, 0)])
+
+
 def test_a_new_checkpoint_appends_to_the_warehouse_and_merges_into_the_graph(spark, tmp_path, settings):
     run(spark, settings)
     again = run(spark, replace(settings, checkpoint=str(tmp_path / "another")))
