@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moneytrail.session import cached, configured, shuffle_partitions, sized_for
+from moneytrail.session import cached, tasks_for
 from moneytrail.storage.scratch import Scratch
 
 MIN_EDGES_PER_SHARD = 50_000
@@ -52,20 +52,18 @@ class Adjacency:
 
 @contextmanager
 def adjacency(edges: DataFrame, scratch: Scratch) -> Iterator[Adjacency]:
-    """Lay out ``edges``, which should be cheap to read again, and size shuffles to them for the block."""
-    spark = edges.sparkSession
+    """Lay out ``edges``, which should be cheap to read again, over as many tasks as they need."""
     edge_count = edges.count()
-    with configured(spark, sized_for(spark, edge_count)):
-        tasks = shuffle_partitions(spark)
-        # A hub has more than half a task's edges, so there are fewer than two hubs per task to broadcast.
-        shard_size = max(MIN_EDGES_PER_SHARD, edge_count // (2 * tasks))
-        hubs, keys = _find_hubs(edges, shard_size, scratch) if edge_count > shard_size else None, ["src"]
-        if hubs is not None:
-            shard = F.coalesce(F.pmod(F.hash(*edges.columns), "_shards"), F.lit(0))
-            edges = edges.join(hubs, "src", "left").withColumn("_shard", shard).drop("_shards")
-            keys = ["src", "_shard"]
-        with cached(edges.repartition(tasks, *keys).sortWithinPartitions(*keys)) as laid_out:
-            yield Adjacency(laid_out, hubs)
+    tasks = tasks_for(edges.sparkSession, edge_count)
+    # A hub has more than half a task's edges, so there are fewer than two hubs per task to broadcast.
+    shard_size = max(MIN_EDGES_PER_SHARD, edge_count // (2 * tasks))
+    hubs, keys = _find_hubs(edges, shard_size, scratch) if edge_count > shard_size else None, ["src"]
+    if hubs is not None:
+        shard = F.coalesce(F.pmod(F.hash(*edges.columns), "_shards"), F.lit(0))
+        edges = edges.join(hubs, "src", "left").withColumn("_shard", shard).drop("_shards")
+        keys = ["src", "_shard"]
+    with cached(edges.repartition(tasks, *keys).sortWithinPartitions(*keys)) as laid_out:
+        yield Adjacency(laid_out, hubs)
 
 
 def _find_hubs(edges: DataFrame, shard_size: int, scratch: Scratch) -> DataFrame | None:

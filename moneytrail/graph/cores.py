@@ -4,6 +4,7 @@ Starting from its degree, each vertex takes the largest h such that h of its nei
 bound of at least h. The bounds fall to the core numbers, for all cores at once. What takes long
 is one fall setting off the next among vertices with equal bounds. Each pass therefore deals the
 vertices into blocks by bound, and a task follows such cascades inside its blocks to their end.
+After the first pass, only the blocks beside a fallen bound are worked on again.
 See Montresor, De Pellegrini and Miorandi, "Distributed k-core decomposition" (2013).
 """
 
@@ -18,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moneytrail.graph.adjacency import Adjacency, adjacency, both_ways
-from moneytrail.session import shuffle_partitions
+from moneytrail.operators.joins import join_lookup
+from moneytrail.session import tasks_for
 from moneytrail.storage.scratch import Scratch, materialize
 
 # Tasks carry the functions that they call, so executors need not have the package installed.
@@ -34,29 +36,46 @@ def core_numbers(edges: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> Da
         links, total = scratch.save_and_count(both_ways(edges).distinct())
         degrees = scratch.save(links.groupBy(F.col("src").alias("vertex")).agg(F.count("*").alias("neighbours")))
         slots = total // links_per_block + 1
-        bounds, previous_total = degrees.toDF("vertex", "bound"), 0
+        bounds = active = degrees.toDF("vertex", "bound")
         with adjacency(links, scratch) as graph:
-            while total != previous_total:
-                previous_total = total
-                bounds, total = scratch.save_and_measure(_tighten(graph, bounds, slots), F.sum("bound"))
+            heard = graph.send(bounds)
+            while True:
+                lowered, changed = scratch.save_and_count(_tighten(heard, active, slots))
+                if not changed:
+                    break
+                bounds = scratch.save(bounds.join(lowered, "vertex", "left_anti").union(lowered))
+                active = scratch.save(_unsettled(graph, lowered, bounds, slots))
+                asked = graph.send(active.select("vertex")).selectExpr("dst AS vertex", "src AS dst")
+                heard = join_lookup(asked, bounds, "vertex", frequencies_from=degrees, weight=F.max("neighbours"))
+                heard = heard.withColumnRenamed("vertex", "src")
         cores = bounds.select("vertex", F.col("bound").cast("int").alias("core_number"))
         return materialize(degrees.join(cores, "vertex"))
 
 
-def _tighten(graph: Adjacency, bounds: DataFrame, slots: int) -> DataFrame:
-    """One pass. Neighbours in other slots are only counted per bound, which keeps even a hub's rows few."""
+def _slot(vertex: str, slots: int) -> Column:
+    return F.pmod(F.xxhash64(vertex), F.lit(slots))
 
-    def slot(vertex: str) -> Column:
-        return F.pmod(F.xxhash64(vertex), F.lit(slots))
 
-    peer = F.when(slot("src") == slot("dst"), F.col("src")).alias("peer")
+def _unsettled(graph: Adjacency, lowered: DataFrame, bounds: DataFrame, slots: int) -> DataFrame:
+    """The vertices of each block in which one has a neighbour that just fell below its bound."""
+    fallen = graph.send(lowered).groupBy(F.col("dst").alias("vertex")).agg(F.min("bound").alias("heard"))
+    placed = bounds.withColumn("slot", _slot("vertex", slots))
+    blocks = placed.join(fallen, "vertex").where("heard < bound").select("bound", "slot").distinct()
+    return placed.join(blocks, ["bound", "slot"], "left_semi").select("vertex", "bound")
+
+
+def _tighten(heard: DataFrame, active: DataFrame, slots: int) -> DataFrame:
+    """The active vertices whose bound falls, given the ``bound`` that each ``dst`` has heard from a ``src``.
+
+    Neighbours in other slots are only counted per bound, which keeps even a hub's rows few.
+    """
+    peer = F.when(_slot("src", slots) == _slot("dst", slots), F.col("src")).alias("peer")
     return (
-        graph.send(bounds)
-        .groupBy(F.col("dst").alias("vertex"), peer, F.col("bound").alias("heard"))
+        heard.groupBy(F.col("dst").alias("vertex"), peer, F.col("bound").alias("heard"))
         .agg(F.count("*").alias("links"))
-        .join(bounds, "vertex")
-        .repartition(max(slots, shuffle_partitions(bounds.sparkSession)), "bound", slot("vertex"))
-        .mapInArrow(_settle, bounds.schema)
+        .join(active, "vertex")
+        .repartition(max(slots, tasks_for(active.sparkSession, 0)), "bound", _slot("vertex", slots))
+        .mapInArrow(_settle, active.schema)
     )
 
 
@@ -71,6 +90,7 @@ def _settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     heard, links = rows["heard"].to_numpy(), rows["links"].to_numpy()
     bound = np.zeros(len(names), np.int64)
     bound[vertex] = rows["bound"].to_numpy()
+    before = bound.copy()
     while True:
         heard = np.where(peer >= 0, bound[peer], heard)
         is_weak = np.bincount(vertex, links * (heard >= bound[vertex])) < bound
@@ -78,7 +98,7 @@ def _settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             break
         of_weak = is_weak[vertex]
         bound[is_weak] = _h_indices(vertex[of_weak], heard[of_weak], links[of_weak])
-    yield pa.record_batch({"vertex": names, "bound": bound})
+    yield pa.record_batch({"vertex": names, "bound": bound}).filter(bound < before)
 
 
 def _h_indices(vertex: np.ndarray, heard: np.ndarray, links: np.ndarray) -> np.ndarray:

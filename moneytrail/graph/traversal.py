@@ -1,13 +1,18 @@
 """Searches outward from a set of vertices: fewest hops, earliest arrival, and estimated reach."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moneytrail.graph.adjacency import STEPS_PER_SAVE, adjacency, reverse, vertices_of
+from moneytrail.graph.adjacency import adjacency, reverse, vertices_of
+from moneytrail.operators.joins import possible_matches
 from moneytrail.storage.scratch import Scratch, materialize
 
 # 2**11 registers per sketch give a standard error of 2.3%.
 REACH_SKETCH_BITS = 11
+# The frontiers of a long search are merged now and then, to keep its plans small.
+FRONTIERS_PER_MERGE = 12
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -33,24 +38,27 @@ def earliest_arrivals(edges: DataFrame, starts: DataFrame) -> DataFrame:
 def _relax(edges: DataFrame, start: DataFrame, offer: dict[str, Column], is_open: Column) -> DataFrame:
     """Let every vertex keep the smallest values it is offered, by column order, until none improves.
 
-    A vertex that has just improved makes an ``offer`` along each of its edges that ``is_open``. It
-    keeps its own values by way of a loop, so that several steps form one plan.
+    Only the frontier, the vertices that have just improved, makes an ``offer`` along each of its edges
+    that ``is_open``. A step writes nothing but the next frontier, and looks up the values so far only
+    for the vertices that got an offer.
     """
-    is_loop = F.col("is_loop").isNotNull()
-    values = [F.when(is_loop, F.col(name)).otherwise(offered).alias(name) for name, offered in offer.items()]
-    best = F.min(F.struct(*values, (~is_loop).alias("is_new"))).alias("best")
-    with Scratch(edges.sparkSession) as scratch:
-        edges = scratch.save(edges)
-        state, improved = scratch.save_and_count(start.withColumn("is_new", F.lit(True)))
-        reachable = state.select("vertex").union(edges.select("dst")).distinct()
-        loops = reachable.selectExpr("vertex AS src", "vertex AS dst", "true AS is_loop")
-        with adjacency(edges.unionByName(scratch.save(loops), allowMissingColumns=True), scratch) as graph:
-            while improved:
-                for _ in range(STEPS_PER_SAVE):
-                    sent = graph.send(state).where(is_loop | (F.col("is_new") & is_open))
-                    state = sent.groupBy(F.col("dst").alias("vertex")).agg(best).select("vertex", "best.*")
-                state, improved = scratch.save_and_measure(state, F.count_if("is_new"))
-        return materialize(state.drop("is_new"))
+    with Scratch(edges.sparkSession) as scratch, adjacency(scratch.save(edges), scratch) as graph:
+        frontier, improved = scratch.save_and_count(start.select("vertex", F.struct(*offer).alias("values")))
+        known = [frontier]
+        while improved:
+            sent = graph.send(frontier.select("vertex", "values.*")).where(is_open).withColumns(offer)
+            offers = _smallest([sent.select(F.col("dst").alias("vertex"), F.struct(*offer).alias("values"))])
+            held = possible_matches(reduce(DataFrame.union, known), offers, ["vertex"]).toDF("holder", "held")
+            is_no_better = (F.col("vertex") == F.col("holder")) & (F.col("held") <= F.col("values"))
+            frontier, improved = scratch.save_and_count(offers.join(held, is_no_better, "left_anti"))
+            known.append(frontier)
+            if len(known) > FRONTIERS_PER_MERGE:
+                known = [scratch.save(_smallest(known))]
+        return materialize(_smallest(known).select("vertex", "values.*"))
+
+
+def _smallest(tables: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, tables).groupBy("vertex").agg(F.min("values").alias("values"))
 
 
 def estimated_reach(edges: DataFrame, hops: int = 3) -> DataFrame:

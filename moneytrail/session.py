@@ -94,14 +94,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def tasks_for(spark: SparkSession, rows: int, rows_per_task: int = 1_000_000) -> int:
-    """How many tasks ``rows`` need, keeping every core busy. The session's shuffle width is the upper limit."""
-    return min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, rows // rows_per_task))
+    """How many tasks ``rows`` need. Few rows keep every core busy, unless the session's shuffles are narrower."""
+    return max(min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism), rows // rows_per_task)
 
 
 def sized_for(spark: SparkSession, rows: int) -> dict[str, object]:
-    """Settings that narrow shuffles to what ``rows`` need.
-
-    Adaptive execution does this by itself, except for streaming state and for the fixed
-    partitioning of a graph loop.
-    """
+    """Settings that fit shuffles to what ``rows`` need, which adaptive execution cannot do for streaming state."""
     return {_SHUFFLE_PARTITIONS: tasks_for(spark, rows)}

@@ -95,6 +95,19 @@ def betweenness(edges: Edges) -> dict[str, float]:
     return load
 
 
+def accumulated_betweenness(edges: Edges) -> dict[str, float]:
+    """The same figures by one backward sweep per start, which is fast enough for a thousand vertices."""
+    out = successors(edges)
+    total = dict.fromkeys(out, 0.0)
+    for start in out:
+        (distance, routes), load = shortest_routes(out, start), {}
+        for vertex in list(distance)[:0:-1]:
+            onward = [other for other in out[vertex] if distance[other] == distance[vertex] + 1]
+            load[vertex] = routes[vertex] * sum((1 + load[other]) / routes[other] for other in onward)
+            total[vertex] += load[vertex]
+    return total
+
+
 def modularity(edges: Edges, label: dict[str, str]) -> float:
     near, volume = neighbours(edges), Counter()
     for vertex, others in near.items():

@@ -118,7 +118,7 @@ class TestWithShardedHubs:
 
 def test_betweenness_is_exact_when_every_source_is_sampled(spark):
     edges = graph_with_hub()
-    found = estimated_betweenness(edge_frame(spark, edges), samples=100).select("vertex", "betweenness")
+    found = estimated_betweenness(edge_frame(spark, edges)).select("vertex", "betweenness")
     assert_rows(found, brute_force.betweenness(edges).items())
 
 
@@ -126,11 +126,44 @@ def test_sampled_betweenness_finds_the_bridge_between_two_circles(spark):
     circles = [[f"{side}{number}" for number in range(40)] for side in "ab"]
     doors = [edge for circle in circles for door in circle[:5] for edge in ((door, "broker"), ("broker", door))]
     edges = [edge for circle in circles for edge in permutations(circle, 2)] + doors
-    top = estimated_betweenness(edge_frame(spark, edges), samples=16).orderBy(F.desc("betweenness")).first()
+    top = estimated_betweenness(edge_frame(spark, edges), error=0.5).orderBy(F.desc("betweenness")).first()
     assert top.vertex == "broker"
     assert top.betweenness == pytest.approx(2 * 40 * 40, rel=0.15)
 
 
+def test_the_broker_of_a_small_circle_is_exact_beside_a_large_graph(spark):
+    large = [edge for number in range(3_000) for edge in ((f"v{number}", "hub"), ("hub", f"v{number}"))]
+    circle = [edge for member in "abc" for edge in ((member, "broker"), ("broker", member))]
+    found = {row.vertex: row for row in estimated_betweenness(edge_frame(spark, large + circle), error=0.5).collect()}
+    assert tuple(found["broker"]) == ("broker", 6.0, 0.0, 3)
+    assert found["hub"].sampled_sources < 30 and found["hub"].betweenness == pytest.approx(3_000 * 2_999, rel=0.05)
+
+
+@pytest.fixture
+def messages(monkeypatch):
+    """How many rows each step of a graph loop sends along edges."""
+    counts, send = [], adjacency.Adjacency.send
+
+    def counting(graph, values):
+        counts.append(send(graph, values).count())
+        return send(graph, values)
+
+    monkeypatch.setattr(adjacency.Adjacency, "send", counting)
+    return counts
+
+
+def test_a_search_sends_only_from_its_frontier(spark, messages):
+    edges = [("v0", f"leaf {n}") for n in range(50)] + list(pairwise(f"v{n}" for n in range(5)))
+    nearest_sources(edge_frame(spark, edges), spark.sql("SELECT 'v0'"))
+    assert messages == [51, 1, 1, 1, 0]
+
+
+def test_later_passes_for_core_numbers_leave_settled_blocks_alone(spark, messages):
+    clique = list(combinations([f"clique {n}" for n in range(20)], 2))
+    core_numbers(edge_frame(spark, clique + list(pairwise("abcdef"))))
+    assert messages[0] == 2 * (len(clique) + 5) and 0 < max(messages[1:]) <= 10
+
+
 def test_a_hub_does_not_merge_the_circles_that_pay_it(spark):
     circles = [[f"c{circle}-{number}" for number in range(6)] for circle in range(12)]
     edges = [edge for circle in circles for edge in combinations([*circle, "a hub"], 2)]
@@ -198,8 +231,9 @@ def test_account_reach_is_close(spark, dataset):
         assert reach == pytest.approx(true, rel=0.1, abs=2)
 
 
-def test_the_busiest_go_between_of_the_sample_is_its_largest_hub(spark, sample_dataset):
-    near = brute_force.neighbours(links_of(sample_dataset))
+def test_the_top_go_betweens_of_the_sample_are_found(spark, sample_dataset):
+    exact = brute_force.accumulated_betweenness(links_of(sample_dataset))
     ranked = jobs.approx_broker_accounts(spark, sample_dataset).orderBy(F.desc("betweenness")).collect()
-    assert len(ranked) == len(near)
-    assert ranked[0].account == max(near, key=lambda account: len(near[account]))
+    assert sorted(row.account for row in ranked) == sorted(exact)
+    assert len({row.account for row in ranked[:20]} & set(sorted(exact, key=exact.get)[-20:])) >= 18
+    assert sum(abs(row.betweenness - exact[row.account]) <= 3 * row.standard_error for row in ranked[:20]) >= 17
