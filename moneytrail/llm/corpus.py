@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from moneytrail.llm.bloom import sift
 from moneytrail.session import configured
 from moneytrail.storage.scratch import Scratch
 
@@ -56,26 +57,33 @@ def annotate(
     facts: DataFrame,
     derive: Callable[[Column, Column], Mapping[str, Column]],
     key: Column | None = None,
+    sparse: bool = False,
 ) -> DataFrame:
     """Add the columns ``derive(fact, repeat)`` to every row of ``docs``.
 
     ``facts`` holds each ``key`` at most once, in its first column. ``fact`` is the matching row as a
-    struct, or null. ``repeat`` numbers the rows of ``docs`` that share a key from 0.
+    struct, or null. ``repeat`` numbers the rows of ``docs`` that share a fact from 0. If the facts are
+    ``sparse``, most rows that have none pass by the join, for a second scan instead of a shuffle.
     """
-    joined, (key_name, fact, repeat) = _join_facts(docs, facts, doc_key() if key is None else key, "left")
-    return joined.withColumns(dict(derive(F.col(fact), F.col(repeat)))).drop(key_name, fact, repeat)
-
+    key_name, fact, repeat = [unused_name(docs, name) for name in ("key", "fact", "repeat")]
+    packed = facts.select(F.col(facts.columns[0]).alias(key_name), F.struct("*").alias(fact))
+    # Ties are broken by the other columns, so a task that runs again numbers its rows alike.
+    others = [quoted(name) for name in docs.columns if name != "text"]
+    ties = Window.partitionBy(key_name).orderBy(F.struct(*others).cast("string"))
 
-def one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each document in a column of distinct keys."""
-    joined, (key_name, fact, repeat) = _join_facts(docs, keys, doc_key(), "inner")
-    return joined.where(F.col(repeat) == 0).drop(key_name, fact, repeat)
+    keyed = docs.withColumn(key_name, doc_key() if key is None else key)
+    keyed, unaffected = sift(keyed, key_name, facts) if sparse else (keyed, None)
+    joined = keyed.join(packed, key_name, "left").withColumn(repeat, F.row_number().over(ties) - 1)
+    if sparse:
+        joined = joined.unionByName(unaffected, allowMissingColumns=True)
+    return joined.withColumns(dict(derive(F.col(fact), F.col(repeat)))).drop(key_name, fact, repeat)
 
 
-def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose document is not in a column of keys."""
-    name = unused_name(docs, "key")
-    return docs.withColumn(name, doc_key()).join(keys.toDF(name), name, "left_anti").drop(name)
+def keep_where(docs: DataFrame, facts: DataFrame, is_kept: Callable[[Column, Column], Column]) -> DataFrame:
+    """The rows of ``docs``, unchanged, for which ``is_kept(fact, repeat)`` holds, given sparse ``facts``."""
+    name = unused_name(docs, "kept")
+    judged = annotate(docs, facts, lambda fact, repeat: {name: is_kept(fact, repeat)}, sparse=True)
+    return judged.where(F.col(name)).drop(name)
 
 
 def unused_name(docs: DataFrame, name: str) -> str:
@@ -88,13 +96,3 @@ def unused_name(docs: DataFrame, name: str) -> str:
 def quoted(name: str) -> str:
     """A column name in a form that may hold dots and any other character."""
     return "`" + name.replace("`", "``") + "`"
-
-
-def _join_facts(docs: DataFrame, facts: DataFrame, key: Column, how: str) -> tuple[DataFrame, list[str]]:
-    key_name, fact, repeat = names = [unused_name(docs, name) for name in ("key", "fact", "repeat")]
-    packed = facts.select(F.col(facts.columns[0]).alias(key_name), F.struct("*").alias(fact))
-    # Ties are broken by the other columns, so a task that runs again numbers its rows alike.
-    others = [F.col(quoted(name)) for name in docs.columns if name != "text"]
-    ties = Window.partitionBy(key_name).orderBy(F.struct(*others).cast("string"))
-    joined = docs.withColumn(key_name, key).join(packed, key_name, how)
-    return joined.withColumn(repeat, F.row_number().over(ties) - 1), names

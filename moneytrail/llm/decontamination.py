@@ -8,18 +8,16 @@ near duplicate detection" (WWW 2008).
 """
 
 import string
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moneytrail.llm.corpus import annotate, doc_key, once, whole_text, without, working_tables
+from moneytrail.llm.bloom import sift
+from moneytrail.llm.corpus import annotate, doc_key, keep_where, once, whole_text, working_tables
 from moneytrail.llm.spans import covered, merge_spans, or_none
 from moneytrail.operators.joins import join_lookup
 from moneytrail.storage.scratch import Scratch, materialize
 
-# The filter of a benchmark's shingles has at most this many 64-bit words, however large the benchmark is.
-FILTER_WORDS = 1 << 22
 _SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
 
 
@@ -62,7 +60,7 @@ def drop_contaminated(
         items = _item_windows(benchmark, window_words)
         found = _occurrences(docs, items, window_words, shingle_words, containment, scratch)
         contaminated = materialize(found.select("doc").distinct())
-    return without(docs, contaminated)
+    return keep_where(docs, contaminated, lambda fact, _: fact.isNull())
 
 
 def _plain_words() -> Column:
@@ -93,7 +91,8 @@ def _occurrences(
     shingles, widths = scratch.save_and_measure(shingles, F.collect_set("width"))
     positions = _document_shingles(docs, sorted(widths) or [shingle_words])
 
-    frequencies = _possibly_among(positions, shingles).groupBy("shingle").agg(F.count("*").alias("frequency"))
+    relevant, _ = sift(positions, "shingle", shingles.select("shingle"))
+    frequencies = relevant.groupBy("shingle").agg(F.count("*").alias("frequency"))
     rarest_first = Window.partitionBy("window").orderBy(F.asc_nulls_first("frequency"), "shingle", "offset")
     ranked = shingles.join(frequencies, "shingle", "left").withColumn("rank", F.row_number().over(rarest_first))
     prefixes = scratch.save(ranked.where(F.col("rank") <= F.col("spare") + 1))
@@ -101,9 +100,8 @@ def _occurrences(
     # A position takes along only the words that a window through it can reach.
     first = F.greatest(F.col("position") - window_words + 1, F.lit(0))
     nearby = F.slice("words", first + 1, 2 * window_words - 1).alias("nearby")
-    probes = _possibly_among(positions, prefixes).select(
-        "shingle", "doc", "position", first.alias("first"), nearby, F.size("words").alias("n_words")
-    )
+    probes, _ = sift(positions, "shingle", prefixes.select("shingle"))
+    probes = probes.select("shingle", "doc", "position", first.alias("first"), nearby, F.size("words").alias("n_words"))
 
     start = F.col("position") - F.col("offset")
     candidates = (
@@ -143,17 +141,6 @@ def _document_shingles(docs: DataFrame, widths: list[int]) -> DataFrame:
     return positions.withColumn("shingle", F.explode(F.array(*hashes)) if len(hashes) > 1 else hashes[0])
 
 
-def _possibly_among(positions: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop, during the scan, nearly all positions whose shingle is not wanted, by a blocked Bloom filter."""
-    shingle = F.col("shingle")
-    slot = F.pmod(shingle, F.lit(FILTER_WORDS))
-    # A shift takes its distance from the lowest six bits, so each of these picks one bit of a word.
-    picks = [F.expr(f"shiftleft(1L, int(shiftrightunsigned(shingle, {skipped})))") for skipped in (40, 46, 52)]
-    bits = reduce(lambda left, right: left.bitwiseOR(right), picks)
-    words = F.broadcast(wanted.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("bits")))
-    return positions.join(words, (slot == F.col("slot")) & (F.col("bits").bitwiseAND(bits) == bits), "left_semi")
-
-
 def _missing_shingles(stretch: Column, window: Column, width: Column) -> Column:
     """How many shingles of ``window`` are not at their offset in ``stretch``, comparing words and not hashes."""
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from moneytrail.graph.components import components_in
-from moneytrail.llm.corpus import annotate, constant_array, doc_key, one_row_each, whole_text, working_tables
+from moneytrail.llm.corpus import annotate, constant_array, doc_key, keep_where, whole_text, working_tables
 from moneytrail.llm.workers import per_text
 from moneytrail.operators.joins import join_lookup
 from moneytrail.storage.scratch import Scratch, materialize
@@ -46,8 +46,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     """Keep exactly one row of each component, one with its smallest id. Repeated rows go too."""
     with working_tables(docs.sparkSession) as scratch:
         members = _group_members(docs, shingle_words, radius, scratch)
-        keepers = materialize(members.groupBy("group").agg(F.min("doc").alias("doc")).select("doc"))
-    return one_row_each(docs, keepers)
+        groups = members.groupBy("group").agg(F.min("doc").alias("first"), F.sum("rows").alias("rows"))
+        crowded = join_lookup(members, scratch.save(groups.where(F.col("rows") > 1).drop("rows")), "group")
+        facts = materialize(crowded.select("doc", (F.col("doc") == F.col("first")).alias("is_first")))
+    return keep_where(docs, facts, lambda fact, repeat: fact.isNull() | (fact["is_first"] & (repeat == 0)))
 
 
 def fingerprint_of(text: bytes, shingle_words: int) -> int:
@@ -112,7 +114,7 @@ def _group_members(docs: DataFrame, shingle_words: int, radius: int, scratch: Sc
         raise ValueError("shingle_words must be positive")
     fingerprint = per_text(partial(fingerprint_of, shingle_words=shingle_words), "long", whole_text())
     hashed = docs.select(doc_key().alias("doc"), "doc_id", fingerprint.alias("fingerprint"))
-    hashed = scratch.save(hashed.distinct())
+    hashed = scratch.save(hashed.groupBy(*hashed.columns).agg(F.count("*").alias("rows")))
     links = link_fingerprints(scratch.save(hashed.select("fingerprint").distinct()), radius, scratch)
     groups = scratch.save(components_in(scratch, links).toDF("fingerprint", "group"))
     grouped = join_lookup(hashed, groups, "fingerprint", "left")

@@ -15,7 +15,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string"
 # Names that the operators use for columns of their own on the way.
 CLASHING = """
     _key _fact _repeat _block _salt _measures doc start end row words window group place first count position
-    value anchor origin a.b
+    value anchor origin bits a.b
 """.split()
 
 

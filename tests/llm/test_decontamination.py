@@ -4,7 +4,7 @@ import re
 import duckdb
 import pytest
 
-from moneytrail.llm import decontamination, jobs
+from moneytrail.llm import bloom, jobs
 from moneytrail.llm.decontamination import drop_contaminated, find_contamination
 from moneytrail.llm.statements import BENCHMARK_OVERLAP
 from tests.compare import assert_rows
@@ -60,7 +60,8 @@ def test_odd_rows_and_short_items(spark):
     items = [(10, ITEM), (9, ITEM), (9, ITEM), (2, "Solo"), (3, "a pair"), (4, None), (5, "?!"), (None, "no id here")]
     items += [(6, "Été x1 y z")]
     texts = [None, "", "...", ITEM.upper().replace(" ", "_\x00-\n"), ITEM.rsplit(" ", 3)[0], "solo SOLO solos"]
-    texts += ["pair a", "a a pair", "there is no id here", "été x1 y z", "Été X1, y/z", f"{prose(1, 20_000)} {ITEM[4:]}"]
+    texts += ["pair a", "a a pair", "there is no id here", "été x1 y z", "Été X1, y/z"]
+    texts += [f"{prose(1, 20_000)} {ITEM[4:]}"]
     rows = [*enumerate(texts), (3, texts[3]), (3, "same id"), (None, ITEM)]
     assert_like_brute_force(spark, rows, items)
 
@@ -68,7 +69,7 @@ def test_odd_rows_and_short_items(spark):
 @pytest.mark.usefixtures("no_broadcasts")
 @pytest.mark.parametrize(("containment", "filter_words"), [(1.0, 1), (0.5, 1024)])
 def test_texts_of_few_different_words(spark, monkeypatch, containment, filter_words):
-    monkeypatch.setattr(decontamination, "FILTER_WORDS", filter_words)
+    monkeypatch.setattr(bloom, "FILTER_WORDS", filter_words)
     rows = [(n, prose(n, n, vocabulary=4)) for n in range(60)]
     items = [(n, prose(-n - 100, 4 + n, vocabulary=4)) for n in range(8)]
     found = assert_like_brute_force(spark, rows, items, 6, containment)
