@@ -12,6 +12,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moneytrail.llm.bloom import sift
 from moneytrail.llm.corpus import annotate, doc_key, once, whole_text, working_tables
 from moneytrail.llm.spans import covered, merge_spans, or_none, outside
 from moneytrail.operators.joins import join_lookup
@@ -42,7 +43,8 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1, mi
     with working_tables(docs.sparkSession) as scratch:
         seen = scratch.save(chunks.select("fingerprint"))
         repeated = scratch.save(seen.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count"))
-        suspects = scratch.save(join_lookup(chunks, repeated, "fingerprint", "left_semi", frequencies_from=seen))
+        likely, _ = sift(chunks, "fingerprint", repeated)
+        suspects = scratch.save(join_lookup(likely, repeated, "fingerprint", "left_semi", frequencies_from=seen))
         # Grouping by the content is the byte comparison: chunks that only share a fingerprint each stay.
         firsts = suspects.groupBy("content").agg(F.min(F.struct("doc", "start")).alias("first")).select("first.*")
         removed = materialize(merge_spans(suspects.join(firsts, ["doc", "start"], "left_anti")))
@@ -56,7 +58,7 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1, mi
             "removed": or_none(spans),
         }
 
-    return annotate(docs, removed, cut)
+    return annotate(docs, removed, cut, sparse=True)
 
 
 def _fingerprint(content: Column) -> Column:
