@@ -26,6 +26,7 @@ from moneytrail.sources.exports import read_lines, take_snapshot
 from moneytrail.sources.messages import FolderSource, MessageSource
 from moneytrail.sources.replay import Replay
 from moneytrail.storage import files
+from moneytrail.storage.scratch import materialize
 from moneytrail.storage.tables import new_label, store
 from moneytrail.streaming.archive import start_archive
 from moneytrail.streaming.ingest import CheckedBatch, Ingest, IngestSettings
@@ -373,7 +374,8 @@ def enrich_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     transfers = accepted_transfers(data.deliveries()).select("delivery_id", "id", "nameOrig", "nameDest", "amount")
-    return enrich(transfers, data.directory()).select("delivery_id", F.col("id").cast("long"), *PATH.names, "reason")
+    enriched = enrich(materialize(transfers), data.directory())
+    return enriched.select("delivery_id", F.col("id").cast("long"), *PATH.names, "reason")
 
 
 def account_graph_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from moneytrail.operators.lookups import ACCOUNTS, CUSTOMERS
 from moneytrail.plans.workspace import Workspace
 from moneytrail.reports import estimates, fraud, money, quality
 from moneytrail.sources.datasets import Dataset
+from moneytrail.storage.scratch import materialize
 from moneytrail.storage.tables import store
 
 
@@ -154,7 +155,8 @@ def expired_card_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     are skipped.
     """
     data = Dataset(spark, data_dir)
-    return fraud.expired_card_transfers(accepted_transfers(data.deliveries()), data.lookup(ACCOUNTS))
+    transfers = accepted_transfers(data.deliveries()).select("delivery_id", "id", "amount", "nameOrig", "publish_time")
+    return fraud.expired_card_transfers(materialize(transfers), data.lookup(ACCOUNTS))
 
 
 def account_spending_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,12 @@ class Warehouse(Table):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, WAREHOUSE)
 
+    def read_days(self, first: int, last: int) -> DataFrame:
+        """The rows of these days. Of a table compacted by day, only their folders and later batches are opened."""
+        rows = self.read().where(day_number(step_number(F.col("step"))).between(first, last))
+        folder = F.regexp_extract("_metadata.file_path", r"/day_no=(\w+)/[^/]*$", 1)
+        return rows.where((folder == "") | folder.try_cast("int").between(first, last)) if self.labels() else rows
+
     def append_missing(self, transfers: DataFrame) -> DataFrame:
         """Append as many copies of each transfer as the table lacks, and return the appended rows."""
         label = f"backfill-{uuid.uuid4().hex}"

@@ -38,6 +38,10 @@ def assert_holds(named, copies):
     assert_rows(named.spark.newSession().sql(f"SELECT step, day_no FROM {named.name}"), list(DAYS.items()) * copies)
 
 
+def files_read(rows):
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numFiles").value()
+
+
 def failing_after(calls, function):
     remaining = iter(range(calls))
 
@@ -78,8 +82,18 @@ def test_a_stop_in_a_compaction_leaves_every_row_once(named, monkeypatch):
 def test_a_filter_on_the_day_reads_only_that_day(spark, named):
     one_day = spark.sql(f"SELECT step FROM {named.name} WHERE day_no = 2")
     assert_rows(one_day, [("25",)])
-    scan = one_day._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numFiles").value() == 1
+    assert files_read(one_day) == 1
+
+
+def test_reading_some_days_of_a_folder_warehouse_skips_the_other_folders(spark, tmp_path, rows):
+    warehouse = Warehouse(spark, str(tmp_path))
+    assert warehouse.read_days(2, 2).count() == 0
+    warehouse.append(rows)
+    warehouse.compact_by_day()
+    warehouse.append(rows.coalesce(1))
+    one_day = warehouse.read_days(2, 2).select("step")
+    assert_rows(one_day, [("25",)] * 2)
+    assert files_read(one_day) == 2
 
 
 def test_each_consumer_gets_each_appended_row_once(spark, tmp_path, rows, monkeypatch):
