@@ -1,5 +1,8 @@
 WITH quoted AS (
-    SELECT '''' || regexp_replace(COLUMNS('^name'), '[\\'']', '\\\0', 'g') || '''', fixed_amount
+    SELECT
+        '''' || regexp_replace(COLUMNS('^name'), '[\\'']', '\\\0', 'g')
+            .replace(chr(10), '\n').replace(chr(13), '\r') || '''',
+        fixed_amount
     FROM accepted_transfers
     WHERE nameOrig IS NOT NULL AND nameDest IS NOT NULL AND isfinite(amount)
 )

@@ -1,5 +1,8 @@
 WITH quoted AS (
-    SELECT '''' || regexp_replace(COLUMNS('^(src|dst)_'), '[\\'']', '\\\0', 'g') || '''', fixed_amount
+    SELECT
+        '''' || regexp_replace(COLUMNS('^(src|dst)_'), '[\\'']', '\\\0', 'g')
+            .replace(chr(10), '\n').replace(chr(13), '\r') || '''',
+        fixed_amount
     FROM enriched_by_export
     WHERE NOT is_next AND reason IS NULL
 )

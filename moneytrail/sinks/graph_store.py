@@ -33,6 +33,8 @@ class GraphStore(Table):
             if fits_broadcast(stored):
                 self.append(offered.join(stored, self.schema.names, "left_anti"), label)
                 return
+            if self._index:
+                self._index.close()
             self._index = DigestIndex(stored)
         self._indexed_state = None
         with self._index.absent(offered) as new:

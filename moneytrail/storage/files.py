@@ -53,10 +53,10 @@ class OwnFolders:
         self._spark = spark
         self._made: set[str] = set()
 
-    def publish(self, finished: str, target: str) -> None:
-        """Publish a folder and remember it."""
+    def publish(self, finished: str, target: str, own_part: str = "") -> None:
+        """Publish a folder and remember it, or only ``own_part`` of it if other writers may add to the rest."""
         publish(self._spark, finished, target)
-        self._made.add(target)
+        self._made.add(target + own_part)
 
     def remove(self, folder: str) -> None:
         """Remove ``folder`` if it was published here, and otherwise leave it."""

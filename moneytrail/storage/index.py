@@ -62,6 +62,11 @@ class DigestIndex:
         for old in absorbed:
             old.scratch.close()
 
+    def close(self) -> None:
+        """Remove the index's files."""
+        while self._runs:
+            self._runs.pop().scratch.close()
+
     @contextmanager
     def absent(self, batch: DataFrame) -> Iterator[DataFrame]:
         """The rows of ``batch`` that were never recorded. Compute them inside the block."""

@@ -94,8 +94,8 @@ class Table:
 
         ``schema`` may name further columns to store beside the declared ones.
         """
-        following = self._version(max(self._versions(), default=0) + 1)
-        self._written.publish(self._stage(conform(rows, schema or self.schema), f"/batch={BASE_LABEL}"), following)
+        following, base = self._version(max(self._versions(), default=0) + 1), f"/batch={BASE_LABEL}"
+        self._written.publish(self._stage(conform(rows, schema or self.schema), base), following, base)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows by a ``change`` of them."""
@@ -118,9 +118,8 @@ class Table:
         left = [staging] if files.children(self.spark, staging) else []
         for version in map(self._version, self._versions()[:-1]):
             batches = [f"{version}/{name}" for name in files.children(self.spark, version)]
-            for folder in (*batches, version):
-                self._written.remove(folder)
             for batch in batches:
+                self._written.remove(batch)
                 files.make_folder(self.spark, batch)
             if any(files.children(self.spark, batch) for batch in batches):
                 left.append(version)
