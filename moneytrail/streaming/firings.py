@@ -1,15 +1,16 @@
 """An ingest that reports on each of its firings, to show whether it keeps up with the trigger."""
 
 import time
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moneytrail.functions.clock import floor_div
-from moneytrail.schemas import LONG, record
+from moneytrail.schemas import DELIVERY, LONG, record
 from moneytrail.session import cached
 from moneytrail.sources.messages import FolderSource
-from moneytrail.storage.tables import Table
+from moneytrail.storage.tables import Table, empty
 from moneytrail.streaming.ingest import Ingest, IngestSettings
 from moneytrail.streaming.runner import batch_label
 
@@ -29,6 +30,7 @@ class ReportingIngest(Ingest):
             raise ValueError("only a message folder has a backlog to count; Kafka reports its own offset lag")
         super().__init__(spark, settings)
         self.firings = Table(spark, firings, FIRING)
+        self._worked_off: set[str] = set()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         started = time.time()
@@ -37,9 +39,7 @@ class ReportingIngest(Ingest):
             super().process(batch, batch_id)
         delay = time.time() - started
 
-        read_up_to = F.timestamp_micros(F.lit(newest).cast("long"))
-        waiting = self.settings.source.batch(self.spark).where(F.col("received_time") > read_up_to)
-        report = waiting.agg(
+        report = self._waiting(newest).agg(
             F.lit(batch_id).alias("firing"),
             F.lit(int(started * 1000)).alias("started_ms"),
             F.lit(rows).alias("rows"),
@@ -48,3 +48,15 @@ class ReportingIngest(Ingest):
             F.zeroifnull(floor_div(F.max(F.unix_micros("received_time")) - newest, 1000)).alias("backlog_ms"),
         )
         self.firings.append(report, batch_label(batch, batch_id))
+
+    def _waiting(self, newest: int | None) -> DataFrame:
+        """The deliveries received after ``newest``. Once the job has caught up, no file so far is opened again."""
+        listed = set(self.settings.source.batch(self.spark).inputFiles())
+        unread = [unquote(file) for file in listed - self._worked_off]
+        if newest is None or not unread:
+            return empty(self.spark, DELIVERY)
+        deliveries = self.spark.read.schema(DELIVERY).parquet(*unread)
+        waiting = deliveries.where(F.col("received_time") > F.timestamp_micros(F.lit(newest)))
+        if waiting.isEmpty():
+            self._worked_off = listed
+        return waiting
