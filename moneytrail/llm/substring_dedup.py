@@ -2,8 +2,8 @@
 
 Winnowing picks as a window's anchor the run of words with the smallest hash in it, so equal windows
 have equal anchors. Each occurrence of a shared anchor is joined with the earliest one alone, and the
-match is extended word by word to both sides. That takes one comparison per occurrence, however many
-documents share the passage.
+match is extended word by word to both sides. Occurrences in equal surroundings are extended once. That
+takes at most one comparison per occurrence, however many documents share the passage.
 
 Windows that differ from the earliest occurrence may still equal each other. They are seeded again,
 with anchors as long as the window, until none is left, so the result is exact even where hashes collide.
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from moneytrail.llm.bloom import sift
 from moneytrail.llm.corpus import annotate, doc_key, whole_text, words, working_tables
 from moneytrail.llm.spans import covered, merge_spans, or_none, outside
 from moneytrail.llm.workers import per_text
@@ -44,10 +45,12 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, anchor_words:
     with working_tables(docs.sparkSession) as scratch:
         while unsettled:
             seeds = _seeds(passages, min_words, min_words if matches else min(anchor_words, min_words), scratch)
+            seeds, copies = _collapse(seeds, scratch)
             extended, unsettled = scratch.save_and_measure(_extend(seeds, min_words, scratch), F.sum(F.size("rest")))
-            matches.append(extended.where(F.col("match.source_id") < F.col("doc.id")).select("doc", "match.*"))
+            matches += [copies, extended.select("doc", "match.*")]
             passages = extended.select("doc", F.inline("rest"))
-        repeats = materialize(merge_spans(reduce(DataFrame.union, matches), F.min("source_id").alias("source_id")))
+        later = reduce(DataFrame.unionByName, matches).where(F.col("source_id") < F.col("doc.id"))
+        repeats = materialize(merge_spans(later, F.min("source_id").alias("source_id")))
 
     def cut(fact: Column, _: Column) -> dict[str, Column]:
         spans = fact["spans"]
@@ -58,7 +61,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, anchor_words:
             "repeats": or_none(spans),
         }
 
-    return annotate(docs, repeats, cut)
+    return annotate(docs, repeats, cut, sparse=True)
 
 
 def winnow(text: bytes, min_words: int, anchor_words: int) -> list[tuple[int, int, int, int]]:
@@ -90,20 +93,32 @@ def _seeds(passages: DataFrame, min_words: int, anchor_words: int, scratch: Scra
     anchors = scratch.save(listed.select("doc", "start", F.inline("anchors")))
     holders = anchors.groupBy("anchor").agg((F.min("doc.id") < F.max("doc.id")).alias("is_shared"))
     shared = scratch.save(holders.where("is_shared").select("anchor"))
+    likely, _ = sift(anchors, "anchor", shared)
     wanted = scratch.save(
-        join_lookup(anchors, shared, "anchor", "left_semi")
+        join_lookup(likely, shared, "anchor", "left_semi")
         .groupBy("doc", "start")
         .agg(F.collect_set(F.struct("anchor", "first", "windows", "offset")).alias("anchors"))
     )
-    context = F.array_join(F.slice("words", F.col("first") + 1, F.col("windows") + min_words - 1), " ")
+    start, length = F.col("start") + F.col("first"), F.col("windows") + min_words - 1
+    context = F.array_join(F.slice("words", F.col("first") + 1, length), " ")
+    seeded, _ = sift(passages, "doc", wanted)
     return scratch.save(
-        passages.join(wanted, ["doc", "start"])
+        seeded.join(wanted, ["doc", "start"])
         .select("doc", "start", "anchors", words(F.col("passage")).alias("words"))
         .select("doc", "start", "words", F.inline_outer("anchors"))
-        .select("anchor", "doc", (F.col("start") + F.col("first")).alias("start"), "offset", context.alias("context"))
+        .withColumns({"start": start, "end": start + length, "context": context})
+        .select("anchor", "doc", "start", "end", "offset", "context", F.unhex(F.sha2("context", 256)).alias("digest"))
     )
 
 
+def _collapse(seeds: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The earliest seed of each context, and the match of every seed with that one, which spans the context."""
+    first = F.min(F.struct("doc", "start", "anchor", "offset", "context")).alias("first")
+    distinct = scratch.save(seeds.groupBy("digest").agg(first).select("digest", "first.*"))
+    holders = distinct.select("digest", F.col("doc.id").alias("source_id"))
+    return distinct, join_lookup(seeds.select("digest", "doc", "start", "end"), holders, "digest").drop("digest")
+
+
 def _extend(seeds: DataFrame, min_words: int, scratch: Scratch) -> DataFrame:
     """Each seed's ``match`` with the earliest of its anchor, if long enough, and the ``rest`` of its windows."""
     earliest = seeds.groupBy("anchor").agg(F.min(F.struct("doc", "start", "offset", "context")).alias("earliest"))
