@@ -71,7 +71,8 @@ def annotate(
     others = [quoted(name) for name in docs.columns if name != "text"]
     ties = Window.partitionBy(key_name).orderBy(F.struct(*others).cast("string"))
 
-    keyed = docs.withColumn(key_name, doc_key() if key is None else key)
+    # Stored keys have nullable fields. Left to the join, that cast would cost the numbering a second shuffle.
+    keyed = docs.withColumn(key_name, (doc_key() if key is None else key).cast(facts.schema[0].dataType))
     keyed, unaffected = sift(keyed, key_name, facts) if sparse else (keyed, None)
     joined = keyed.join(packed, key_name, "left").withColumn(repeat, F.row_number().over(ties) - 1)
     if sparse:
