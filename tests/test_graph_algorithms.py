@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from moneytrail.graph import adjacency
+from moneytrail.graph import adjacency, routes
 from moneytrail.graph.betweenness import estimated_betweenness
 from moneytrail.graph.communities import communities
 from moneytrail.graph.components import connected_components
@@ -116,7 +116,9 @@ class TestWithShardedHubs:
         assert_rows(found, brute_force.nearest_sources(edges, set(sources)))
 
 
-def test_betweenness_is_exact_when_every_source_is_sampled(spark):
+def test_betweenness_is_exact_when_every_source_is_sampled_and_a_hub_spans_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(routes, "BLOCK", 4)
+    monkeypatch.setattr(adjacency, "MIN_EDGES_PER_SHARD", 2)
     edges = graph_with_hub()
     found = estimated_betweenness(edge_frame(spark, edges)).select("vertex", "betweenness")
     assert_rows(found, brute_force.betweenness(edges).items())
@@ -139,6 +141,10 @@ def test_the_broker_of_a_small_circle_is_exact_beside_a_large_graph(spark):
     assert found["hub"].sampled_sources < 30 and found["hub"].betweenness == pytest.approx(3_000 * 2_999, rel=0.05)
 
 
+def test_a_graph_without_edges_has_no_betweenness(spark):
+    assert estimated_betweenness(edge_frame(spark, [("a", "b")]).limit(0)).collect() == []
+
+
 @pytest.fixture
 def messages(monkeypatch):
     """How many rows each step of a graph loop sends along edges."""
