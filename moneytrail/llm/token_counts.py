@@ -6,6 +6,7 @@ from heapq import heapify, heappop, heappush
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from moneytrail.llm.corpus import whole_text
@@ -15,17 +16,23 @@ from moneytrail.llm.workers import WordMemo, per_text, ship_vocabulary, vocabula
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # No token reaches from the end of a word into the white space after it, so a text may be cut there.
 _WORD_WITH_LEAD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+# The same after SentencePiece has normalised a text, which writes a space as this mark.
+_MARK = "▁"
+_MARKED_WORD = re.compile(f"{_MARK}*[^{_MARK}]+|{_MARK}+")
 
 
 def count_tokens(docs: DataFrame, vocabulary: str = "word_bpe_49k.json", limit: int = 2048) -> DataFrame:
     """Add ``n_bytes`` of UTF-8, ``n_tokens``, and ``over_limit`` for more than ``limit`` tokens.
 
-    ``vocabulary`` is a byte-level BPE file of the ``tokenizers`` library, and the count is that of its
-    ``encode`` without added special tokens: a special string inside a text is one token. A null or
-    empty text has none, and invalid bytes count as U+FFFD. Each row is counted by itself, with no shuffle.
+    ``vocabulary`` is a byte-level BPE ``.json`` file of the ``tokenizers`` library, or a SentencePiece BPE
+    ``.model`` with byte fallback. The count is that of its library's ``encode`` without added special tokens,
+    so a special string inside a text is one token for the first and ordinary text for the second. A null
+    or empty text has none, and invalid bytes count as U+FFFD. Each row is counted by itself, with no shuffle.
     """
-    _require_byte_pairs(json.loads(vocabulary_path(vocabulary).read_bytes()))
-    counter = ship_vocabulary(docs.sparkSession, vocabulary, _TokenCounter)
+    load = _PieceCounter if vocabulary.endswith(".model") else _ByteCounter
+    # Loading here too refuses a vocabulary that would be miscounted, before any task runs.
+    load(vocabulary_path(vocabulary).read_bytes())
+    counter = ship_vocabulary(docs.sparkSession, vocabulary, load)
     counts = {
         "n_bytes": F.octet_length(whole_text()).cast("long"),
         "n_tokens": per_text(lambda text: counter().count(text.decode(errors="replace")), "long", whole_text()),
@@ -33,7 +40,7 @@ def count_tokens(docs: DataFrame, vocabulary: str = "word_bpe_49k.json", limit:
     return docs.withColumns(counts).withColumn("over_limit", F.col("n_tokens") > limit)
 
 
-def count_merges(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
+def count_merges(symbols: list[str], ranks: dict[tuple[str, str], float]) -> int:
     """How often the adjacent pair of the lowest rank, and of those the leftmost, can be merged.
 
     Symbols form a linked list and their pairs wait in a heap, so a word of n symbols takes n log n
@@ -64,11 +71,12 @@ def count_merges(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
     return merges
 
 
-class _TokenCounter:
-    """One vocabulary in one worker. Its own normaliser and splitter give the pieces to merge."""
+class _ByteCounter:
+    """A byte-level vocabulary in one worker. Its own normaliser and splitter give the pieces to merge."""
 
     def __init__(self, content: bytes):
         spec = json.loads(content)
+        _require_byte_pairs(spec)
         model = spec["model"]
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self._ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
@@ -93,6 +101,38 @@ class _TokenCounter:
         return len(piece) - count_merges([*piece[:-1], piece[-1] + self._word_end], self._ranks)
 
 
+class _PieceCounter:
+    """A SentencePiece model in one worker. Two symbols merge if they spell a piece, the highest score first.
+
+    A character that the model lacks is in no piece, and counts as its bytes.
+    """
+
+    def __init__(self, content: bytes):
+        model = SentencePieceProcessor(model_proto=content)
+        reserved = model.is_byte, model.is_control, model.is_unknown
+        ordinary = [number for number in range(len(model)) if not any(is_kind(number) for is_kind in reserved)]
+        ranks = {model.id_to_piece(number): -model.get_score(number) for number in ordinary}
+        self._characters = {piece for piece in ranks if len(piece) == 1}
+        self._ranks = {(piece[:n], piece[n:]): rank for piece, rank in ranks.items() for n in range(1, len(piece))}
+        self._normalize = model.normalize
+        self._by_word = WordMemo(self._count_word)
+        if not all(rank.is_integer() and self._is_plain_merge(piece, model) for piece, rank in ranks.items()):
+            raise ValueError("only BPE models whose pieces are all merged within a word can be counted")
+        if not model.is_byte(model.piece_to_id("<0x00>")):
+            raise ValueError("only models with byte fallback can be counted")
+
+    def count(self, text: str) -> int:
+        return sum(map(self._by_word.__getitem__, _MARKED_WORD.findall(self._normalize(text))))
+
+    def _count_word(self, word: str) -> int:
+        symbols = sum(1 if character in self._characters else len(character.encode()) for character in word)
+        return symbols - count_merges(list(word), self._ranks)
+
+    def _is_plain_merge(self, piece: str, model: SentencePieceProcessor) -> bool:
+        in_one_word = _MARKED_WORD.fullmatch(piece) is not None
+        return in_one_word and self._characters.issuperset(piece) and self.count(piece) == len(model.encode(piece))
+
+
 def _require_byte_pairs(spec: dict) -> None:
     """Refuse a vocabulary whose count would not be its bytes minus its merges."""
     model, splitter = spec["model"], spec.get("pre_tokenizer") or {}

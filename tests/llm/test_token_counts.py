@@ -5,9 +5,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from moneytrail.llm import jobs
+from moneytrail.llm.corpus import read_table
 from moneytrail.llm.token_counts import count_merges, count_tokens
 from moneytrail.llm.workers import WordMemo, vocabulary_path
 from tests.llm.corpora import documents, intact, stored
@@ -15,11 +17,14 @@ from tests.llm.corpora import documents, intact, stored
 PIECES = [
     *[" ", "  ", "\n", "\r\n", "\t", "\x00", "\x1c", "\x85", "\xa0", "\N{IDEOGRAPHIC SPACE}", "\N{ZERO WIDTH SPACE}"],
     *["the", "It's", "WE'LL", "'", "!?", "1234", "²", "e\N{COMBINING ACUTE ACCENT}", "İ", "ΟΔΟΣ", "ß", "日本語", "🙂"],
-    *["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|endoftext", "aaaaaaa", "</w>"],
+    *["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|endoftext", "aaaaaaa", "</w>", "<s>", "<0x41>", "▁"],
 ]
 
 
 def library_count(vocabulary):
+    if vocabulary.endswith(".model"):
+        model = SentencePieceProcessor(model_file=str(vocabulary_path(vocabulary)))
+        return lambda text: len(model.encode(text or ""))
     tokenizer = Tokenizer.from_file(str(vocabulary_path(vocabulary)))
     return lambda text: len(tokenizer.encode(text or "", add_special_tokens=False).ids)
 
@@ -31,7 +36,13 @@ def test_the_report_on_the_sample(spark, sample_dataset):
     assert sorted(map(tuple, jobs.token_counts(spark, sample_dataset).collect())) == sorted(expected)
 
 
-@pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_pieces_of_the_sample_count_as_in_the_library(spark, sample_dataset):
+    count = library_count("piece_bpe_32k.model")
+    rows = count_tokens(read_table(spark, sample_dataset, "documents"), "piece_bpe_32k.model").collect()
+    assert rows and [row.doc_id for row in rows if row.n_tokens != count(row.text)] == []
+
+
+@pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
 def test_odd_texts_count_as_in_the_library(spark, vocabulary):
     draw = random.Random(0)
     texts = [None, "", " ", "ab" * 50_000, " " * 100_000, "again", "again"]
@@ -70,6 +81,14 @@ def test_a_vocabulary_that_would_be_miscounted_is_refused(spark, tmp_path):
         count_tokens(documents(spark, []), str(tmp_path / "other.json"))
 
 
+def test_a_model_with_a_piece_across_words_is_refused(spark, tmp_path):
+    # The altered piece is made up for the test.
+    content = vocabulary_path("piece_bpe_32k.model").read_bytes()
+    (tmp_path / "other.model").write_bytes(content.replace("▁because".encode(), "be▁cause".encode()))
+    with pytest.raises(ValueError, match="within a word"):
+        count_tokens(documents(spark, []), str(tmp_path / "other.model"))
+
+
 def test_the_memo_stays_bounded():
     memo = WordMemo(len, max_words=10, max_length=4)
     assert [memo[str(n)] for n in range(100)] == [len(str(n)) for n in range(100)]
