@@ -7,10 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moneytrail.llm.bloom import sift
+from moneytrail.operators.joins import join_lookup
 from moneytrail.session import configured
-from moneytrail.storage.scratch import Scratch
+from moneytrail.storage.scratch import Scratch, materialize
 
 LAST_ID = 2**63 - 1
+# The rows of a key that has more than this many are numbered in several tasks, with the same result.
+HOT_REPEATS = 50_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -58,32 +61,55 @@ def annotate(
     derive: Callable[[Column, Column], Mapping[str, Column]],
     key: Column | None = None,
     sparse: bool = False,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Add the columns ``derive(fact, repeat)`` to every row of ``docs``.
 
     ``facts`` holds each ``key`` at most once, in its first column. ``fact`` is the matching row as a
     struct, or null. ``repeat`` numbers the rows of ``docs`` that share a fact from 0. If the facts are
     ``sparse``, most rows that have none pass by the join, for a second scan instead of a shuffle.
+
+    Where ``repeat`` is used, ``counted_in`` names the column of ``facts`` that counts each key's rows, so
+    that hot keys can be spread. Where it is not, nothing is numbered and adaptive execution splits the join.
     """
     key_name, fact, repeat = [unused_name(docs, name) for name in ("key", "fact", "repeat")]
     packed = facts.select(F.col(facts.columns[0]).alias(key_name), F.struct("*").alias(fact))
     # Ties are broken by the other columns, so a task that runs again numbers its rows alike.
-    others = [quoted(name) for name in docs.columns if name != "text"]
-    ties = Window.partitionBy(key_name).orderBy(F.struct(*others).cast("string"))
+    ties = F.struct(*[quoted(name) for name in docs.columns if name != "text"]).cast("string")
+    in_one_task = F.row_number().over(Window.partitionBy(key_name).orderBy(ties)) - 1
 
     # Stored keys have nullable fields. Left to the join, that cast would cost the numbering a second shuffle.
     keyed = docs.withColumn(key_name, (doc_key() if key is None else key).cast(facts.schema[0].dataType))
     keyed, unaffected = sift(keyed, key_name, facts) if sparse else (keyed, None)
-    joined = keyed.join(packed, key_name, "left").withColumn(repeat, F.row_number().over(ties) - 1)
+    if counted_in is None or facts.where(F.col(counted_in) > HOT_REPEATS).isEmpty():
+        joined = keyed.join(packed, key_name, "left").withColumn(repeat, in_one_task)
+    else:
+        count = F.coalesce(F.col(fact)[counted_in], F.lit(0))
+        salted = materialize(join_lookup(keyed, packed, key_name, "left", frequencies_from=packed, weight=F.max(count)))
+        hot = _number_in_ranges(salted.where(count > HOT_REPEATS), key_name, ties, repeat)
+        joined = salted.where(count <= HOT_REPEATS).withColumn(repeat, in_one_task).unionByName(hot)
     if sparse:
         joined = joined.unionByName(unaffected, allowMissingColumns=True)
     return joined.withColumns(dict(derive(F.col(fact), F.col(repeat)))).drop(key_name, fact, repeat)
 
 
-def keep_where(docs: DataFrame, facts: DataFrame, is_kept: Callable[[Column, Column], Column]) -> DataFrame:
+def _number_in_ranges(rows: DataFrame, key: str, order: Column, number: str) -> DataFrame:
+    """Add each stored row's ``number`` within its ``key``. Even equal rows are cut into ranges, one per task."""
+    part = unused_name(rows, "part")
+    ranges = rows.withColumn(part, F.monotonically_increasing_id()).repartitionByRange(key, order, part)
+    ranges = materialize(ranges.withColumn(part, F.spark_partition_id()))
+    counts = ranges.groupBy(key, part).agg(F.count("*").alias(number))
+    earlier = counts.withColumn(number, F.sum(number).over(Window.partitionBy(key).orderBy(part)) - F.col(number))
+    within = F.row_number().over(Window.partitionBy(key, part).orderBy(order)) - 1
+    return ranges.join(earlier, [key, part]).withColumn(number, F.col(number) + within).drop(part)
+
+
+def keep_where(
+    docs: DataFrame, facts: DataFrame, is_kept: Callable[[Column, Column], Column], counted_in: str | None = None
+) -> DataFrame:
     """The rows of ``docs``, unchanged, for which ``is_kept(fact, repeat)`` holds, given sparse ``facts``."""
     name = unused_name(docs, "kept")
-    judged = annotate(docs, facts, lambda fact, repeat: {name: is_kept(fact, repeat)}, sparse=True)
+    judged = annotate(docs, facts, lambda *found: {name: is_kept(*found)}, sparse=True, counted_in=counted_in)
     return judged.where(F.col(name)).drop(name)
 
 

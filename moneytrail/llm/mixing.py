@@ -63,7 +63,7 @@ def plan_mix(
         queued, _ = running_totals(units, ["origin", lot, "key"], {"amount": F.col("amount")}, scratch)
         ahead = (F.col("amount_before") - F.col("source_size_before")).alias("ahead")
         joined = join_lookup(queued, sources, "origin", frequencies_from=units)
-        facts = materialize(joined.select("key", "size", ahead, "source_size", "target", "knots"))
+        facts = materialize(joined.select("key", "count", "size", ahead, "source_size", "target", "knots"))
 
     def draw(fact: Column, repeat: Column) -> dict[str, Column]:
         middle = fact["ahead"] + (repeat + 0.5) * fact["size"]
@@ -75,7 +75,7 @@ def plan_mix(
             "taken": F.size(met) * fact["size"],
         }
 
-    return annotate(docs, facts, draw, key)
+    return annotate(docs, facts, draw, key, counted_in="count")
 
 
 def mix_sources(

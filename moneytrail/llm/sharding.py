@@ -63,12 +63,12 @@ def assign_shards(
         shard = _last_at_most(offsets, F.col("size_before"))
         slot = F.col("rows_before") - constant_array(first_rows, "long")[F.col("shard")]
         placed = starts.withColumn("shard", shard).withColumn("slot", slot)
-        facts = materialize(placed.select(F.struct("group", "place").alias("key"), "shard", "slot"))
+        facts = materialize(placed.select(F.struct("group", "place").alias("key"), "rows", "shard", "slot"))
 
     def seat(fact: Column, repeat: Column) -> dict[str, Column]:
         return {"size": fact["key"]["place"]["size"], "shard": fact["shard"], "slot": fact["slot"] + repeat}
 
-    return annotate(docs, facts, seat, key)
+    return annotate(docs, facts, seat, key, counted_in="rows")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

@@ -48,8 +48,12 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
         members = _group_members(docs, shingle_words, radius, scratch)
         groups = members.groupBy("group").agg(F.min("doc").alias("first"), F.sum("rows").alias("rows"))
         crowded = join_lookup(members, scratch.save(groups.where(F.col("rows") > 1).drop("rows")), "group")
-        facts = materialize(crowded.select("doc", (F.col("doc") == F.col("first")).alias("is_first")))
-    return keep_where(docs, facts, lambda fact, repeat: fact.isNull() | (fact["is_first"] & (repeat == 0)))
+        facts = materialize(crowded.select("doc", "rows", (F.col("doc") == F.col("first")).alias("is_first")))
+
+    def is_kept(fact: Column, repeat: Column) -> Column:
+        return fact.isNull() | (fact["is_first"] & (repeat == 0))
+
+    return keep_where(docs, facts, is_kept, counted_in="rows")
 
 
 def fingerprint_of(text: bytes, shingle_words: int) -> int:

@@ -9,12 +9,14 @@ from moneytrail.llm.corpus import once
 def merge_spans(spans: DataFrame, *measures: Column) -> DataFrame:
     """For each ``doc``, its ``spans`` in order, with those that overlap or touch joined into one.
 
-    ``measures`` are aggregates over the parts of each joined span.
+    ``measures`` are aggregates over the distinct parts of each joined span. Equal spans are combined
+    before they meet in their document's task, however often its row is repeated.
     """
     in_order = Window.partitionBy("doc").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     merged = (
-        spans.withColumn("after_gap", F.col("start") > reached)
+        spans.distinct()
+        .withColumn("after_gap", F.col("start") > reached)
         .withColumn("island", F.count_if("after_gap").over(in_order))
         .groupBy("doc", "island")
         .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end"), *measures).alias("span"))
