@@ -39,7 +39,7 @@ def find_contamination(
         found = scratch.save(_occurrences(docs, items, window_words, shingle_words, containment, scratch))
         sources = join_lookup(found.select("doc", "window").distinct(), items, "window", frequencies_from=found)
         listed = sources.groupBy("doc").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-        facts = materialize(merge_spans(found).join(listed, "doc"))
+        facts = materialize(merge_spans(found.drop("window")).join(listed, "doc"))
 
     def report(fact: Column, _: Column) -> dict[str, Column]:
         return {

@@ -47,7 +47,8 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1, mi
         suspects = scratch.save(join_lookup(likely, repeated, "fingerprint", "left_semi", frequencies_from=seen))
         # Grouping by the content is the byte comparison: chunks that only share a fingerprint each stay.
         firsts = suspects.groupBy("content").agg(F.min(F.struct("doc", "start")).alias("first")).select("first.*")
-        removed = materialize(merge_spans(suspects.join(firsts, ["doc", "start"], "left_anti")))
+        later = suspects.select("doc", "start", "end").join(firsts, ["doc", "start"], "left_anti")
+        removed = materialize(merge_spans(later))
 
     def cut(fact: Column, _: Column) -> dict[str, Column]:
         spans = fact["spans"]

@@ -10,12 +10,13 @@ def merge_spans(spans: DataFrame, *measures: Column) -> DataFrame:
     """For each ``doc``, its ``spans`` in order, with those that overlap or touch joined into one.
 
     ``measures`` are aggregates over the distinct parts of each joined span. Equal spans are combined
-    before they meet in their document's task, however often its row is repeated.
+    ahead of the only shuffle, however often a row is repeated. Every column travels, so pass no text.
     """
+    parts = spans.groupBy("doc").agg(F.collect_set(F.struct(*spans.drop("doc").columns)).alias("parts"))
     in_order = Window.partitionBy("doc").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     merged = (
-        spans.distinct()
+        parts.select("doc", F.inline("parts"))
         .withColumn("after_gap", F.col("start") > reached)
         .withColumn("island", F.count_if("after_gap").over(in_order))
         .groupBy("doc", "island")

@@ -66,3 +66,8 @@ def test_one_repeat_outlasts_deduplication(docs):
 def test_equal_spans_are_combined_before_they_are_merged(spark):
     spans = spark.range(ROWS).selectExpr("0 AS doc", "id % 2 AS start", "5 AS end")
     assert merge_spans(spans, F.count("*")).first().spans == [(0, 5, 2)]
+
+
+def test_merging_spans_takes_one_shuffle(spark):
+    spans = spark.range(ROWS).selectExpr("struct(id % 3 AS id) AS doc", "id AS start", "id + 2 AS end")
+    assert merge_spans(spans)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
