@@ -112,11 +112,17 @@ def _seeds(passages: DataFrame, min_words: int, anchor_words: int, scratch: Scra
 
 
 def _collapse(seeds: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """The earliest seed of each context, and the match of every seed with that one, which spans the context."""
+    """The earliest seed of each context to extend, and the match of every seed with the earliest of its context.
+
+    An anchor that always stands in one context, as inside a copied text, is settled by these matches, so
+    its words stay out of all later shuffles. One that slips through the filter only meets itself.
+    """
+    holders = scratch.save(seeds.groupBy("digest", "anchor").agg(F.min("doc.id").alias("source_id")))
+    varied, _ = sift(seeds, "anchor", holders.groupBy("anchor").count().where(F.col("count") > 1))
     first = F.min(F.struct("doc", "start", "anchor", "offset", "context")).alias("first")
-    distinct = scratch.save(seeds.groupBy("digest").agg(first).select("digest", "first.*"))
-    holders = distinct.select("digest", F.col("doc.id").alias("source_id"))
-    return distinct, join_lookup(seeds.select("digest", "doc", "start", "end"), holders, "digest").drop("digest")
+    distinct = scratch.save(varied.groupBy("digest").agg(first).select("first.*"))
+    copies = join_lookup(seeds.select("digest", "doc", "start", "end"), holders.drop("anchor"), "digest")
+    return distinct, copies.drop("digest")
 
 
 def _extend(seeds: DataFrame, min_words: int, scratch: Scratch) -> DataFrame:
