@@ -53,6 +53,18 @@ def test_near_copies_that_agree_with_each_other_but_not_with_the_first(spark):
     assert_like_brute_force(spark, rows, 16, 4)
 
 
+def test_exact_copies_are_settled_without_extending_a_seed(spark, monkeypatch):
+    extend, extended = substring_dedup._extend, []
+
+    def counting(seeds, *rest):
+        extended.append(seeds.count())
+        return extend(seeds, *rest)
+
+    monkeypatch.setattr(substring_dedup, "_extend", counting)
+    assert_like_brute_force(spark, [(n, prose(n % 2, 400)) for n in range(6)], 50, 20)
+    assert extended == [0]
+
+
 def test_texts_of_two_different_words(spark):
     assert_like_brute_force(spark, [(n, prose(n, n, vocabulary=2)) for n in range(50)], 9, 3)
 
