@@ -72,4 +72,6 @@ def _stored_place(docs: DataFrame) -> Column:
         stored = docs.metadataColumn("_metadata")
     except AnalysisException:
         return F.col("doc_id")
-    return F.struct(stored["file_name"].alias("file"), stored["row_index"].alias("row"))
+    # Spark pads a file's number to five digits only, so from the 100,000th file on a longer name comes later.
+    file = stored["file_name"]
+    return F.struct(F.length(file).alias("length"), file.alias("file"), stored["row_index"].alias("row"))

@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -65,6 +67,14 @@ def test_shard_after_shard_follows_the_curriculum(outputs, result):
     assert {row.shard for row in in_order} == set(range(16))
 
 
+def test_the_order_holds_beyond_a_hundred_thousand_files(spark, tmp_path):
+    numbers = [7, 20_000, 99_999, 100_000, 100_001]
+    for number in numbers:
+        pq.write_table(pa.table({"doc_id": [-number], "text": ["a"]}), tmp_path / f"part-{number:05}-c000.parquet")
+    sharded = corpus_pipeline.shard(spark, spark.read.parquet(str(tmp_path)), "")
+    assert [-row.doc_id for row in sharded.orderBy("shard", "slot").collect()] == numbers
+
+
 def test_rows_that_are_not_from_files_are_sharded_by_id(spark):
     sharded = corpus_pipeline.shard(spark, documents(spark, [(2, "b"), (1, None), (1, None)]), "")
     assert sorted((row.doc_id, row.shard, row.slot) for row in sharded.collect()) == [(1, 0, 0), (1, 0, 1), (2, 1, 0)]
