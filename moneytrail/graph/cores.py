@@ -2,9 +2,10 @@
 
 Starting from its degree, each vertex takes the largest h such that h of its neighbours have a
 bound of at least h. The bounds fall to the core numbers, for all cores at once. What takes long
-is one fall setting off the next among vertices with equal bounds. Each pass therefore deals the
-vertices into blocks by bound, and a task follows such cascades inside its blocks to their end.
-After the first pass, only the blocks beside a fallen bound are worked on again.
+is one fall setting off the next. The vertices are therefore dealt once into blocks of limited size,
+and a task follows such cascades inside a block to their end. Of the neighbours in other blocks, a
+vertex only tallies how many have each bound. A later pass sends nothing but the bounds that fell,
+which correct those tallies, so the links are never shuffled again.
 See Montresor, De Pellegrini and Miorandi, "Distributed k-core decomposition" (2013).
 """
 
@@ -18,87 +19,102 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moneytrail.graph.adjacency import Adjacency, adjacency, both_ways
-from moneytrail.operators.joins import join_lookup
-from moneytrail.session import tasks_for
+from moneytrail.graph.adjacency import adjacency, both_ways
+from moneytrail.session import SHORT_LIVED_SHUFFLES, configured
 from moneytrail.storage.scratch import Scratch, materialize
 
 # Tasks carry the functions that they call, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The vertices of one bound are split by hash so that a block has about this many links at most.
+# The vertices are split by hash so that a block has about this many links at most.
 LINKS_PER_BLOCK = 1_000_000
+# The tables that a block keeps, packed, from one pass to the next.
+_KEPT = ("members", "inner_links", "tallies")
 
 
 def core_numbers(edges: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
     """Every ``vertex`` with its number of ``neighbours`` and its exact ``core_number``, ignoring direction."""
-    with Scratch(edges.sparkSession) as scratch:
+    spark, name_type = edges.sparkSession, edges.schema["src"].dataType.simpleString()
+    kept = ", ".join(f"{name} binary" for name in _KEPT)
+    state = f"block long, {kept}, vertex array<{name_type}>, before array<long>, bound array<long>"
+    with Scratch(spark) as scratch:
         links, total = scratch.save_and_count(both_ways(edges).distinct())
-        degrees = scratch.save(links.groupBy(F.col("src").alias("vertex")).agg(F.count("*").alias("neighbours")))
-        slots = total // links_per_block + 1
-        bounds = active = degrees.toDF("vertex", "bound")
-        with adjacency(links, scratch) as graph:
-            heard = graph.send(bounds)
+        degrees = links.groupBy(F.col("src").alias("vertex")).agg(F.count("*").alias("bound"))
+        sending, hearing = (_block(end, total // links_per_block + 1) for end in ("src", "dst"))
+
+        def counted(heard: DataFrame, detail: Column | str) -> DataFrame:
+            return heard.groupBy(hearing.alias("block"), "dst", detail, "bound").agg(F.count("*").alias("links"))
+
+        with adjacency(links, scratch) as graph, configured(spark, SHORT_LIVED_SHUFFLES):
+            # Neighbours in other blocks are only counted per bound, which keeps even a hub's rows few.
+            heard = counted(graph.send(degrees), F.when(sending == hearing, F.col("src")).alias("peer"))
+            settled = heard.groupBy("block").applyInArrow(_open_block, state)
             while True:
-                lowered, changed = scratch.save_and_count(_tighten(heard, active, slots))
-                if not changed:
+                blocks, falls = scratch.save_and_measure(settled, F.sum(F.size("vertex")))
+                if not falls:
                     break
-                bounds = scratch.save(bounds.join(lowered, "vertex", "left_anti").union(lowered))
-                active = scratch.save(_unsettled(graph, lowered, bounds, slots))
-                asked = graph.send(active.select("vertex")).selectExpr("dst AS vertex", "src AS dst")
-                heard = join_lookup(asked, bounds, "vertex", frequencies_from=degrees, weight=F.max("neighbours"))
-                heard = heard.withColumnRenamed("vertex", "src")
-        cores = bounds.select("vertex", F.col("bound").cast("int").alias("core_number"))
-        return materialize(degrees.join(cores, "vertex"))
-
-
-def _slot(vertex: str, slots: int) -> Column:
-    return F.pmod(F.xxhash64(vertex), F.lit(slots))
-
-
-def _unsettled(graph: Adjacency, lowered: DataFrame, bounds: DataFrame, slots: int) -> DataFrame:
-    """The vertices of each block in which one has a neighbour that just fell below its bound."""
-    fallen = graph.send(lowered).groupBy(F.col("dst").alias("vertex")).agg(F.min("bound").alias("heard"))
-    placed = bounds.withColumn("slot", _slot("vertex", slots))
-    blocks = placed.join(fallen, "vertex").where("heard < bound").select("bound", "slot").distinct()
-    return placed.join(blocks, ["bound", "slot"], "left_semi").select("vertex", "bound")
-
-
-def _tighten(heard: DataFrame, active: DataFrame, slots: int) -> DataFrame:
-    """The active vertices whose bound falls, given the ``bound`` that each ``dst`` has heard from a ``src``.
-
-    Neighbours in other slots are only counted per bound, which keeps even a hub's rows few.
-    """
-    peer = F.when(_slot("src", slots) == _slot("dst", slots), F.col("src")).alias("peer")
-    return (
-        heard.groupBy(F.col("dst").alias("vertex"), peer, F.col("bound").alias("heard"))
-        .agg(F.count("*").alias("links"))
-        .join(active, "vertex")
-        .repartition(max(slots, tasks_for(active.sparkSession, 0)), "bound", _slot("vertex", slots))
-        .mapInArrow(_settle, active.schema)
-    )
-
-
-def _settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lower the bounds of a task's vertices until all are supported, holding other tasks' bounds fixed."""
-    batches = list(batches)
-    if not batches:
-        return
-    rows = pa.Table.from_batches(batches)
-    names = pc.unique(rows["vertex"])
-    vertex, peer = (pc.index_in(rows[name], names).fill_null(-1).to_numpy() for name in ("vertex", "peer"))
-    heard, links = rows["heard"].to_numpy(), rows["links"].to_numpy()
-    bound = np.zeros(len(names), np.int64)
-    bound[vertex] = rows["bound"].to_numpy()
-    before = bound.copy()
+                fallen = blocks.select(F.inline(F.arrays_zip("vertex", "before", "bound")))
+                news = counted(graph.send(fallen).where(sending != hearing), "before")
+                rows = news.unionByName(blocks.select("block", *_KEPT), allowMissingColumns=True)
+                settled = rows.groupBy("block").applyInArrow(_correct_block, state)
+        members = blocks.select("members").mapInArrow(_list_members, f"vertex {name_type}, neighbours long, bound long")
+        return materialize(members.selectExpr("vertex", "neighbours", "int(bound) AS core_number"))
+
+
+def _block(vertex: str, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(vertex), F.lit(blocks))
+
+
+def _open_block(rows: pa.Table) -> pa.Table:
+    """A block's first state, from the ``bound`` that each ``dst`` has heard over some ``links``."""
+    names = pc.unique(rows["dst"])
+    vertex, peer = (pc.index_in(rows[name], names).fill_null(-1).to_numpy() for name in ("dst", "peer"))
+    degrees = np.bincount(vertex, rows["links"].to_numpy()).astype(np.int64)
+    members = pa.table({"vertex": names, "neighbours": degrees, "bound": degrees})
+    inner_links = pa.table({"vertex": vertex, "peer": peer}).filter(peer >= 0)
+    tallies = pa.table({"vertex": vertex, "heard": rows["bound"], "links": rows["links"]}).filter(peer < 0)
+    return _settle(rows["block"][0].as_py(), members, inner_links, tallies)
+
+
+def _correct_block(rows: pa.Table) -> pa.Table:
+    """A block's next state, from its last and the neighbours elsewhere that fell from ``before`` to ``bound``."""
+    members, inner_links, tallies = (_unpack(rows[name].drop_null()[0]) for name in _KEPT)
+    news = rows.select(["dst", "before", "bound", "links"]).drop_null()
+    vertex = pc.index_in(news["dst"], members["vertex"].combine_chunks())
+    taken_back = pa.table([vertex, news["before"], pc.negate(news["links"])], schema=tallies.schema)
+    added = pa.table([vertex, news["bound"], news["links"]], schema=tallies.schema)
+    return _settle(rows["block"][0].as_py(), members, inner_links, pa.concat_tables([tallies, taken_back, added]))
+
+
+def _settle(block: int, members: pa.Table, inner_links: pa.Table, tallies: pa.Table) -> pa.Table:
+    """Lower the bounds of a block's members until all are supported, holding other blocks' bounds fixed."""
+    before = members["bound"].to_numpy()
+    tallies, bound = _merge_tallies(tallies, before), before.copy()
+    peer = inner_links["peer"].to_numpy()
+    vertex = np.append(inner_links["vertex"].to_numpy(), tallies["vertex"].to_numpy())
+    links = np.append(np.ones(len(peer), np.int64), tallies["links"].to_numpy())
     while True:
-        heard = np.where(peer >= 0, bound[peer], heard)
+        heard = np.append(bound[peer], tallies["heard"].to_numpy())
         is_weak = np.bincount(vertex, links * (heard >= bound[vertex])) < bound
         if not is_weak.any():
             break
         of_weak = is_weak[vertex]
         bound[is_weak] = _h_indices(vertex[of_weak], heard[of_weak], links[of_weak])
-    yield pa.record_batch({"vertex": names, "bound": bound}).filter(bound < before)
+    members = members.drop_columns("bound").append_column("bound", [bound])
+    fallen = pa.table({"vertex": members["vertex"], "before": before, "bound": bound}).filter(bound < before)
+    lists = [pa.ListArray.from_arrays([0, len(fallen)], column.combine_chunks()) for column in fallen.columns]
+    packed = [[_pack(table)] for table in (members, inner_links, tallies)]
+    return pa.table([[block], *packed, *lists], ["block", *_KEPT, *fallen.column_names])
+
+
+def _merge_tallies(tallies: pa.Table, bound: np.ndarray) -> pa.Table:
+    """One tally per vertex and value. Bounds never rise, so all values from a vertex's own upward count as one."""
+    vertex, heard, links = (column.to_numpy().astype(np.int64) for column in tallies.columns)
+    values = bound.max() + 1
+    cells, places = np.unique(vertex * values + np.minimum(heard, bound[vertex]), return_inverse=True)
+    sums = np.bincount(places, links).astype(np.int64)
+    merged = pa.table({"vertex": (cells // values).astype(np.int32), "heard": cells % values, "links": sums})
+    return merged.filter(sums > 0)
 
 
 def _h_indices(vertex: np.ndarray, heard: np.ndarray, links: np.ndarray) -> np.ndarray:
@@ -108,3 +124,20 @@ def _h_indices(vertex: np.ndarray, heard: np.ndarray, links: np.ndarray) -> np.n
     running = np.cumsum(links[order])
     at_least = running - np.repeat(np.append(0, running)[starts], sizes)
     return np.maximum.reduceat(np.minimum(heard[order], at_least), starts)
+
+
+def _list_members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for members in batch["members"]:
+            yield from _unpack(members).to_batches()
+
+
+def _pack(table: pa.Table) -> bytes:
+    packed, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(packed, table.schema, options=options) as writer:
+        writer.write_table(table)
+    return packed.getvalue().to_pybytes()
+
+
+def _unpack(packed: pa.Scalar) -> pa.Table:
+    return pa.ipc.open_stream(packed.as_py()).read_all()
