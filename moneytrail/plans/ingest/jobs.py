@@ -236,14 +236,24 @@ def graph_database_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     _StoppingIngest(spark, settings, after_graph=True).run_to_stop(replay)
     fails_with(GraphWriteError.__name__, lambda: run_ingest(Ingest(spark, outage), replay))
     run_ingest(Ingest(spark, settings), replay)
+    return _compare_outputs(_journal(work), work.graph.read(), work.warehouse.read())
 
-    ends = ["src_account", "dst_account", "amount"]
-    rows = with_ends(work.warehouse.read()).withColumn("amount", graph_amount(F.col("amount")))
+
+def _compare_outputs(committed: DataFrame, graph: DataFrame, warehouse: DataFrame) -> DataFrame:
+    """Each committed path with its rows in all three outputs. Paths are wide, so they are shuffled only once."""
+    # A partitioning by a double would not carry over to the aggregate and the join, but one by its text does.
+    ends = ["src_account", "dst_account", "amount_text"]
+    rows = with_ends(warehouse).withColumn("amount_text", graph_amount(F.col("amount")).cast("string"))
     return (
-        _committed_paths(work)
-        .join(work.graph.read().groupBy(*PATH.names).agg(F.count("*").alias("copies")), PATH.names, "left")
+        graph.withColumn("is_stored", F.lit(True))
+        .union(committed.withColumn("is_stored", F.lit(False)))
+        .withColumn("amount_text", F.col("amount").cast("string"))
+        .repartition(*ends)
+        .groupBy(*PATH.names, "amount_text")
+        .agg(F.count_if("is_stored").alias("copies"), F.count_if(~F.col("is_stored")).alias("times_committed"))
+        .where(F.col("times_committed") > 0)
         .join(rows.groupBy(*ends).agg(F.count("*").alias("transfers")), ends, "left")
-        .select(*PATH.names, *[F.zeroifnull(name).alias(name) for name in ("copies", "transfers", "times_committed")])
+        .select(*PATH.names, "copies", F.zeroifnull("transfers").alias("transfers"), "times_committed")
     )
 
 
@@ -258,9 +268,12 @@ def _stand_in_database(work: Workspace, lost_commits: int) -> GraphDatabase:
     )
 
 
+def _journal(work: Workspace) -> DataFrame:
+    return work.spark.read.schema(PATH).parquet(work.path("journal"))
+
+
 def _committed_paths(work: Workspace) -> DataFrame:
-    committed = work.spark.read.schema(PATH).parquet(work.path("journal"))
-    return committed.groupBy(*PATH.names).agg(F.count("*").alias("times_committed"))
+    return _journal(work).groupBy(*PATH.names).agg(F.count("*").alias("times_committed"))
 
 
 class _RepeatingIngest(Ingest):

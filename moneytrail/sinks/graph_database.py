@@ -87,10 +87,10 @@ class GraphDatabase:
     def merge(self, rows: DataFrame, statement: str = MERGE_PATHS) -> None:
         """Merge every distinct row, or fail.
 
-        Equal rows meet in one task, so no two connections race to create the same path. A task
-        that runs again repeats its merges, which changes nothing.
+        Equal rows become one in the only shuffle, so no two connections race to create the same path.
+        A task that runs again repeats its merges, which changes nothing.
         """
-        shares = rows.distinct().repartition(self.connections, *rows.columns)
+        shares = rows.distinct().coalesce(self.connections)
         shares.foreachPartition(lambda share: self.send(statement, share))
 
     def send(self, statement: str, rows: Iterable[Row]) -> None:

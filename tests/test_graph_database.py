@@ -117,3 +117,11 @@ def test_the_stream_loses_no_path_through_a_stop_and_an_outage(spark, awkward_da
     expected = f"SELECT * EXCLUDE (transfers), 1::BIGINT AS copies, transfers FROM ({load_sql('transfer_paths')})"
     assert_matches_sql(committed.drop("times_committed"), expected, awkward_dataset)
     assert failures == [True, True]
+
+
+def test_paths_are_shuffled_once_on_their_way_to_the_database(spark, monkeypatch):
+    shares, rows = [], spark.range(100).selectExpr("string(id % 10) AS src_account", "0D + id % 2 AS amount")
+    monkeypatch.setattr(type(rows), "foreachPartition", lambda frame, _: shares.append(frame))
+    GraphDatabase("bolt://db", "tester", PASSWORD, connections=3).merge(rows)
+    assert shares[0]._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert shares[0].count() == 10 and shares[0].rdd.getNumPartitions() <= 3
