@@ -19,17 +19,24 @@ from moneytrail.storage.scratch import materialize
 _HIGH_IS_UNUSUAL = {"log_amount": 0.25, "share_of_funds": 0.02, "src_sent_excess": 0.25}
 # Bin widths of the measures that are unusual when rare.
 _RARE_IS_UNUSUAL = {"hour_of_day": 1.0}
+# No measure reads the habits of the payee.
+_MEASURED_ENDS = ("src",)
 
 
-def anomaly_scores(transfers: DataFrame) -> DataFrame:
-    """Transfers with a positive amount, with their features and a finite ``score`` of at least 0."""
-    rows = with_features(transfers, materialize(account_habits(transfers)), counted=True)
+def anomaly_scores(transfers: DataFrame, payee_habits: bool = True) -> DataFrame:
+    """Transfers with a positive amount, with their features and a finite ``score`` of at least 0.
+
+    The features of the ``payee_habits`` cost a join and do not enter the score, so they can be left out.
+    """
+    habits = materialize(account_habits(transfers))
+    measured = with_features(transfers, habits, counted=True, ends=_MEASURED_ENDS)
     bins = {name: F.floor(F.col(name) / width) for name, width in (_HIGH_IS_UNUSUAL | _RARE_IS_UNUSUAL).items()}
-    binned = rows.select(F.explode(F.map_from_arrays(F.lit(list(bins)), F.array(*bins.values()))))
+    binned = measured.select(F.explode(F.map_from_arrays(F.lit(list(bins)), F.array(*bins.values()))))
     histograms = defaultdict(dict)
     for name, number, count in binned.groupBy("key", "value").count().collect():
         histograms[name][number] = count
     surprises = [_surprise(bins[name], histograms[name], name in _HIGH_IS_UNUSUAL) for name in sorted(histograms)]
+    rows = with_features(transfers, habits, counted=True) if payee_habits else measured
     return rows.withColumn("score", sum(surprises, F.lit(0.0)))
 
 

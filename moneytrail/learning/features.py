@@ -3,12 +3,14 @@
 Sums that feed a model are taken in whole numbers, so they do not depend on the order of rows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moneytrail.functions.amounts import is_finite
 from moneytrail.functions.clock import HOURS_PER_DAY, step_number
-from moneytrail.operators.enrich import attach_ends, with_ends
+from moneytrail.operators.enrich import ENDS, attach_ends, with_ends
 from moneytrail.operators.selections import both_sides
 
 COMMON_TYPES = ("TRANSFER", "CASH_OUT", "PAYMENT", "CASH_IN", "DEBIT")
@@ -73,12 +75,13 @@ def feature_names() -> list[str]:
     return [*transfer_features(), *_habit_features(counted=False)]
 
 
-def with_features(transfers: DataFrame, habits: DataFrame, counted: bool) -> DataFrame:
-    """Add each transfer's own features and how it compares with the habits of its two accounts.
+def with_features(transfers: DataFrame, habits: DataFrame, counted: bool, ends: Sequence[str] = ENDS) -> DataFrame:
+    """Add each transfer's own features and how it compares with the habits of the accounts at its ``ends``.
 
     If the transfers are ``counted`` in the habits, each is first taken out of its own, so that it
     looks as a new transfer will.
     """
-    features = transfer_features() | _habit_features(counted)
-    joined = attach_ends(with_ends(transfers), habits)
+    compared = {name: value for name, value in _habit_features(counted).items() if name.startswith(tuple(ends))}
+    features = transfer_features() | compared
+    joined = attach_ends(with_ends(transfers), habits, ends=ends)
     return joined.select(*transfers.columns, *[value.alias(name) for name, value in features.items()])

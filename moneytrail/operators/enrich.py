@@ -1,5 +1,7 @@
 """Attaching the account, card and owner at both ends of a transfer."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +24,10 @@ def with_ends(transfers: DataFrame) -> DataFrame:
     return transfers.withColumns({"src_account": F.col("nameOrig"), "dst_account": F.col("nameDest")})
 
 
-def attach_ends(rows: DataFrame, per_account: DataFrame, how: str = "left") -> DataFrame:
-    """Join a table keyed by ``account`` to both ends, prefixing its columns with ``src_`` and ``dst_``."""
-    accounts = rows.select(F.explode(F.array("src_account", "dst_account")))
-    for end in ENDS:
+def attach_ends(rows: DataFrame, per_account: DataFrame, how: str = "left", ends: Sequence[str] = ENDS) -> DataFrame:
+    """Join a table keyed by ``account`` to the ``ends``, prefixing its columns with ``src_`` and ``dst_``."""
+    accounts = rows.select(F.explode(F.array(*[f"{end}_account" for end in ends])))
+    for end in ends:
         key = f"{end}_account"
         side = per_account.toDF(*[f"{end}_{name}" for name in per_account.columns])
         rows = join_lookup(rows, side, key, how, frequencies_from=accounts.toDF(key))
