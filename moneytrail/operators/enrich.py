@@ -1,12 +1,14 @@
 """Attaching the account, card and owner at both ends of a transfer."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moneytrail.functions.amounts import is_finite
-from moneytrail.operators.joins import join_lookup, possible_matches
+from moneytrail.operators.joins import MAX_BROADCAST_FINGERPRINTS, fits_broadcast, join_lookup, possible_matches
+from moneytrail.storage.scratch import Scratch
 
 ENDS = ("src", "dst")
 
@@ -24,9 +26,19 @@ def with_ends(transfers: DataFrame) -> DataFrame:
     return transfers.withColumns({"src_account": F.col("nameOrig"), "dst_account": F.col("nameDest")})
 
 
-def attach_ends(rows: DataFrame, per_account: DataFrame, how: str = "left", ends: Sequence[str] = ENDS) -> DataFrame:
-    """Join a table keyed by ``account`` to the ``ends``, prefixing its columns with ``src_`` and ``dst_``."""
-    accounts = rows.select(F.explode(F.array(*[f"{end}_account" for end in ends])))
+def attach_ends(
+    rows: DataFrame,
+    per_account: DataFrame,
+    how: str = "left",
+    ends: Sequence[str] = ENDS,
+    frequencies_from: DataFrame | None = None,
+) -> DataFrame:
+    """Join a table keyed by ``account`` to the ``ends``, prefixing its columns with ``src_`` and ``dst_``.
+
+    The busiest accounts are found in ``frequencies_from`` where that is cheaper to read than ``rows``.
+    """
+    traffic = rows if frequencies_from is None else frequencies_from
+    accounts = traffic.select(F.explode(F.array(*[f"{end}_account" for end in ends])))
     for end in ends:
         key = f"{end}_account"
         side = per_account.toDF(*[f"{end}_{name}" for name in per_account.columns])
@@ -50,6 +62,33 @@ def enrich(transfers: DataFrame, directory: DataFrame) -> DataFrame:
     return attach_ends(with_ends(transfers), directory).withColumn("reason", reason)
 
 
+@contextmanager
+def with_doubts(transfers: DataFrame, directory: DataFrame) -> Iterator[DataFrame]:
+    """Every transfer with ``in_doubt``, which is true at least for all that ``enrich`` refuses.
+
+    Only account numbers are shuffled for this. What is needed only of refused transfers can then be
+    dropped from the others before ``enrich`` shuffles them. Where it shuffles nothing, or the accounts
+    that fail a lookup are too many to broadcast, all transfers stay in doubt.
+    """
+    if fits_broadcast(directory):
+        yield transfers.withColumn("in_doubt", F.lit(True))
+        return
+    named = transfers.selectExpr("stack(2, nameOrig, nameDest) AS account", "false AS resolves")
+    resolved = directory.dropna(subset=["account", "customer_id", "customer_name"]).selectExpr("account", "true")
+    accounts = named.union(resolved).groupBy("account").agg(F.max("resolves").alias("resolves"))
+    fingerprints = accounts.where("NOT resolves").select(F.xxhash64("account").alias("fingerprint")).distinct()
+    with Scratch(transfers.sparkSession) as scratch:
+        failing, count = scratch.save_and_count(fingerprints)
+        if count > MAX_BROADCAST_FINGERPRINTS:
+            yield transfers.withColumn("in_doubt", F.lit(True))
+            return
+        marked, in_doubt = transfers, ~is_finite(F.col("amount"))
+        for end in ("nameOrig", "nameDest"):
+            marked = marked.join(F.broadcast(failing.toDF(f"_{end}")), F.xxhash64(end) == F.col(f"_{end}"), "left")
+            in_doubt |= F.col(f"_{end}").isNotNull()
+        yield marked.select(*transfers.columns, in_doubt.alias("in_doubt"))
+
+
 def check_accounts(transfers: DataFrame) -> DataFrame:
     """Every transfer with the ``reason`` that keeps it out of the account-only graph, if any."""
     has_null_end = F.col("nameOrig").isNull() | F.col("nameDest").isNull()

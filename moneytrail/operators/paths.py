@@ -46,7 +46,7 @@ def expected_paths(transfers: DataFrame, directory: DataFrame) -> DataFrame:
     """
     usable = with_ends(transfers).where(is_finite(F.col("amount")))
     counted = _rounded(usable).groupBy(*ACCOUNT_EDGE.names).agg(F.count("*").alias("transfers"))
-    return attach_ends(counted, _resolved(directory), "inner").select(*PATH.names, "transfers")
+    return attach_ends(counted, _resolved(directory), "inner", frequencies_from=usable).select(*PATH.names, "transfers")
 
 
 def compare_paths(expected: DataFrame, stored: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from moneytrail.operators.changes import apply_changes, lookup_changes
 from moneytrail.operators.decode import decode
-from moneytrail.operators.enrich import LOOKUP_FAILURES, enrich
+from moneytrail.operators.enrich import LOOKUP_FAILURES, enrich, with_doubts
 from moneytrail.operators.lookups import Export
 from moneytrail.operators.outcomes import passed
 from moneytrail.operators.paths import expected_paths, refresh_paths, to_paths
@@ -20,8 +20,9 @@ def rebuild_graph(history: DataFrame, directory: DataFrame, graph: GraphStore, q
 
     The rows that yield no path replace those that an earlier rebuild quarantined.
     """
-    rejects = warehouse_rejects(enrich(history, directory), REBUILD_STAGE)
-    quarantine.exchange(F.col("stage") == REBUILD_STAGE, rejects)
+    with with_doubts(history, directory) as marked:
+        rejects = warehouse_rejects(enrich(marked.where("in_doubt"), directory), REBUILD_STAGE)
+        quarantine.exchange(F.col("stage") == REBUILD_STAGE, rejects)
     return store(expected_paths(history, directory), graph.path)
 
 
