@@ -3,6 +3,7 @@
 In each step, all vertices take the label with the most votes among their neighbours. With equal
 votes, a hub that nearly everyone pays floods the graph with its label. Damped votes count a hub
 for less, and let a vertex half vote for its own label so that neighbours do not swap for ever.
+Every step shuffles a label per link, so vertices vote as numbers, which are in the order of their names.
 """
 
 from collections.abc import Iterator
@@ -13,7 +14,7 @@ from operator import itemgetter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moneytrail.graph.adjacency import Adjacency, adjacency, both_ways
+from moneytrail.graph.adjacency import Adjacency, adjacency
 from moneytrail.operators.joins import join_lookup
 from moneytrail.session import side_by_side
 from moneytrail.storage.scratch import Scratch, materialize
@@ -30,38 +31,55 @@ def communities(edges: DataFrame) -> DataFrame:
 
     Both kinds of vote are tried, and the division with the higher modularity is returned.
     """
-    with Scratch(edges.sparkSession) as scratch, _voting_graph(edges, scratch) as (graph, degrees):
+    with Scratch(edges.sparkSession) as scratch, _voting_graph(edges, scratch) as (graph, voters):
 
         def divide(votes: str) -> tuple[float, DataFrame]:
-            division = _propagate(graph, degrees, votes, scratch)
+            division = _propagate(graph, voters, votes, scratch)
             return _modularity(graph, division), division
 
         divisions = side_by_side(edges.sparkSession, partial(divide, "damped_vote"), partial(divide, "equal_vote"))
         _, labels = max(divisions, key=itemgetter(0))
+        labels = scratch.save(_with_names(labels, voters))
         names = labels.groupBy("label").agg(F.min("vertex").alias("community"), F.count("*").alias("community_size"))
         return materialize(join_lookup(labels, names, "label").drop("label"))
 
 
 def damped_labels(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Every ``vertex`` with a ``label`` that it shares with its circle, from damped votes alone."""
-    with _voting_graph(edges, scratch) as (graph, degrees):
-        return _propagate(graph, degrees, "damped_vote", scratch)
+    with _voting_graph(edges, scratch) as (graph, voters):
+        labels = _propagate(graph, voters, "damped_vote", scratch)
+        names = voters.selectExpr("vertex AS label", "name")
+        named = join_lookup(_with_names(labels, voters), names, "label", frequencies_from=labels)
+        return scratch.save(named.selectExpr("vertex", "name AS label"))
 
 
 @contextmanager
 def _voting_graph(edges: DataFrame, scratch: Scratch) -> Iterator[tuple[Adjacency, DataFrame]]:
-    links = scratch.save(both_ways(edges).distinct())
-    degrees, mean = scratch.save_and_measure(links.groupBy("src").count(), F.avg("count"))
+    """The votes between numbered vertices, and the ``name`` of each ``vertex``."""
+    pairs = scratch.save(edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct())
+    ends = pairs.select(F.explode(F.array_distinct(F.array("src", "dst"))).alias("name"))
+    degrees, mean = scratch.save_and_measure(ends.groupBy("name").count(), F.avg("count"))
     vote = F.ceil(FULL_VOTE * F.least(F.lit(1.0), HUB_FACTOR * (mean or 0) / F.col("count")))
-    voters = degrees.select("src", vote.alias("damped_vote"))
-    to_neighbours = join_lookup(links, voters, "src").selectExpr("src", "dst", "damped_vote", "1 AS equal_vote")
-    to_self = voters.selectExpr("src", "src", "damped_vote div 2", "0")
-    with adjacency(scratch.save(to_neighbours.union(to_self)), scratch) as graph:
-        yield graph, degrees
-
-
-def _propagate(graph: Adjacency, degrees: DataFrame, votes: str, scratch: Scratch) -> DataFrame:
-    labels = degrees.selectExpr("src AS vertex", "src AS label")
+    # Names are unique and sorted, so a task that runs again gives the same numbers.
+    numbered = degrees.orderBy("name").withColumn("vertex", F.monotonically_increasing_id())
+    voters = scratch.save(numbered.withColumn("vote", vote))
+    for end in ("src", "dst"):
+        side = voters.selectExpr(f"name AS {end}", f"vertex AS {end}_vertex", f"vote AS {end}_vote", "count")
+        pairs = join_lookup(pairs, side.drop("count"), end, frequencies_from=side, weight=F.max("count")).drop(end)
+    pairs = scratch.save(pairs)
+    forth = pairs.selectExpr("src_vertex AS src", "dst_vertex AS dst", "src_vote AS damped_vote", "1 AS equal_vote")
+    back = pairs.where("src_vertex <> dst_vertex").selectExpr("dst_vertex", "src_vertex", "dst_vote", "1")
+    to_self = voters.selectExpr("vertex", "vertex", "vote div 2", "0")
+    with adjacency(forth.union(back).union(to_self), scratch) as graph:
+        yield graph, voters
+
+
+def _with_names(labels: DataFrame, voters: DataFrame) -> DataFrame:
+    return labels.join(voters, "vertex").selectExpr("name AS vertex", "label")
+
+
+def _propagate(graph: Adjacency, voters: DataFrame, votes: str, scratch: Scratch) -> DataFrame:
+    labels = voters.selectExpr("vertex", "vertex AS label")
     for _ in range(STEPS):
         tallies = graph.send(labels).groupBy(F.col("dst").alias("vertex"), "label").agg(F.sum(votes).alias("votes"))
         labels = tallies.groupBy("vertex").agg(F.min(F.struct(-F.col("votes"), "label"))["label"].alias("label"))
