@@ -5,7 +5,7 @@ digests into the scan and reads one page for each. A larger one scans the digest
 """
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import reduce
 from typing import NamedTuple
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moneytrail.operators.joins import possible_matches
-from moneytrail.session import configured
+from moneytrail.session import cached, configured
 from moneytrail.storage.scratch import Scratch
 
 MAX_PUSHED_KEYS = 4_096
@@ -69,18 +69,22 @@ class DigestIndex:
 
     @contextmanager
     def absent(self, batch: DataFrame) -> Iterator[DataFrame]:
-        """The rows of ``batch`` that were never recorded. Compute them inside the block."""
-        keyed = self._with_digests(batch)
-        with configured(batch.sparkSession, _PUSH_LISTS):
-            yield keyed.join(self._near(keyed), ["_key", "_rest"], "left_anti").drop("_key", "_rest")
-
-    def _near(self, keyed: DataFrame) -> DataFrame:
-        stored = _read(keyed, self._runs)
-        keys = sorted(key for (key,) in keyed.select("_key").take(MAX_PUSHED_KEYS + 1))
-        if len(keys) > MAX_PUSHED_KEYS:
-            return possible_matches(stored, keyed, ["_key"])
-        lists = [", ".join(map(str, keys[n : n + KEYS_PER_SCAN])) for n in range(0, len(keys), KEYS_PER_SCAN)]
-        return reduce(DataFrame.union, [stored.where(f"_key IN ({some})") for some in lists], stored.limit(0))
+        """The rows of ``batch`` that were never recorded. Compute them inside the block.
+
+        The batch is computed once. A large one meets the index with its digests alone, so its rows need
+        no shuffle if few of them are recorded.
+        """
+        digest = ["_key", "_rest"]
+        with ExitStack() as held, configured(batch.sparkSession, _PUSH_LISTS):
+            keyed, stored = held.enter_context(cached(self._with_digests(batch))), _read(batch, self._runs)
+            keys = sorted(key for (key,) in keyed.select("_key").take(MAX_PUSHED_KEYS + 1))
+            if len(keys) > MAX_PUSHED_KEYS:
+                near = possible_matches(stored, keyed, ["_key"])
+                scratch = held.enter_context(Scratch(batch.sparkSession))
+                recorded = scratch.save(near.join(keyed.select(*digest), digest, "left_semi"))
+            else:
+                recorded = _look_up(stored, keys)
+            yield keyed.join(recorded, digest, "left_anti").drop(*digest)
 
     def _with_digests(self, rows: DataFrame) -> DataFrame:
         # Adding zero turns a negative zero into the positive one, which it equals.
@@ -91,5 +95,10 @@ class DigestIndex:
         return rows.withColumns({"_key": key, "_rest": F.unhex(digest.substr(16, 24))})
 
 
+def _look_up(stored: DataFrame, keys: Sequence[int]) -> DataFrame:
+    lists = [", ".join(map(str, keys[n : n + KEYS_PER_SCAN])) for n in range(0, len(keys), KEYS_PER_SCAN)]
+    return reduce(DataFrame.union, [stored.where(f"_key IN ({some})") for some in lists], stored.limit(0))
+
+
 def _read(beside: DataFrame, runs: Sequence[_Run]) -> DataFrame:
     return beside.sparkSession.read.schema(_DIGEST).parquet(*[run.path for run in runs])

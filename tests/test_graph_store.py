@@ -54,3 +54,17 @@ def test_a_stop_between_the_table_and_its_index_doubles_nothing(spark, graph, mo
     for label in ("stopped", "next"):
         graph.merge(edges(spark, 100, 120), label)
     assert_rows(graph.read(), edges(spark, 0, 120))
+
+
+def test_a_large_batch_is_computed_once_for_its_merge(spark, graph, monkeypatch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(index, "MAX_PUSHED_KEYS", 0)
+    graph.merge(edges(spark, 100, 150).mapInArrow(counting, ACCOUNT_EDGE))
+    assert_rows(graph.read(), edges(spark, 0, 150))
+    assert computed.value == 50
