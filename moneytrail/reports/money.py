@@ -14,6 +14,7 @@ from moneytrail.operators.selections import (
     payments,
     side_totals,
 )
+from moneytrail.session import tasks_for
 from moneytrail.storage.scratch import materialize
 
 UNKNOWN_COUNTRY = "unknown"
@@ -90,7 +91,10 @@ def country_corridors(history: DataFrame, customers: DataFrame, accounts: DataFr
 
 
 def volume_rollup(history: DataFrame) -> DataFrame:
-    """Volume, payers and fraud at each ``grain``: ``day_type``, ``day``, ``type`` and ``all``."""
+    """Volume, payers and fraud at each ``grain``: ``day_type``, ``day``, ``type`` and ``all``.
+
+    A payer is counted at the first of its rows in each group, so no task holds the payers of a group.
+    """
     per_payer = (
         dated(payments(history))
         .groupBy("day_no", "type", "nameOrig")
@@ -100,11 +104,26 @@ def volume_rollup(history: DataFrame) -> DataFrame:
             F.sum(F.when(is_fraud(), F.col("amount")).otherwise(0.0)).alias("fraud_amount"),
         )
     )
-    rolled_up = per_payer.cube("day_no", "type").agg(
-        F.get(F.lit(["day_type", "day", "type", "all"]), F.grouping_id().cast("int")).alias("grain"),
+    by_day = Window.partitionBy("nameOrig").orderBy("day_no")
+    is_first = {
+        "day_type": F.lit(True),
+        "day": ~F.lag("day_no").over(by_day).eqNullSafe(F.col("day_no")),
+        "type": F.row_number().over(Window.partitionBy("nameOrig", "type").orderBy("day_no")) == 1,
+        "all": F.lag("day_no").over(by_day).isNull(),
+    }
+    firsts = {f"firsts_of_{grain}": first.cast("long") for grain, first in is_first.items()}
+    cells = (
+        per_payer.repartition(tasks_for(history.sparkSession, history.count()), "nameOrig")
+        .withColumns(firsts)
+        .groupBy("day_no", "type")
+        .agg(*_sums(*_MEASURES, "fraud_amount", *firsts), F.max("amount_max").alias("amount_max"))
+    )
+    level = F.grouping_id().cast("int")
+    rolled_up = cells.cube("day_no", "type").agg(
+        F.get(F.lit(list(is_first)), level).alias("grain"),
         *_sums("transfers", "amount_total"),
         F.max("amount_max").alias("amount_max"),
-        F.count_distinct("nameOrig").alias("payers"),
+        F.get(F.array(*map(F.sum, firsts)), level).alias("payers"),
         *_sums("fraud_transfers", "fraud_amount"),
     )
     return rolled_up.select("grain", *rolled_up.drop("grain").columns)
