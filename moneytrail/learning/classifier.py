@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moneytrail.session import tasks_for
+from moneytrail.session import cached, tasks_for
 from moneytrail.storage.scratch import Scratch
 
 
@@ -33,7 +33,9 @@ def train_classifier(examples: DataFrame, features: Sequence[str], path: str, tr
             forest = RandomForestClassifier(
                 weightCol="count", numTrees=trees, maxDepth=depth, minInstancesPerNode=5, impurity="entropy", seed=1
             )
-            stages = [assembler, forest.fit(assembler.transform(arranged))]
+            # Fitting reads its input several times, and would shuffle, sort and assemble it anew for each.
+            with cached(assembler.transform(arranged).select("features", "label", "count")) as vectors:
+                stages = [assembler, forest.fit(vectors)]
         PipelineModel(stages).save(path)
 
 
