@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from moneytrail.operators.audit import audit_entries
 from moneytrail.operators.decode import decode
 from moneytrail.operators.dedup import first_deliveries
-from moneytrail.operators.enrich import check_accounts, enrich, entries_for
+from moneytrail.operators.enrich import check_accounts, enrich, entries_for, with_doubts
 from moneytrail.operators.outcomes import passed
 from moneytrail.operators.paths import to_account_edges, to_paths
 from moneytrail.schemas import ACCOUNT_EDGE, AUDIT_ENTRY
@@ -36,6 +36,8 @@ from moneytrail.streaming.runner import DEFAULT_TRIGGER, batch_label, start_stre
 
 # What the graphs and their rejects need of a transfer.
 _GRAPH_INPUT = ("delivery_id", "message_id", "payload", "nameOrig", "nameDest", "amount")
+# Most of a row, and of use only in a reject, so the other transfers go through the lookups without it.
+_FOR_REJECTS = ("message_id", "payload")
 
 
 @dataclass(frozen=True)
@@ -158,7 +160,10 @@ class Ingest:
             transfers = passed(decoded).select(*_GRAPH_INPUT)
             enriched = None
             if self.directory is not None:
-                enriched = enrich(transfers, entries_for(transfers, self.directory))
+                entries = entries_for(transfers, self.directory)
+                marked = caches.enter_context(with_doubts(transfers, entries))
+                needed = {name: F.when(F.col("in_doubt"), F.col(name)) for name in _FOR_REJECTS}
+                enriched = enrich(marked.withColumns(needed).drop("in_doubt"), entries)
                 refused_payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
                 enriched = caches.enter_context(cached(enriched.withColumn("payload", refused_payload)))
             yield CheckedBatch(decoded, enriched, check_accounts(transfers) if self.account_graph else None)

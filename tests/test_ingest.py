@@ -6,6 +6,8 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from moneytrail.operators.dedup import first_deliveries
+from moneytrail.operators.enrich import enrich
 from moneytrail.plans.ingest import jobs
 from moneytrail.schemas import PATH
 from moneytrail.sinks.graph_database import GraphDatabase
@@ -166,3 +168,19 @@ def test_a_strict_run_fails_before_it_writes_the_batch(spark, tmp_path, inbox, s
 def test_settings_are_checked(settings, change, complaint):
     with pytest.raises(ValueError, match=complaint):
         replace(settings, **change)
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_only_refused_transfers_take_their_payload_through_the_lookups(spark, inbox, settings, monkeypatch):
+    carried = []
+
+    def recording(transfers, directory):
+        carried.extend(row.message_id for row in transfers.dropna(subset="payload").collect())
+        return enrich(transfers, directory)
+
+    monkeypatch.setattr("moneytrail.streaming.ingest.enrich", recording)
+    scenario.deliver(inbox, scenario.LATER)
+    with Ingest(spark, settings).check(first_deliveries(settings.source.batch(spark))) as checked:
+        raw = [(message["payload"].decode(),) for message in scenario.LATER[2:4]]
+        assert_rows(checked.rejects().where("stage = 'enrich'").select("raw"), raw)
+    assert sorted(carried) == ["m6", "m7"]
