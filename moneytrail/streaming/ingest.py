@@ -134,7 +134,7 @@ class Ingest:
 
     def start(self) -> StreamingQuery:
         """Start streaming, from the recorded progress if there is any. No message is too late."""
-        stream = self.remembered.plan(self.settings.source.stream(self.spark))
+        stream = self.remembered.plan(self.settings.source.stream(self.spark)).drop("attributes")
         return start_stream(stream, self.process, f"{self.settings.checkpoint}/stream", self.settings.trigger)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

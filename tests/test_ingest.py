@@ -184,3 +184,9 @@ def test_only_refused_transfers_take_their_payload_through_the_lookups(spark, in
         raw = [(message["payload"].decode(),) for message in scenario.LATER[2:4]]
         assert_rows(checked.rejects().where("stage = 'enrich'").select("raw"), raw)
     assert sorted(carried) == ["m6", "m7"]
+
+
+def test_a_job_with_a_horizon_carries_no_attributes_beside_the_message_id(spark, settings, monkeypatch):
+    monkeypatch.setattr("moneytrail.streaming.ingest.start_stream", lambda stream, *_: stream.columns)
+    columns = Ingest(spark, replace(settings, redelivery_horizon=timedelta(minutes=10))).start()
+    assert "message_id" in columns and "attributes" not in columns
