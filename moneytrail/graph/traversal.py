@@ -13,6 +13,8 @@ from moneytrail.storage.scratch import Scratch, materialize
 REACH_SKETCH_BITS = 11
 # The frontiers of a long search are merged now and then, to keep its plans small.
 FRONTIERS_PER_MERGE = 12
+# Up to this many offers filter the values so far during their scan, which broadcasts 400 KB in a step.
+MAX_BROADCAST_OFFERS = 50_000
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -39,8 +41,8 @@ def _relax(edges: DataFrame, start: DataFrame, offer: dict[str, Column], is_open
     """Let every vertex keep the smallest values it is offered, by column order, until none improves.
 
     Only the frontier, the vertices that have just improved, makes an ``offer`` along each of its edges
-    that ``is_open``. A step writes nothing but the next frontier, and looks up the values so far only
-    for the vertices that got an offer.
+    that ``is_open``. A step writes nothing but its offers and the next frontier. The offers meet the
+    values so far in an aggregate, since a join would broadcast one or the other at every step.
     """
     with Scratch(edges.sparkSession) as scratch, adjacency(scratch.save(edges), scratch) as graph:
         frontier, improved = scratch.save_and_count(start.select("vertex", F.struct(*offer).alias("values")))
@@ -48,15 +50,24 @@ def _relax(edges: DataFrame, start: DataFrame, offer: dict[str, Column], is_open
         while improved:
             sent = graph.send(frontier.select("vertex", "values.*")).where(is_open).withColumns(offer)
             offers = _smallest([sent.select(F.col("dst").alias("vertex"), F.struct(*offer).alias("values"))])
-            held = possible_matches(reduce(DataFrame.union, known), offers, ["vertex"]).toDF("holder", "held")
-            is_no_better = (F.col("vertex") == F.col("holder")) & (F.col("held") <= F.col("values"))
-            frontier, improved = scratch.save_and_count(offers.join(held, is_no_better, "left_anti"))
+            offers, offered = scratch.save_and_count(offers)
+            held = reduce(DataFrame.union, known)
+            if offered <= MAX_BROADCAST_OFFERS:
+                held = possible_matches(held, offers, ["vertex"])
+            frontier, improved = scratch.save_and_count(_improvements(offers, held))
             known.append(frontier)
             if len(known) > FRONTIERS_PER_MERGE:
                 known = [scratch.save(_smallest(known))]
         return materialize(_smallest(known).select("vertex", "values.*"))
 
 
+def _improvements(offers: DataFrame, held: DataFrame) -> DataFrame:
+    """The offers that are smaller than all values that their vertex has held."""
+    both = offers.withColumn("is_offer", F.lit(True)).union(held.withColumn("is_offer", F.lit(False)))
+    best = both.groupBy("vertex").agg(F.min(F.struct("values", "is_offer")).alias("best"))
+    return best.where("best.is_offer").select("vertex", "best.values")
+
+
 def _smallest(tables: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, tables).groupBy("vertex").agg(F.min("values").alias("values"))
 
