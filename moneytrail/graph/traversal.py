@@ -11,6 +11,10 @@ from moneytrail.storage.scratch import Scratch, materialize
 
 # 2**11 registers per sketch give a standard error of 2.3%.
 REACH_SKETCH_BITS = 11
+# A sketch of more vertices than this has its full size, while that of a few takes 4 bytes for each.
+HUB_REACH = 2**REACH_SKETCH_BITS // 8
+# The hubs that a vertex reaches are the bits of one number.
+MAX_HUBS = 64
 # The frontiers of a long search are merged now and then, to keep its plans small.
 FRONTIERS_PER_MERGE = 12
 # Up to this many offers filter the values so far during their scan, which broadcasts 400 KB in a step.
@@ -75,24 +79,51 @@ def _smallest(tables: list[DataFrame]) -> DataFrame:
 def estimated_reach(edges: DataFrame, hops: int = 3) -> DataFrame:
     """Every ``vertex`` with ``reach_1`` to ``reach_<hops>``: the vertices that near, itself included.
 
-    ``reach_1`` is exact. Beyond it a vertex merges the HyperLogLog sketches of its successors, so a
-    hub costs one sketch per edge instead of a set. ``edges`` are distinct and without loops.
+    ``reach_1`` is exact. Beyond it a vertex merges the HyperLogLog sketches of its successors. The sketch
+    of a hub would fill those of all who pay it, so only a bit that stands for it travels along the edges,
+    and the sketch is merged in when a reach is estimated. ``edges`` are distinct and without loops.
     See Boldi, Rosa and Vigna, "HyperANF" (WWW 2011).
     """
+    sketch_of_targets = F.hll_sketch_agg(F.xxhash64("dst"), REACH_SKETCH_BITS).alias("sketch")
     with Scratch(edges.sparkSession) as scratch:
         edges = scratch.save(edges)
         with_loops = scratch.save(edges.union(vertices_of(edges).select("vertex", "vertex")))
-        sketches = with_loops.groupBy(F.col("src").alias("vertex")).agg(
-            F.hll_sketch_agg(F.xxhash64("dst"), REACH_SKETCH_BITS).alias("sketch"), F.count("*").alias("reach_1")
-        )
+        by_vertex = with_loops.groupBy(F.col("src").alias("vertex"))
+        sketches = scratch.save(by_vertex.agg(sketch_of_targets, F.count("*").alias("reach_1")))
+        blank, whole, marks = F.lit(edges.limit(0).agg(sketch_of_targets).first()[0]), F.col("sketch"), []
         with adjacency(reverse(with_loops), scratch) as backward:
             for hop in range(2, hops + 1):
+                if hubs := _hub_sketches(sketches, whole):
+                    marks.append(f"hubs_{hop}")
+                    sketches = _mark_hubs(sketches, list(hubs), marks[-1], blank)
+                    whole = _with_marked(whole, list(hubs.values()), marks[-1])
                 own = [f"reach_{earlier}" for earlier in range(1, hop)]
                 kept = [F.max(F.when(F.col("src") == F.col("dst"), F.col(name))).alias(name) for name in own]
                 sketches = (
                     backward.send(sketches)
                     .groupBy(F.col("dst").alias("vertex"))
-                    .agg(F.hll_union_agg("sketch").alias("sketch"), *kept)
-                    .withColumn(f"reach_{hop}", F.greatest(own[-1], F.hll_sketch_estimate("sketch")))
+                    .agg(F.hll_union_agg("sketch").alias("sketch"), *[F.bit_or(m).alias(m) for m in marks], *kept)
+                    .withColumn(f"reach_{hop}", F.greatest(own[-1], F.hll_sketch_estimate(whole)))
                 )
-            return materialize(sketches.drop("sketch"))
+                if hop < hops:
+                    sketches = scratch.save(sketches)
+            return materialize(sketches.drop("sketch", *marks))
+
+
+def _hub_sketches(sketches: DataFrame, whole: Column) -> dict[object, bytes]:
+    """The ``whole`` sketch of each of the vertices with the most successors."""
+    hubs = sketches.where(F.col("reach_1") > HUB_REACH).orderBy(F.desc("reach_1"), "vertex").limit(MAX_HUBS)
+    return dict(hubs.select("vertex", whole.alias("sketch")).collect())
+
+
+def _mark_hubs(sketches: DataFrame, hubs: list[object], mark: str, blank: Column) -> DataFrame:
+    """Give each of the ``hubs`` its own bit in the column ``mark``, and a ``blank`` sketch."""
+    placed = sketches.withColumn(mark, F.array_position(F.lit(hubs), F.col("vertex")).cast("int"))
+    bit = F.expr(f"if({mark} > 0, shiftleft(1L, {mark} - 1), 0L)")
+    return placed.withColumns({mark: bit, "sketch": F.when(F.col(mark) > 0, blank).otherwise(F.col("sketch"))})
+
+
+def _with_marked(sketch: Column, hub_sketches: list[bytes], mark: str) -> Column:
+    """A ``sketch`` merged with those of the hubs whose bit is set in ``mark``."""
+    marked = F.filter(F.lit(hub_sketches), lambda _, bit: F.getbit(mark, bit) == 1)
+    return F.aggregate(marked, sketch, lambda merged, hub: F.hll_union(merged, hub))
