@@ -32,6 +32,11 @@ def test_a_parcel_rounds_nothing(amount):
     assert np.array_equal(block[[1, 4, 8]], vectors) and np.count_nonzero(block) == 3
 
 
+def test_an_empty_parcel_sends_nothing():
+    parcel = routes._pack(0, np.array([], int), np.zeros((0, 3)))
+    assert not list(routes._sum_piece(parcel, np.array([1]), np.array([2]), width=3))
+
+
 def test_the_shuffle_files_of_a_saved_step_are_removed(spark):
     disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
 
