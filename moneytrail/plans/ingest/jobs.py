@@ -302,7 +302,7 @@ def warehouse_catalog_table(spark: SparkSession, data_dir: str, database: str |
     first_run.warehouse.append(work.data.history())
     fails_with(first_run.MESSAGE, lambda: run_ingest(first_run, replay))
     run_ingest(second_run, replay, batches=1)
-    second_run.warehouse.compact()
+    second_run.warehouse.compact(keep_compact_days=True)
     run_ingest(second_run, replay)
     return spark.table(name)
 

@@ -95,6 +95,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
+def task_bytes(spark: SparkSession) -> int:
+    """How many bytes of a shuffle adaptive execution aims to give each task."""
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+
+
 def tasks_for(spark: SparkSession, rows: int, rows_per_task: int = 1_000_000) -> int:
     """How many tasks ``rows`` need. Few rows keep every core busy, unless the session's shuffles are narrower."""
     return max(min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism), rows // rows_per_task)

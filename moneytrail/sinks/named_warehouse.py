@@ -4,6 +4,7 @@ It is an ordinary Parquet table with one partition per ``day_no``. The catalog k
 so a compaction can prepare a new one and then switch to it in a single step.
 """
 
+import math
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from moneytrail.functions.clock import day_number, step_number
 from moneytrail.schemas import INT, WAREHOUSE, record
+from moneytrail.session import task_bytes
 from moneytrail.sinks.warehouse import lacking_rows
 from moneytrail.storage import files
 from moneytrail.storage.scratch import materialize
@@ -18,6 +20,8 @@ from moneytrail.storage.tables import conform, new_label
 
 NAMED_WAREHOUSE = record(WAREHOUSE, day_no=INT)
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+# A file counts as full at this share of a task's shuffled bytes, since Parquet packs rows tighter than a shuffle.
+_FULL_FILE_SHARE = 0.25
 
 
 class NamedWarehouse:
@@ -63,8 +67,7 @@ class NamedWarehouse:
             files.publish(self.spark, self._write_days(rows, "_staging"), batch)
         for day in self._days_in(batch):
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {_partition(day)}")
-            details = self.spark.sql(f"DESCRIBE EXTENDED {self.name} {_partition(day)}").collect()
-            folder = next(row.data_type for row in details if row.col_name == "Location")
+            folder = self._folder_of(day)
             for file in files.children(self.spark, f"{batch}/{day}"):
                 files.publish(self.spark, f"{batch}/{day}/{file}", f"{folder}/{file}")
         self.spark.catalog.refreshTable(self.name)
@@ -75,14 +78,36 @@ class NamedWarehouse:
         self.append(lacking)
         return lacking
 
-    def compact(self, since_day: int | None = None) -> None:
-        """Rewrite all days, or those from ``since_day`` on, as few files. Every row stays, equal ones too."""
+    def compact(self, since_day: int | None = None, keep_compact_days: bool = False) -> None:
+        """Rewrite all days, or those from ``since_day`` on, as few files. Every row stays, equal ones too.
+
+        With ``keep_compact_days``, a day that has few files for its size already is neither read nor
+        written, so the cost follows what was appended in small pieces and not the size of the table.
+        """
         rows = self.spark.table(self.name)
         rows = rows if since_day is None else rows.where(F.col("day_no") >= since_day)
+        if keep_compact_days:
+            days = self._scattered_days()
+            rows = rows.where(F.col("day_no").isin(days) | (F.col("day_no").isNull() & F.lit(None in days)))
         rewritten = self._write_days(rows, "compacted")
         for day in self._days_in(rewritten):
             self._switch(day, f"{rewritten}/{day}")
 
+    def _scattered_days(self) -> list[int | None]:
+        """The ``day_no`` of each day that has more files than its bytes would fill."""
+        full_file = task_bytes(self.spark) * _FULL_FILE_SHARE
+        scattered = []
+        for (day,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect():
+            count, size = files.count_and_size(self.spark, self._folder_of(day))
+            if count > math.ceil(size / full_file):
+                number = day.removeprefix("day_no=")
+                scattered.append(None if number == _NO_DAY else int(number))
+        return scattered
+
+    def _folder_of(self, day: str) -> str:
+        details = self.spark.sql(f"DESCRIBE EXTENDED {self.name} {_partition(day)}").collect()
+        return next(row.data_type for row in details if row.col_name == "Location")
+
     def _switch(self, day: str, folder: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} {_partition(day)} SET LOCATION {sql_literal(folder)}")
 

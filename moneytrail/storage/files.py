@@ -22,6 +22,15 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def count_and_size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """How many files a folder holds and how many bytes they have; zeros if the folder is missing."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return 0, 0
+    summary = system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder and its parents unless they exist, and return its full URI."""
     system, location = _locate(spark, path)

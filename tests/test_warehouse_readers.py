@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from moneytrail.schemas import WAREHOUSE
+from moneytrail.session import configured
 from moneytrail.sinks.named_warehouse import NamedWarehouse
 from moneytrail.sinks.warehouse import Warehouse
 from moneytrail.storage import files
@@ -42,6 +43,11 @@ def files_read(rows):
     return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numFiles").value()
 
 
+def files_by_day(named):
+    used = named.spark.sql(f"SELECT day_no, collect_set(_metadata.file_path) FROM {named.name} GROUP BY day_no")
+    return {day: set(paths) for day, paths in used.collect()}
+
+
 def failing_after(calls, function):
     remaining = iter(range(calls))
 
@@ -79,6 +85,39 @@ def test_a_stop_in_a_compaction_leaves_every_row_once(named, monkeypatch):
     assert_holds(named, 1)
 
 
+@pytest.mark.parametrize("steps", [[], ["25"], [None], ["25", "25", "soon", None]], ids=str)
+def test_only_days_with_surplus_files_are_rewritten(spark, named, rows, steps):
+    more = frame(spark, [stored_transfer() | {"step": step} for step in steps], WAREHOUSE)
+    named.append(more)
+    before = files_by_day(named)
+    named.compact(keep_compact_days=True)
+    after = files_by_day(named)
+    assert {day for day in before if after[day] != before[day]} == {DAYS.get(step) for step in steps}
+    assert {len(paths) for paths in after.values()} == {1}
+    assert_rows(named.read(), rows.union(more))
+
+
+def test_a_day_of_several_full_files_is_kept(spark, named, rows):
+    named.append(rows)
+    before = files_by_day(named)
+    with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}):
+        named.compact(keep_compact_days=True)
+    assert files_by_day(named) == before
+
+
+def test_a_stopped_compaction_goes_on_with_the_days_that_it_left(named, rows, monkeypatch):
+    named.append(rows)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(named, "_switch", failing_after(1, named._switch))
+        named.compact(keep_compact_days=True)
+    assert_holds(named, 2)
+    finished = files_by_day(named)[1]
+    named.compact(keep_compact_days=True)
+    after = files_by_day(named)
+    assert after[1] == finished and {len(paths) for paths in after.values()} == {1}
+    assert_holds(named, 2)
+
+
 def test_a_filter_on_the_day_reads_only_that_day(spark, named):
     one_day = spark.sql(f"SELECT step FROM {named.name} WHERE day_no = 2")
     assert_rows(one_day, [("25",)])
