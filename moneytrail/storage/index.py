@@ -1,7 +1,7 @@
 """Asking a large table which rows of a batch it holds, without reading the table.
 
-The index keeps one digest per row, in sorted Parquet files with small pages. A small batch pushes its
-digests into the scan and reads one page for each. A larger one scans the digests, never the rows.
+The index keeps one digest per row, in Parquet files with small pages. A small batch has them sorted, pushes
+its digests into the scan and reads one page for each. A larger one scans the digests, never the rows.
 """
 
 from collections.abc import Iterator, Sequence
@@ -20,6 +20,8 @@ MAX_PUSHED_KEYS = 4_096
 # Parquet turns a pushed list into nested conditions, so one scan can take only a short one.
 KEYS_PER_SCAN = 256
 ROWS_PER_PAGE = 512
+# Bounds the folders that a long series of large batches has to list.
+MAX_UNSORTED_RUNS = 16
 _PUSH_LISTS = {"spark.sql.parquet.pushdown.inFilterThreshold": KEYS_PER_SCAN}
 _LAYOUT = {"parquet.page.row.count.limit": ROWS_PER_PAGE, "parquet.enable.dictionary": False}
 _DIGEST = "_key long, _rest binary"
@@ -29,38 +31,29 @@ class _Run(NamedTuple):
     scratch: Scratch
     path: str
     rows: int
+    is_sorted: bool
 
 
 class DigestIndex:
     """The digests of a table's rows, built once per job in the shared folder and then added to.
 
-    Each addition is a sorted run. A run absorbs the earlier ones that are not over twice its size,
-    so there are only logarithmically many, and a digest is rewritten logarithmically often.
+    Additions are written as a run when the next batch asks. A large batch scans all runs anyway, so
+    they are left as they are. For a small one the run is sorted, and absorbs the earlier ones that are
+    unsorted or not over twice its size. There are thus only logarithmically many sorted runs.
     """
 
     def __init__(self, rows: DataFrame):
         self._columns = rows.columns
         self._runs: list[_Run] = []
-        self.add(rows)
+        # A table may hold one row very often, which would make its digest a hot key.
+        self._unwritten = [self._digests(rows).distinct()]
+        self._unwritten_rows = rows.count()
 
     def add(self, rows: DataFrame) -> None:
-        """Record ``rows``, which should be cheap to count and to read again."""
-        count, kept = rows.count(), len(self._runs)
-        if kept and not count:
-            return
-        while kept and self._runs[kept - 1].rows <= 2 * count:
-            kept -= 1
-            count += self._runs[kept].rows
-        absorbed = self._runs[kept:]
-        digests = self._with_digests(rows).select("_key", "_rest")
-        digests = digests.union(_read(rows, absorbed)) if absorbed else digests
-
-        scratch = Scratch(rows.sparkSession)
-        run = _Run(scratch, scratch.new_path(), count)
-        digests.distinct().orderBy("_key").write.options(**_LAYOUT).parquet(run.path)
-        self._runs[kept:] = [run]
-        for old in absorbed:
-            old.scratch.close()
+        """Record distinct ``rows``, which should be cheap to count and must stay readable until the next batch."""
+        if count := rows.count():
+            self._unwritten.append(self._digests(rows))
+            self._unwritten_rows += count
 
     def close(self) -> None:
         """Remove the index's files."""
@@ -76,8 +69,10 @@ class DigestIndex:
         """
         digest = ["_key", "_rest"]
         with ExitStack() as held, configured(batch.sparkSession, _PUSH_LISTS):
-            keyed, stored = held.enter_context(cached(self._with_digests(batch))), _read(batch, self._runs)
+            keyed = held.enter_context(cached(self._with_digests(batch)))
             keys = sorted(key for (key,) in keyed.select("_key").take(MAX_PUSHED_KEYS + 1))
+            self._write_run(batch, sort=len(keys) <= MAX_PUSHED_KEYS)
+            stored = _read(batch, self._runs)
             if len(keys) > MAX_PUSHED_KEYS:
                 near = possible_matches(stored, keyed, ["_key"])
                 scratch = held.enter_context(Scratch(batch.sparkSession))
@@ -86,6 +81,29 @@ class DigestIndex:
                 recorded = _look_up(stored, keys)
             yield keyed.join(recorded, digest, "left_anti").drop(*digest)
 
+    def _write_run(self, beside: DataFrame, sort: bool) -> None:
+        """Write the digests that were added since the last run. With ``sort``, no run is left unsorted."""
+        unsorted = sum(not run.is_sorted for run in self._runs)
+        if not self._unwritten and not (sort and unsorted):
+            return
+        sort = sort or unsorted >= MAX_UNSORTED_RUNS
+        count, kept, absorbed = self._unwritten_rows, list(self._runs), []
+        while sort and kept and (not kept[-1].is_sorted or kept[-1].rows <= 2 * count):
+            count += kept[-1].rows
+            absorbed.append(kept.pop())
+        digests = reduce(DataFrame.union, self._unwritten + ([_read(beside, absorbed)] if absorbed else []))
+        digests = digests.distinct().orderBy("_key") if sort else digests
+
+        scratch = Scratch(digests.sparkSession)
+        run = _Run(scratch, scratch.new_path(), count, sort)
+        digests.write.options(**_LAYOUT).parquet(run.path)
+        self._runs, self._unwritten, self._unwritten_rows = [*kept, run], [], 0
+        for old in absorbed:
+            old.scratch.close()
+
+    def _digests(self, rows: DataFrame) -> DataFrame:
+        return self._with_digests(rows).select("_key", "_rest")
+
     def _with_digests(self, rows: DataFrame) -> DataFrame:
         # Adding zero turns a negative zero into the positive one, which it equals.
         doubles = {name for name, kind in rows.dtypes if kind == "double"}

@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 
 from moneytrail.schemas import ACCOUNT_EDGE
@@ -68,3 +69,47 @@ def test_a_large_batch_is_computed_once_for_its_merge(spark, graph, monkeypatch)
     graph.merge(edges(spark, 100, 150).mapInArrow(counting, ACCOUNT_EDGE))
     assert_rows(graph.read(), edges(spark, 0, 150))
     assert computed.value == 50
+
+
+def assert_lacks(known, batch, expected):
+    with known.absent(batch) as new:
+        assert_rows(new, expected)
+
+
+def test_large_batches_write_each_digest_once_and_only_when_it_is_needed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("moneytrail.storage.scratch.shared_root", lambda _: str(tmp_path))
+    monkeypatch.setattr(index, "MAX_PUSHED_KEYS", 0)
+    known = DigestIndex(edges(spark, 0, 10).union(edges(spark, 0, 10)))
+    assert_lacks(known, edges(spark, 5, 20), edges(spark, 10, 20))
+    first_files = set(tmp_path.rglob("*.parquet"))
+    known.add(edges(spark, 10, 20))
+    assert set(tmp_path.rglob("*.parquet")) == first_files
+    assert_lacks(known, edges(spark, 5, 30), edges(spark, 20, 30))
+    all_files = set(tmp_path.rglob("*.parquet"))
+    assert first_files < all_files and spark.read.parquet(*map(str, all_files)).count() == 20
+
+
+@pytest.mark.parametrize("limit", [("MAX_PUSHED_KEYS", 100), ("MAX_UNSORTED_RUNS", 1)], ids=["few keys", "many runs"])
+def test_unsorted_runs_are_sorted_into_one(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr("moneytrail.storage.scratch.shared_root", lambda _: str(tmp_path))
+    monkeypatch.setattr(index, "MAX_PUSHED_KEYS", 0)
+    odd = spark.sql("VALUES (NULL, 'B', 0D), ('', NULL, NULL)").toDF(*ACCOUNT_EDGE.names)
+    known = DigestIndex(edges(spark, 0, 0))
+    assert_lacks(known, odd, odd)
+    for rows in (odd, edges(spark, 0, 0), edges(spark, 0, 20)):
+        known.add(rows)
+    monkeypatch.setattr(index, *limit)
+    assert_lacks(known, odd.union(edges(spark, 15, 25)), edges(spark, 20, 25))
+    (run,) = {file.parent for file in tmp_path.rglob("*.parquet")}
+    keys = pq.read_table(run)["_key"].to_pylist()
+    assert len(keys) == 22 and keys == sorted(keys)
+
+
+def test_a_small_batch_after_a_large_one_finds_the_digests_sorted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("moneytrail.storage.scratch.shared_root", lambda _: str(tmp_path))
+    monkeypatch.setattr(index, "MAX_PUSHED_KEYS", 5)
+    known = DigestIndex(edges(spark, 0, 50))
+    for start in (40, 48):
+        assert_lacks(known, edges(spark, start, 51), edges(spark, 50, 51))
+    keys = pq.read_table(tmp_path)["_key"].to_pylist()
+    assert len(keys) == 50 and keys == sorted(keys)
