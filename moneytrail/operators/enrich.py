transfer_ingest_restart: let both ends share their lookup shuffles

Symptom: Each batch paid for the account directory once per end of a transfer, and both the directory and the number of batches grow with the data.
Evidence: Every batch had four equal stages counting the busiest accounts and two equal scans and shuffles of the directory. Spark reused none, since they read from a cache and named their keys differently.
Fix: Where the directory is too large to broadcast, the narrowed transfers are saved for the batch, and both ends join under one key name. The count and the directory shuffle now run once.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1711 -> 1479 s, shuffle 4.07 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 31.64 -> 20.01 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 5762 -> 5025 s, shuffle 28.40 -> 19.35 GB, spill 0.00 -> 0.00 GB, read 147.40 -> 103.79 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1726 -> 1495 s, shuffle 4.07 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 31.64 -> 20.02 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -38,11 +38,14 @@ def attach_ends(
     The busiest accounts are found in ``frequencies_from`` where that is cheaper to read than ``rows``.
     """
     traffic = rows if frequencies_from is None else frequencies_from
-    accounts = traffic.select(F.explode(F.array(*[f"{end}_account" for end in ends])))
+    # With one name for the key at every end, Spark can use one shuffle of the table for all of them.
+    key = f"{'_or_'.join(ends)}_account"
+    accounts = traffic.select(F.explode(F.array(*[f"{end}_account" for end in ends])).alias(key))
     for end in ends:
-        key = f"{end}_account"
-        side = per_account.toDF(*[f"{end}_{name}" for name in per_account.columns])
-        rows = join_lookup(rows, side, key, how, frequencies_from=accounts.toDF(key))
+        column = f"{end}_account"
+        side = per_account.toDF(*[f"{end}_{name}" for name in per_account.columns]).withColumnRenamed(column, key)
+        joined = join_lookup(rows.withColumnRenamed(column, key), side, key, how, frequencies_from=accounts)
+        rows = joined.withColumnRenamed(key, column)
     return rows
 
 

@@ -19,6 +19,7 @@ from moneytrail.operators.audit import audit_entries
 from moneytrail.operators.decode import decode
 from moneytrail.operators.dedup import first_deliveries
 from moneytrail.operators.enrich import check_accounts, enrich, entries_for, with_doubts
+from moneytrail.operators.joins import fits_broadcast
 from moneytrail.operators.outcomes import passed
 from moneytrail.operators.paths import to_account_edges, to_paths
 from moneytrail.schemas import ACCOUNT_EDGE, AUDIT_ENTRY
@@ -30,6 +31,7 @@ from moneytrail.sinks.quarantine import ACCOUNT_GRAPH_STAGE, DECODE_STAGE, ENRIC
 from moneytrail.sinks.warehouse import Warehouse
 from moneytrail.sources.exports import ExportFiles, snapshot_directory
 from moneytrail.sources.messages import MessageSource
+from moneytrail.storage.scratch import Scratch
 from moneytrail.storage.tables import Table
 from moneytrail.streaming.redeliveries import AllIds, RecentIds
 from moneytrail.streaming.runner import DEFAULT_TRIGGER, batch_label, start_stream
@@ -163,7 +165,13 @@ class Ingest:
                 entries = entries_for(transfers, self.directory)
                 marked = caches.enter_context(with_doubts(transfers, entries))
                 needed = {name: F.when(F.col("in_doubt"), F.col(name)) for name in _FOR_REJECTS}
-                enriched = enrich(marked.withColumns(needed).drop("in_doubt"), entries)
+                narrow = marked.withColumns(needed).drop("in_doubt")
+                if not fits_broadcast(entries):
+                    # Spark does not reuse a shuffle that reads from a cache. From a saved table, the lookups of
+                    # both ends share one count of the busiest accounts and one scan and shuffle of the directory.
+                    narrow = caches.enter_context(Scratch(deliveries.sparkSession)).save(narrow)
+                    entries = entries_for(narrow, self.directory)
+                enriched = enrich(narrow, entries)
                 refused_payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
                 enriched = caches.enter_context(cached(enriched.withColumn("payload", refused_payload)))
             yield CheckedBatch(decoded, enriched, check_accounts(transfers) if self.account_graph else None)

@@ -6,10 +6,12 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from moneytrail.operators.dedup import first_deliveries
+from moneytrail.operators.dedup import first_deliveries, identified
 from moneytrail.operators.enrich import enrich
+from moneytrail.operators.paths import to_paths
 from moneytrail.plans.ingest import jobs
-from moneytrail.schemas import PATH
+from moneytrail.schemas import DELIVERY, PATH
+from moneytrail.session import configured
 from moneytrail.sinks.graph_database import GraphDatabase
 from moneytrail.sinks.journal import Journal
 from moneytrail.sources.messages import FolderSource
@@ -17,7 +19,7 @@ from moneytrail.storage import files
 from moneytrail.streaming.firings import ReportingIngest
 from moneytrail.streaming.ingest import Ingest, IngestSettings
 from tests import scenario
-from tests.builders import MINUTE_MS, delivery, transfer
+from tests.builders import MINUTE_MS, delivery, frame, transfer
 from tests.compare import assert_rows
 
 
@@ -186,6 +188,36 @@ def test_only_refused_transfers_take_their_payload_through_the_lookups(spark, in
     assert sorted(carried) == ["m6", "m7"]
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_the_lookups_of_both_ends_share_one_scan_of_the_directory(spark, settings, monkeypatch):
+    plans = []
+
+    def recording(transfers, directory):
+        enriched = enrich(transfers, directory)
+        enriched.collect()
+        plans.append(enriched._jdf.queryExecution().executedPlan().executedPlan().toString())
+        return enriched
+
+    monkeypatch.setattr("moneytrail.streaming.ingest.enrich", recording)
+    with Ingest(spark, settings).check(first_deliveries(settings.source.batch(spark))):
+        (plan,) = plans
+    assert sum("FileScan" in line and "card#" in line for line in plan.splitlines()) == 1
+    assert plan.count("partial_count(1)") == 1
+
+
+def test_lookups_beyond_the_broadcast_limit_keep_null_ends_repeats_and_empty_batches(spark, settings):
+    bodies = [transfer(None), transfer("A1", None), transfer(""), transfer(amount="NaN"), transfer(), transfer(), None]
+    deliveries = identified(frame(spark, [delivery(1, None, body) for body in bodies], DELIVERY))
+    reasons = ["unknown_src_account"] * 2 + ["unknown_dst_account", "non_finite_amount", "malformed_json"]
+    ingest = Ingest(spark, settings)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        with ingest.check(deliveries) as checked:
+            assert_rows(checked.rejects().select("reason"), [(reason,) for reason in reasons])
+            assert_rows(to_paths(checked.enriched).select(*scenario.PATH_END_COLUMNS), [("Ada", 10.5, "Bo")] * 2)
+        with ingest.check(deliveries.limit(0)) as checked:
+            assert checked.enriched.isEmpty()
+
+
 def test_a_job_with_a_horizon_carries_no_attributes_beside_the_message_id(spark, settings, monkeypatch):
     monkeypatch.setattr("moneytrail.streaming.ingest.start_stream", lambda stream, *_: stream.columns)
     columns = Ingest(spark, replace(settings, redelivery_horizon=timedelta(minutes=10))).start()
