transfer_ingest_restart: check large exports without shuffling lines

Symptom: Every start of the ingest shuffled all lines of the customer and account files, only to mark the few with a repeated key.
Evidence: With 19,908 lines, each of the three starts shuffled 1.2 MB of lines and counted their keys twice. The repeated keys were taken to be as large as the file, so they were never broadcast.
Fix: The repeated keys of a large export are stored first, so the join knows their true size. It broadcasts them if they fit the limit, and is salted as before if they do not.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1711 -> 1479 s, shuffle 4.07 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 31.64 -> 20.01 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 5762 -> 5025 s, shuffle 28.40 -> 19.35 GB, spill 0.00 -> 0.00 GB, read 147.40 -> 103.79 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1726 -> 1495 s, shuffle 4.07 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 31.64 -> 20.02 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from moneytrail.operators.joins import join_lookup
+from moneytrail.operators.joins import fits_broadcast, join_lookup
 from moneytrail.schemas import STRING, record
+from moneytrail.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -67,6 +68,9 @@ def check_lines(lines: DataFrame, export: Export) -> DataFrame:
     """
     cells = _split(lines, export).select("line", *export.columns)
     repeated = cells.groupBy(export.key).agg(F.count("*").alias("_lines")).where(F.col("_lines") > 1)
+    if not fits_broadcast(repeated):
+        # Stored, the repeated keys have their true size. If they are few, the lines need no shuffle to meet them.
+        repeated = materialize(repeated)
     reason = F.when(F.col(export.key).isNull(), "short_line").when(F.col("_lines") > 1, "duplicate_key")
     flagged = join_lookup(cells, repeated, export.key, "left")
     return flagged.select("line", *export.columns, reason.alias("reason"))

@@ -5,6 +5,7 @@ import pytest
 from moneytrail.operators.lookups import ACCOUNTS, CUSTOMERS, check_lines
 from moneytrail.operators.outcomes import passed
 from moneytrail.plans.ingest.jobs import customer_snapshot_load
+from moneytrail.session import configured
 from moneytrail.sinks.quarantine import Quarantine, RefusedInputError
 from moneytrail.sinks.repairs import update_lookup
 from moneytrail.sources.datasets import Dataset
@@ -30,6 +31,18 @@ def test_customer_lines_are_split_without_quoting_or_trimming(spark):
     assert_rows(check_lines(frame(spark, [row[0] for row in expected], LINES), CUSTOMERS), expected)
 
 
+@pytest.mark.parametrize(("limit", "is_shuffled"), [("8k", False), (-1, True)])
+def test_a_large_export_is_shuffled_only_if_its_repeated_keys_are_too_many(spark, tmp_path, limit, is_shuffled):
+    refused = [("C1,Ada", "duplicate_key")] * 2 + [(line, "short_line") for line in ("C2", "", None, None)]
+    good = [(f"C{number},Bo", None) for number in range(2, 5_000)]
+    dataset = write_dataset(tmp_path, customer_lines=[{"line": line} for line, _ in refused + good])
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        checked = check_lines(Dataset(spark, dataset).lines(CUSTOMERS), CUSTOMERS)
+        assert ("hashpartitioning" in checked._jdf.queryExecution().executedPlan().toString()) == is_shuffled
+        assert_rows(checked.select("line", "reason"), refused + good)
+        assert check_lines(Dataset(spark, dataset).lines(ACCOUNTS), ACCOUNTS).isEmpty()
+
+
 @pytest.mark.parametrize("export", [CUSTOMERS, ACCOUNTS], ids=lambda export: export.stage)
 class TestBothExports:
     def test_the_lookup_holds_exactly_the_passed_lines(self, spark, awkward_dataset, export):
